@@ -276,166 +276,187 @@ def _signature_from_inputs(item: dict) -> str:
 
 
 # ---------------------------------------------------------------------------
-# Decoding as column expressions. Positions are 0-based offsets in hex characters
-# into ``d``, the lowercase data digits without ``0x``.
-
-_ZERO48 = "0" * 48
-_MAX_SMALL = 1 << 40
-
-
-class _Decoder:
-    def __init__(self, d: Column):
-        self.d = d
-        self.n = F.length(d).cast("bigint")
-
-    def word(self, pos: Column) -> Column:
-        return self.d.substr(pos + 1, F.lit(64))
-
-    def fits(self, end: Column) -> Column:
-        return end <= self.n
-
-    def small_int(self, pos: Column) -> tuple[Column, Column]:
-        w = self.word(pos)
-        value = F.conv(w.substr(F.lit(49), F.lit(16)), 16, 10).cast("decimal(20,0)")
-        ok = self.fits(pos + 64) & (w.substr(F.lit(1), F.lit(48)) == F.lit(_ZERO48)) & (value < F.lit(_MAX_SMALL))
-        return F.when(ok, value.cast("bigint")), ok
+# Decoding as column expressions.
+#
+# A log's ``data`` is first cut into 32-byte words once per row (``words``: hex text
+# per word; ``smalls``: each word as a bigint when it is a plausible offset or length,
+# else NULL). Every argument is then a short expression over word indexes, so the
+# expression for a whole registry stays small. A reference past the last word yields
+# NULL, and any NULL part makes the whole ``args`` NULL, which marks the log as not
+# fitting its event.
+
+# Offsets and lengths above this cannot address a real payload; capping them keeps
+# every derived string position inside the 32-bit range Spark uses for positions.
+_MAX_SMALL = 1 << 28
+
+
+def word_columns(data: Column) -> tuple[Column, Column]:
+    """(digits, words) for lowercase ``0x`` data text."""
+    digits = F.substring(data, 3, 1 << 30)
+    n_words = F.floor(F.length(digits) / 64).cast("int")
+    words = F.when(
+        n_words > 0,
+        F.transform(F.sequence(F.lit(0), n_words - 1), lambda i: F.substring(digits, i * 64 + 1, 64)),
+    ).otherwise(F.array().cast("array<string>"))
+    return digits, words
+
+
+def small_values(words: Column) -> Column:
+    """Each word as a bigint when it is below ``_MAX_SMALL``, else NULL."""
+    return F.transform(
+        words,
+        lambda w: F.when(
+            F.substring(w, 1, 56) == F.lit("0" * 56), F.conv(F.substring(w, 57, 8), 16, 10).cast("bigint")
+        ),
+    )
+
+
+class _Words:
+    """Expressions over the per-row ``words`` / ``smalls`` arrays and ``digits`` text."""
+
+    def __init__(self, digits: Column, words: Column, smalls: Column):
+        self.digits = digits
+        self.words = words
+        self.smalls = smalls
+
+    def word(self, k: Column) -> Column:
+        return F.get(self.words, k.cast("int"))
+
+    def small(self, k: Column) -> Column:
+        v = F.get(self.smalls, k.cast("int"))
+        return F.when(v < F.lit(_MAX_SMALL), v)
+
+    def offset_words(self, k: Column) -> Column:
+        """A byte offset stored at word ``k``, in words; NULL unless word-aligned."""
+        off = self.small(k)
+        return F.when(off % 32 == 0, (off / 32).cast("bigint"))
 
     def basic(self, t: AbiType, w: Column) -> Column:
         if t.kind == "address":
-            return F.concat(F.lit('"0x'), w.substr(F.lit(25), F.lit(40)), F.lit('"'))
+            return F.concat(F.lit('"0x'), F.substring(w, 25, 40), F.lit('"'))
         if t.kind == "bool":
-            return F.when(w.rlike(r"^0*\z"), F.lit("false")).otherwise(F.lit("true"))
+            return F.when(w.rlike(r"^0*\z"), F.lit("false")).when(w.isNotNull(), F.lit("true"))
         if t.kind == "uint":
             if t.bits <= 64:
-                return F.conv(w.substr(F.lit(49), F.lit(16)), 16, 10)
-            return amounts.hex_word_to_decimal(w)
+                return F.conv(F.substring(w, 49, 16), 16, 10)
+            return F.when(w.isNotNull(), amounts.hex_word_to_decimal(w))
         if t.kind == "int":
-            return amounts.signed_word_to_decimal(w, t.bits)
+            return F.when(w.isNotNull(), amounts.signed_word_to_decimal(w, t.bits))
         if t.kind == "fixedbytes":
-            return F.concat(F.lit('"0x'), w.substr(F.lit(1), F.lit(2 * t.bits)), F.lit('"'))
+            return F.concat(F.lit('"0x'), F.substring(w, 1, 2 * t.bits), F.lit('"'))
         raise ValueError(t.kind)
 
-    def value(
-        self, t: AbiType, base: Column, head: Column, packed_tail: Column | None = None
-    ) -> tuple[Column, Column]:
-        """JSON text and validity of a value whose head word is at ``head`` inside a
-        tuple starting at ``base``.
-
-        ``packed_tail`` is where the tail would start if tails directly follow the head;
-        it is used only when the stated offset does not fit the data.
-        """
+    def value(self, t: AbiType, base: Column, head: Column) -> Column:
+        """JSON of a value whose head word is ``head`` inside a tuple starting at word
+        ``base``."""
         if t.dynamic:
-            off, ok = self.small_int(head)
-            tail = base + off * 2
-            js, ok2 = self.tail(t, tail)
-            stated_ok = ok & ok2
-            if packed_tail is None:
-                return js, stated_ok
-            js_p, ok_p = self.tail(t, packed_tail)
-            fits = F.coalesce(stated_ok, F.lit(False))
-            return F.when(fits, js).otherwise(js_p), fits | (ok & ok_p)
+            return self.tail(t, base + self.offset_words(head))
         return self.static(t, head)
 
-    def static(self, t: AbiType, head: Column) -> tuple[Column, Column]:
+    def static(self, t: AbiType, head: Column) -> Column:
         if t.kind == "tuple":
-            return self.tuple_at(t, head, head)
+            return self.tuple_at(t, head)
         if t.kind == "array":
             assert t.elem is not None and t.length is not None
-            step = 64 * t.elem.head_words
-            items = [self.static(t.elem, head + step * i) for i in range(t.length)]
-            return self._join_list([j for j, _ in items]), self._all([o for _, o in items])
-        return self.basic(t, self.word(head)), self.fits(head + 64)
+            step = t.elem.head_words
+            return _json_list([self.static(t.elem, head + step * i) for i in range(t.length)])
+        return self.basic(t, self.word(head))
 
-    def tuple_at(self, t: AbiType, base: Column, head: Column) -> tuple[Column, Column]:
-        fields, oks, pos = {}, [], 0
+    def tuple_at(self, t: AbiType, start: Column) -> Column:
+        fields, pos = {}, 0
         for name, ct in t.components:
-            js, ok = self.value(ct, base, head + 64 * pos)
-            fields[name] = js
-            oks.append(ok)
+            fields[name] = self.value(ct, start, start + pos)
             pos += ct.head_words
-        return self._object(fields), self._all(oks)
+        return _json_object(fields)
 
-    def tail(self, t: AbiType, tail: Column) -> tuple[Column, Column]:
+    def tail(self, t: AbiType, at: Column) -> Column:
+        """JSON of a dynamic value whose tail starts at word ``at``."""
         if t.kind in ("bytes", "string"):
-            length, ok = self.small_int(tail)
-            body = self.d.substr(tail + 65, length * 2)
-            ok = ok & self.fits(tail + 64 + length * 2)
+            length = self.small(at)
+            start = (at + 1) * 64
+            fits = start + length * 2 <= F.length(self.digits)
+            body = F.when(fits, F.substring(self.digits, (start + 1).cast("int"), (length * 2).cast("int")))
             if t.kind == "bytes":
-                return F.concat(F.lit('"0x'), body, F.lit('"')), ok
-            text = F.make_valid_utf8(F.unhex(body).cast("string"))
-            return json_string(text), ok
+                return F.concat(F.lit('"0x'), body, F.lit('"'))
+            return json_string(F.make_valid_utf8(F.unhex(body).cast("string")), keep_null=True)
         if t.kind == "tuple":
-            return self.tuple_at(t, tail, tail)
+            return self.tuple_at(t, at)
         if t.kind == "array":
             assert t.elem is not None
-            elem = t.elem
-            step = 64 * elem.head_words
+            elem, step = t.elem, t.elem.head_words
             if t.length is not None:
-                items = [self.value(elem, tail, tail + step * i) for i in range(t.length)]
-                return self._join_list([j for j, _ in items]), self._all([o for _, o in items])
-            count, ok = self.small_int(tail)
-            start = tail + 64
-            ok = ok & self.fits(start + count * step)
-            idx = F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint")))
-            js_items = F.transform(idx, lambda i: self.value(elem, start, start + i * step)[0])
-            ok_items = F.forall(idx, lambda i: self.value(elem, start, start + i * step)[1])
-            js = F.when(count > 0, F.concat(F.lit("["), F.array_join(js_items, ","), F.lit("]"))).otherwise(F.lit("[]"))
-            return js, ok & (F.when(count > 0, ok_items).otherwise(F.lit(True)))
+                return _json_list([self.value(elem, at, at + step * i) for i in range(t.length)])
+            count = self.small(at)
+            first = at + 1
+            items = F.transform(
+                F.sequence(F.lit(0).cast("bigint"), F.greatest(count - 1, F.lit(0).cast("bigint"))),
+                lambda i: self.value(elem, first, first + i * step),
+            )
+            joined = F.concat(F.lit("["), F.array_join(items, ","), F.lit("]"))
+            complete = F.forall(items, lambda x: x.isNotNull())
+            return F.when(count == 0, F.lit("[]")).when(complete, joined)
         raise ValueError(t.kind)
 
-    @staticmethod
-    def _object(fields: dict[str, Column]) -> Column:
-        parts = [F.concat(F.lit(json.dumps(k) + ":"), fields[k]) for k in sorted(fields)]
-        return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}")) if parts else F.lit("{}")
 
-    @staticmethod
-    def _join_list(parts: list[Column]) -> Column:
-        return F.concat(F.lit("["), F.concat_ws(",", *parts), F.lit("]")) if parts else F.lit("[]")
-
-    @staticmethod
-    def _all(oks: list[Column]) -> Column:
-        out = F.lit(True)
-        for ok in oks:
-            out = out & ok
-        return out
-
-
-def decode_event(spec: EventSpec, topics: Column, data: Column) -> tuple[Column, Column, Column]:
-    """Expressions for one event: (args JSON, ok, reject reason).
-
-    ``topics`` is the array of lowercase topics and ``data`` the lowercase ``0x`` text.
-    Indexed ``bytes``, ``string`` and ``T[]`` arguments keep their topic hash.
+def _json_object(fields: dict[str, Column]) -> Column:
+    """Compact sorted-key JSON object; NULL when any value is NULL."""
+    if not fields:
+        return F.lit("{}")
+    parts: list[Column] = [F.lit("{")]
+    for i, key in enumerate(sorted(fields)):
+        parts.append(F.lit(("," if i else "") + json.dumps(key) + ":"))
+        parts.append(fields[key])
+    parts.append(F.lit("}"))
+    return F.concat(*parts)
+
+
+def _json_list(items: list[Column]) -> Column:
+    if not items:
+        return F.lit("[]")
+    parts: list[Column] = [F.lit("[")]
+    for i, item in enumerate(items):
+        if i:
+            parts.append(F.lit(","))
+        parts.append(item)
+    parts.append(F.lit("]"))
+    return F.concat(*parts)
+
+
+def decode_event(
+    spec: EventSpec, topics: Column, digits: Column, words: Column, smalls: Column
+) -> tuple[Column, Column]:
+    """Expressions for one event: (args JSON or NULL, reject reason).
+
+    ``topics`` holds the lowercase topics; ``digits``/``words``/``smalls`` come from
+    :func:`word_columns` and :func:`small_values`. Indexed ``bytes``, ``string`` and
+    array arguments keep their topic hash. When the first dynamic argument's stated
+    offset does not lead to a readable value but a tail packed right after the head
+    does, the packed tail is read (some producers count indexed arguments in that
+    offset).
     """
-    d = F.substring(data, 3, 1 << 30)
-    dec = _Decoder(d)
+    w = _Words(digits, words, smalls)
     fields: dict[str, Column] = {}
-    n_topics_ok = F.size(topics) == F.lit(1 + len(spec.indexed))
     for i, p in enumerate(spec.indexed):
         topic = F.get(topics, i + 1)
-        if p.type.kind in ("bytes", "string") or (p.type.kind == "array" and p.type.length is None):
+        hashed = p.type.dynamic or p.type.kind in ("tuple", "array")
+        if hashed:
             fields[p.name] = F.concat(F.lit('"'), topic, F.lit('"'))
-        elif p.type.head_words == 1 and not p.type.dynamic:
-            fields[p.name] = dec.basic(p.type, F.substring(topic, 3, 64)) if p.type.kind not in ("tuple", "array") else (
-                _Decoder(F.substring(topic, 3, 64)).static(p.type, F.lit(0).cast("bigint"))[0]
-            )
         else:
-            fields[p.name] = F.concat(F.lit('"'), topic, F.lit('"'))
-    data_ok = F.length(d) % 2 == 0
-    pos = 0
-    oks = []
+            fields[p.name] = w.basic(p.type, F.substring(topic, 3, 64))
+    head_end = sum(p.type.head_words for p in spec.unindexed)
     zero = F.lit(0).cast("bigint")
-    head_end = F.lit(64 * sum(p.type.head_words for p in spec.unindexed)).cast("bigint")
+    pos = 0
     first_dynamic = True
     for p in spec.unindexed:
-        packed = head_end if (p.type.dynamic and first_dynamic) else None
-        js, ok = dec.value(p.type, zero, F.lit(64 * pos).cast("bigint"), packed)
-        first_dynamic = first_dynamic and not p.type.dynamic
-        fields[p.name] = js
-        oks.append(ok)
+        at = F.lit(pos).cast("bigint")
+        value = w.value(p.type, zero, at)
+        if p.type.dynamic and first_dynamic:
+            value = F.coalesce(value, w.tail(p.type, F.lit(head_end).cast("bigint")))
+            first_dynamic = False
+        fields[p.name] = value
         pos += p.type.head_words
-    layout_ok = data_ok & dec.fits(F.lit(64 * pos).cast("bigint")) & _Decoder._all(oks)
-    if not spec.unindexed:
-        layout_ok = F.lit(True)
-    ok = n_topics_ok & layout_ok
-    reason = F.when(~n_topics_ok, F.lit("wrong topic count")).when(~layout_ok, F.lit("data does not fit the event"))
-    return _Decoder._object(fields), ok, reason
+    args = _json_object(fields)
+    topics_ok = F.size(topics) == F.lit(1 + len(spec.indexed))
+    args = F.when(topics_ok & (F.size(words) >= F.lit(head_end)), args)
+    reason = F.when(~topics_ok, F.lit("wrong topic count")).otherwise(F.lit("data does not fit the event"))
+    return args, reason

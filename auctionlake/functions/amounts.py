@@ -71,8 +71,17 @@ def hex_to_limbs(hex_digits: Column, n_chunks: int = 8) -> Column:
 
 
 def hex_word_to_decimal(hex_digits: Column | str) -> Column:
-    """A big-endian unsigned hex word (up to 64 digits, no prefix) as decimal text."""
-    return limbs_to_digits(hex_to_limbs(_c(hex_digits)))
+    """A big-endian unsigned hex word (up to 64 digits, no prefix) as decimal text.
+
+    Values below 2^120 (nearly all token amounts) are computed with plain decimal
+    arithmetic, which stays in generated code; larger ones take the exact limb path.
+    """
+    h = F.lpad(_c(hex_digits), 64, "0")
+    high = F.conv(F.substring(h, 35, 15), 16, 10).cast("decimal(20,0)")
+    low = F.conv(F.substring(h, 50, 15), 16, 10).cast("decimal(20,0)")
+    small = (high * F.lit(2**60).cast("decimal(20,0)") + low).cast("decimal(38,0)").cast("string")
+    fits = F.substring(h, 1, 34) == F.lit("0" * 34)
+    return F.when(fits, small).otherwise(limbs_to_digits(hex_to_limbs(h)))
 
 
 def digits_to_limbs(digits: Column | str) -> Column:

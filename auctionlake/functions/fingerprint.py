@@ -22,14 +22,17 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def json_string(col: Column | str) -> Column:
-    """A JSON string literal for the text (NULL renders as ``null``).
+def json_string(col: Column | str, keep_null: bool = False) -> Column:
+    """A JSON string literal for the text (NULL renders as ``null``, or stays NULL
+    with ``keep_null``).
 
     Jackson escapes quotes, backslashes and control characters as Python does; text
     outside ASCII is left as is, so use :func:`canonical_json` for free text.
     """
     rendered = F.to_json(F.array(_c(col)))
     body = rendered.substr(F.lit(2), F.length(rendered) - 2)
+    if keep_null:
+        return F.when(_c(col).isNotNull(), body)
     return F.when(_c(col).isNull(), F.lit("null")).otherwise(body)
 
 
@@ -65,41 +68,27 @@ def scoped_key_id(environment: Column | str, chain_id: Column | str, kind: Colum
     )
 
 
-def _canonical(text: str | None) -> str | None:
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except (ValueError, TypeError):
-        return None
-    return json.dumps(value, sort_keys=True, separators=(",", ":"))
-
-
-@F.pandas_udf(T.StringType())
-def canonical_json(texts: pd.Series) -> pd.Series:
-    """Re-serialize JSON text with sorted keys, no spaces and ASCII escapes; NULL when
-    the text is not JSON."""
-    return texts.map(_canonical)
-
-
-def _scalar_text(text: str | None, key: str) -> str | None:
-    if text is None:
-        return None
-    try:
-        value = json.loads(text)
-    except (ValueError, TypeError):
-        return None
-    if isinstance(value, dict):
-        value = value.get(key)
-    if value is None or isinstance(value, (dict, list)):
-        return None
-    if isinstance(value, bool):
-        return "True" if value else "False"
-    return str(value)
-
-
-@F.pandas_udf(T.StringType())
-def price_text(texts: pd.Series) -> pd.Series:
-    """The ``price`` member of a JSON object (or a bare JSON scalar) rendered as Python
-    renders it, so ``7.7e-05`` keeps its written form; NULL for ``{}`` and ``null``."""
-    return texts.map(lambda t: _scalar_text(t, "price"))
+def _canonical_udf():
+    """Build the Arrow-batched canonicalizer. The body is a nested function so that it
+    is shipped to Python workers by value and needs no package install there."""
+
+    def canonical(texts: pd.Series) -> pd.Series:
+        def one(text):
+            if text is None:
+                return None
+            try:
+                value = json.loads(text)
+            except (ValueError, TypeError):
+                return None
+            return json.dumps(value, sort_keys=True, separators=(",", ":"))
+
+        return texts.map(one)
+
+    return F.pandas_udf(canonical, T.StringType())
+
+
+canonical_json = _canonical_udf()
+canonical_json.__doc__ = (
+    "Re-serialize JSON text with sorted keys, no spaces and ASCII escapes; NULL when the "
+    "text is not JSON."
+)

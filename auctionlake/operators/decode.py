@@ -1,8 +1,8 @@
 """Routing and decoding contract logs into events, trades, settlements and more.
 
 Routing joins landed logs to the (broadcast) registry on scope, address and first
-topic. Decoding is map-only: one ABI expression per registered signature, each in its
-own union branch so the generated code stays small. Rows whose topics or data do not
+topic. Decoding is map-only: one ABI expression per registered signature, chosen by a CASE
+over the signature, so the log table is scanned once. Rows whose topics or data do not
 fit their event are split off with a reason.
 """
 
@@ -46,14 +46,18 @@ DECODED_COLUMNS = [
 ]
 
 
-def route_logs(logs: DataFrame, registry: DataFrame) -> DataFrame:
+def route_logs(logs: DataFrame, registry: DataFrame, broadcast_ok: bool | None = None) -> DataFrame:
     """Logs of registered contracts whose first topic is one of the contract's events.
 
     Unknown addresses, unknown topics and topic-less logs drop out. Every landed row is
     kept (repeats included); versions are resolved by :func:`decode_logs`.
     """
     keyed = logs.withColumn("topic0", F.get(F.col("topics"), 0)).where(F.col("topic0").isNotNull())
-    return keyed.join(small(registry), SCOPE + ["contract_address", "topic0"]).drop("topic0")
+    if broadcast_ok is None:
+        side = small(registry)
+    else:
+        side = F.broadcast(registry) if broadcast_ok else registry
+    return keyed.join(side, SCOPE + ["contract_address", "topic0"]).drop("topic0")
 
 
 def latest_log_versions(routed: DataFrame) -> DataFrame:
@@ -70,28 +74,32 @@ def decode_args(routed: DataFrame, specs: dict[str, A.EventSpec]) -> Split:
     """Add ``args`` (sorted-key JSON of the event's arguments); split off logs whose
     topic count or data length does not fit the event.
 
-    Each signature is decoded in its own branch of a union over the same input, which
-    keeps every generated projection small enough for whole-stage code generation.
+    The data is cut into words once per row; each signature's decoder is a short
+    expression over those words, chosen by a CASE over the signature, so the log
+    table is read once whatever the number of registered events.
     """
-    accepted, rejected = [], []
-    for key, spec in sorted(specs.items()):
-        js, ok, reason = A.decode_event(spec, F.col("topics"), F.col("data"))
-        branch = routed.where(F.col("signature") == F.lit(key)).select(
-            "*", js.alias("args"), F.coalesce(ok, F.lit(False)).alias("__ok"), reason.alias("reason")
-        )
-        accepted.append(branch.where(F.col("__ok")).drop("__ok", "reason"))
-        rejected.append(branch.where(~F.col("__ok")).drop("__ok", "args"))
-    if not accepted:
+    if not specs:
         empty = routed.withColumn("args", F.lit(None).cast("string")).limit(0)
         return Split(empty, routed.withColumn("reason", F.lit(None).cast("string")).limit(0))
-    return Split(_union(accepted), _union(rejected))
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    digits, words = A.word_columns(F.col("data"))
+    # Generators act as barriers: the word arrays and the decoded values are computed
+    # once per row, instead of being inlined into every later reference and filter.
+    words_row = F.struct(digits.alias("__d"), words.alias("__w"), A.small_values(words).alias("__s"))
+    prepared = routed.select("*", F.inline(F.array(words_row)))
+    sig = F.col("signature")
+    args = reason = None
+    for key, spec in sorted(specs.items()):
+        js, why = A.decode_event(spec, F.col("topics"), F.col("__d"), F.col("__w"), F.col("__s"))
+        hit = sig == F.lit(key)
+        args = F.when(hit, js) if args is None else args.when(hit, js)
+        reason = F.when(hit, why) if reason is None else reason.when(hit, why)
+    decoded_row = F.struct(args.alias("args"), reason.alias("__why"))
+    flagged = prepared.select(*routed.columns, F.inline(F.array(decoded_row)))
+    accepted = flagged.where(F.col("args").isNotNull()).drop("__why")
+    rejected = flagged.where(F.col("args").isNull()).select(
+        *routed.columns, F.coalesce(F.col("__why"), F.lit("unknown event signature")).alias("reason")
+    )
+    return Split(accepted, rejected)
 
 
 def attach_block_time(events: DataFrame, current_headers: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def land_rpc_logs(raw: DataFrame) -> Split:
     flagged = typed.withColumn("reason", _first_failure(checks))
     accepted = flagged.where(F.col("reason").isNull()).select(
         *[
-            F.col(c).cast("int").alias(c) if c in ("log_index", "transaction_index") else F.col(c)
+            F.col(c).try_cast("int").alias(c) if c in ("log_index", "transaction_index") else F.col(c)
             for c in LANDED_LOG_COLUMNS
         ]
     )
