@@ -157,12 +157,16 @@ def dead_letters(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _u64(value: int) -> Column:
+    return F.lit(str(value)).cast("decimal(20,0)")
+
+
 def revision(status: Column, attempts: Column) -> Column:
     """Rank of a work-item version: new 0, retry 10a+2, then the terminal states."""
     return (
-        F.when(status == "done", F.lit(REVISION_DONE))
-        .when(status == "dead", F.lit(REVISION_DEAD))
-        .when(status == "unavailable_from_public_api", F.lit(REVISION_UNAVAILABLE))
+        F.when(status == "done", _u64(REVISION_DONE))
+        .when(status == "dead", _u64(REVISION_DEAD))
+        .when(status == "unavailable_from_public_api", _u64(REVISION_UNAVAILABLE))
         .when(attempts > 0, (attempts * 10 + 2).cast("decimal(20,0)"))
         .otherwise(F.lit(0))
         .cast("decimal(20,0)")
