@@ -78,8 +78,13 @@ def ingest_ranges(deployments: DataFrame, checkpoints: DataFrame, headers: DataF
     """Per enabled scope, the next block range to ingest: from the committed checkpoint
     + 1 (else the lowest contract ``from_block``) to the safe head. Empty ranges
     (start above end, or no safe head) are kept with ``empty = true``."""
+    return ingest_ranges_from(deployments, committed_checkpoints(checkpoints), headers)
+
+
+def ingest_ranges_from(deployments: DataFrame, committed: DataFrame, headers: DataFrame) -> DataFrame:
+    """As :func:`ingest_ranges`, from already committed checkpoints."""
     starts = scope_start_blocks(deployments)
-    ckpt = committed_checkpoints(checkpoints).select(*SCOPE, F.col("block_number").alias("checkpoint_block"))
+    ckpt = committed.select(*SCOPE, F.col("block_number").alias("checkpoint_block"))
     safe = safe_heads(deployments, headers).groupBy(*SCOPE).agg(F.max("safe_block").alias("safe_block"))
     out = starts.join(ckpt, SCOPE, "left").join(safe, SCOPE, "left")
     from_block = F.coalesce(F.col("checkpoint_block") + 1, F.col("start_block"))

@@ -16,12 +16,15 @@ from auctionlake.sources.tables import SCOPE, Split
 class BundleViews:
     """Audit and adapted rows of every bundle in a data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, rows: DataFrame | None = None, known_orders: DataFrame | None = None
+    ):
         self.w = Warehouse(spark, data_dir)
         t = self.w.tables
         self.manifests = t.bundle_manifests
-        self.rows = t.bundle_rows
-        self.audit = BD.audit_bundle(self.manifests, self.rows)
+        self.audit = BD.audit_bundle(self.manifests, t.bundle_rows)
+        self.rows = t.bundle_rows if rows is None else rows
+        self.known_orders = known_orders
 
     def adapt(self, dataset: str, only_valid: bool = True) -> Split:
         """Adapted rows of one dataset; ``only_valid`` keeps to bundles that pass the
@@ -30,7 +33,8 @@ class BundleViews:
         return adapter(self.manifests, self.rows, self.audit if only_valid else None)
 
     def classified(self) -> DataFrame:
-        return BD.classify_order_imports(self.adapt("orders").accepted, self.w.current_orders)
+        known = self.w.current_orders if self.known_orders is None else self.known_orders
+        return BD.classify_order_imports(self.adapt("orders").accepted, known)
 
     def summary(self) -> DataFrame:
         """Per bundle: status, outcome counts and the first error."""
