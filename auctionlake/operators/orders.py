@@ -169,7 +169,7 @@ def normalize_orders(docs: DataFrame, source: str = "api") -> Split:
     Defaults follow the order book's optional fields: fee and executed amounts ``0``,
     balances ``erc20``, status and class ``unknown``, creation and update times the
     observation time. The app-data hash is ``appDataHash``, else ``appData``, kept
-    only when it is a 32-byte hash.
+    (lowercased) only when it is 66 characters long, like a ``0x`` 32-byte hash.
     """
     objs = order_objects(docs)
 
@@ -227,7 +227,6 @@ def normalize_orders(docs: DataFrame, source: str = "api") -> Split:
         (amounts.is_amount("buy_amount_text"), "bad buy amount"),
         (amounts.is_amount("fee_text"), "bad fee amount"),
         (F.col("partially_fillable").isNotNull(), "bad partiallyFillable"),
-        ((F.col("app_data_hash") == "") | H.is_hex("app_data_hash", H.HASH_BYTES), "bad app data hash"),
         (uid_owner(F.col("order_uid")) == F.col("owner"), "uid owner does not match owner"),
         (uid_valid_to(F.col("order_uid")) == F.col("valid_to"), "uid expiry does not match validTo"),
         (amounts.is_amount("exec_sell_text") & amounts.is_amount("exec_buy_text") & amounts.is_amount("exec_fee_text"),

@@ -99,3 +99,24 @@ SELECT environment, chain_id, coalesce(safe_block, 0) AS safe_block,
        greatest(coalesce(safe_block, 0) - coalesce(c.block_number, 0), 0) AS lag
 FROM safe LEFT JOIN ckpt c USING (environment, chain_id)
 """
+
+CURRENT_BLOCK_HEADERS_SQL = """
+WITH landed AS (
+  SELECT environment, chain_id, observed_at,
+         CAST(('0x' || lower(substr(number, 3)))::UBIGINT AS BIGINT) AS block_number,
+         CASE WHEN starts_with(lower(hash), '0x') THEN lower(hash) ELSE '0x' || lower(hash) END AS block_hash,
+         CASE WHEN starts_with(lower(parentHash), '0x') THEN lower(parentHash) ELSE '0x' || lower(parentHash) END
+           AS parent_hash,
+         to_timestamp(CAST(('0x' || lower(substr(timestamp, 3)))::UBIGINT AS BIGINT)) AS block_timestamp
+  FROM block_headers
+  WHERE regexp_full_match(lower(number), '0x[0-9a-f]{1,15}')
+    AND regexp_full_match(lower(timestamp), '0x[0-9a-f]{1,15}')
+)
+SELECT environment, chain_id, block_number, block_hash, parent_hash, block_timestamp::TIMESTAMP AS block_timestamp
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY environment, chain_id, block_number
+                               ORDER BY observed_at DESC, block_hash DESC) AS rn
+  FROM landed
+  WHERE regexp_full_match(block_hash, '0x[0-9a-f]{64}') AND regexp_full_match(parent_hash, '0x[0-9a-f]{64}')
+) WHERE rn = 1
+"""
