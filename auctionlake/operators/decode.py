@@ -8,6 +8,7 @@ fit their event are split off with a reason.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,27 @@ def latest_log_versions(routed: DataFrame) -> DataFrame:
     )
 
 
+_DECODERS: dict[tuple, Column] = {}
+
+
+def _decoder_row(specs: dict[str, A.EventSpec]) -> Column:
+    """``struct(args, __why)`` choosing the decoder by signature. The expression depends
+    only on the registry's signatures, so it is built once per Spark context and
+    reused by every plan that decodes."""
+    ctx = SparkContext._active_spark_context
+    cache_key = (id(ctx), tuple(sorted(specs)))
+    if cache_key not in _DECODERS:
+        sig = F.col("signature")
+        args = reason = None
+        for key, spec in sorted(specs.items()):
+            js, why = A.decode_event(spec, F.col("topics"), F.col("__d"), F.col("__w"), F.col("__s"))
+            hit = sig == F.lit(key)
+            args = F.when(hit, js) if args is None else args.when(hit, js)
+            reason = F.when(hit, why) if reason is None else reason.when(hit, why)
+        _DECODERS[cache_key] = F.struct(args.alias("args"), reason.alias("__why"))
+    return _DECODERS[cache_key]
+
+
 def decode_args(routed: DataFrame, specs: dict[str, A.EventSpec]) -> Split:
     """Add ``args`` (sorted-key JSON of the event's arguments); split off logs whose
     topic count or data length does not fit the event.
@@ -86,14 +108,7 @@ def decode_args(routed: DataFrame, specs: dict[str, A.EventSpec]) -> Split:
     # once per row, instead of being inlined into every later reference and filter.
     words_row = F.struct(digits.alias("__d"), words.alias("__w"), A.small_values(words).alias("__s"))
     prepared = routed.select("*", F.inline(F.array(words_row)))
-    sig = F.col("signature")
-    args = reason = None
-    for key, spec in sorted(specs.items()):
-        js, why = A.decode_event(spec, F.col("topics"), F.col("__d"), F.col("__w"), F.col("__s"))
-        hit = sig == F.lit(key)
-        args = F.when(hit, js) if args is None else args.when(hit, js)
-        reason = F.when(hit, why) if reason is None else reason.when(hit, why)
-    decoded_row = F.struct(args.alias("args"), reason.alias("__why"))
+    decoded_row = _decoder_row(specs)
     flagged = prepared.select(*routed.columns, F.inline(F.array(decoded_row)))
     accepted = flagged.where(F.col("args").isNotNull()).drop("__why")
     rejected = flagged.where(F.col("args").isNull()).select(
