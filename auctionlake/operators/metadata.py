@@ -131,12 +131,27 @@ def build_token_metadata(calls: DataFrame, source: str = "rpc") -> DataFrame:
         rows, SCOPE + ["token", "selector"], [F.col("observed_at").desc(), F.col("result").desc()]
     )
     sel = F.col("selector")
-    decoded = latest.select(
+    # Each call result is decoded once: the text and word readings are computed in a
+    # generator, so the three columns below refer to them instead of repeating them.
+    answers = latest.select(
         *SCOPE,
         "token",
-        F.when(sel == NAME_SELECTOR, decode_text_result(F.col("result"))).alias("name"),
-        F.when(sel == SYMBOL_SELECTOR, decode_text_result(F.col("result"))).alias("symbol"),
-        F.when(sel == DECIMALS_SELECTOR, decode_decimals_result(F.col("result"))).alias("decimals"),
+        "selector",
+        F.inline(
+            F.array(
+                F.struct(
+                    decode_text_result(F.col("result")).alias("text"),
+                    decode_decimals_result(F.col("result")).alias("number"),
+                )
+            )
+        ),
+    )
+    decoded = answers.select(
+        *SCOPE,
+        "token",
+        F.when(sel == NAME_SELECTOR, F.col("text")).alias("name"),
+        F.when(sel == SYMBOL_SELECTOR, F.col("text")).alias("symbol"),
+        F.when(sel == DECIMALS_SELECTOR, F.col("number")).alias("decimals"),
     )
     per_token = decoded.groupBy(*SCOPE, "token").agg(
         F.max("symbol").alias("symbol"), F.max("name").alias("name"), F.max("decimals").alias("decimals")
