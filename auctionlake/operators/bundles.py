@@ -485,3 +485,19 @@ def archive_export_rows(manifests: DataFrame, rows: DataFrame) -> DataFrame:
     return distinct.join(scoped, "bundle_id").select(
         "bundle_id", "dataset", "row_hash", *SCOPE, "payload"
     )
+
+
+def pending_import_files(manifests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Listed files whose latest ledger status is not ``complete``: what a resumed
+    import still has to do. ``ledger`` has (bundle_id, dataset, path, sha256, status,
+    updated_at) rows, one per attempt."""
+    key = ["bundle_id", "dataset", "path", "sha256"]
+    w = Window.partitionBy(*key).orderBy(F.col("updated_at").desc())
+    done = (
+        ledger.withColumn("__rn", F.row_number().over(w))
+        .where((F.col("__rn") == 1) & (F.col("status") == "complete"))
+        .select(*key)
+    )
+    return manifest_files(manifests).join(done, key, "left_anti").select(
+        "bundle_id", *SCOPE, "dataset", "path", "listed_rows", "sha256"
+    )

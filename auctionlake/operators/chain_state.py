@@ -142,3 +142,32 @@ def required_block_headers(
     )
     ends = ranges.select(*SCOPE, F.col("to_block").alias("block_number"))
     return with_logs.unionByName(ends).distinct()
+
+
+def scan_block_range(
+    logs: DataFrame,
+    deployments: DataFrame,
+    checkpoints: DataFrame,
+    headers: DataFrame,
+    from_block: int | None = None,
+    to_block: int | None = None,
+    topic0: str | None = None,
+) -> DataFrame:
+    """Landed logs of the registered contracts in an inclusive block range per enabled
+    scope. The start is ``from_block`` when given, else the committed checkpoint + 1,
+    else the lowest contract ``from_block``; the end is the lower of ``to_block`` and
+    the safe head. Optionally only logs whose first topic is ``topic0``."""
+    ranges = ingest_ranges(deployments, checkpoints, headers)
+    start = F.lit(from_block).cast("bigint") if from_block is not None else F.col("from_block")
+    end = F.col("to_block") if to_block is None else F.least(F.col("to_block"), F.lit(to_block).cast("bigint"))
+    bounds = small(ranges.select(*SCOPE, start.alias("__lo"), end.alias("__hi")).where(F.col("__lo") <= F.col("__hi")))
+    addresses = small(contract_addresses(deployments))
+    picked = (
+        logs.join(addresses, SCOPE + ["contract_address"], "left_semi")
+        .join(bounds, SCOPE)
+        .where(F.col("block_number").between(F.col("__lo"), F.col("__hi")))
+        .drop("__lo", "__hi")
+    )
+    if topic0 is not None:
+        picked = picked.where(F.get(F.col("topics"), 0) == F.lit(topic0.lower()))
+    return picked

@@ -30,14 +30,41 @@ class Lake:
         """A new, empty lake under the session's shared checkpoint folder."""
         return cls(spark, f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}")
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _generation(self, table: str) -> int:
+        """The newest generation of a rewritten table (0: never rewritten)."""
+        fs, root = self._fs(self.root)
+        if not fs.exists(root):
+            return 0
+        prefix = f"{table}__gen"
+        gens = [
+            int(st.getPath().getName()[len(prefix):])
+            for st in fs.listStatus(root)
+            if st.getPath().getName().startswith(prefix) and st.getPath().getName()[len(prefix):].isdigit()
+        ]
+        return max(gens, default=0)
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the table's current generation."""
+        gen = self._generation(table)
+        return f"{self.root}/{table}" if gen == 0 else f"{self.root}/{table}__gen{gen}"
+
+    def rewrite(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as the table's next generation; later reads and appends use it.
+        Earlier generations are left in place for readers still using them."""
+        target = f"{self.root}/{table}__gen{self._generation(table) + 1}"
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
+        if all(c in df.columns for c in SCOPE):
+            writer = writer.partitionBy(*SCOPE)
+        writer.parquet(target)
+        return target
 
     def exists(self, table: str) -> bool:
-        path = self.path(table)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hpath = self._fs(self.path(table))
         return bool(fs.exists(hpath)) and bool(fs.listStatus(hpath))
 
     def append(self, table: str, df: DataFrame) -> None:

@@ -171,6 +171,21 @@ def archive_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return BD.archive_export_rows(t.bundle_manifests, t.bundle_rows)
 
 
+def pending_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed files a resumed import still has to process, against the import ledger
+    kept beside the inputs (``import_files``); with no ledger, every listed file."""
+    t = Warehouse(spark, data_dir).tables
+    ledger = spark.createDataFrame(
+        [], "bundle_id string, dataset string, path string, sha256 string, status string, updated_at timestamp"
+    )
+    path = f"{data_dir.rstrip('/')}/import_files.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        ledger = spark.read.parquet(path).select(*ledger.columns)
+    return BD.pending_import_files(t.bundle_manifests, ledger)
+
+
 CHECKS = ("trades_have_orders", "settlements_have_competitions", "no_import_conflicts")
 
 

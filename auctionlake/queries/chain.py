@@ -64,6 +64,15 @@ def required_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered contracts' logs from each scope's committed checkpoint + 1 to its
+    safe head: what the next ingest pass reads."""
+    w = Warehouse(spark, data_dir)
+    return CS.scan_block_range(
+        w.landed_logs.accepted, w.tables.deployments, w.tables.checkpoints, w.landed_headers.accepted
+    ).select(*RPC.LANDED_LOG_COLUMNS)
+
+
 COMMITTED_CHECKPOINTS_SQL = """
 SELECT environment, chain_id, block_number, lower(block_hash) AS block_hash, updated_at
 FROM (

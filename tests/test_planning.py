@@ -120,3 +120,28 @@ def test_reorg_retracts_rpc_trades(spark):
     assert CV.canonical_trades(trades, reorged, ckpt).count() == 1
     no_ckpt = ckpt.limit(0)
     assert [r["source"] for r in CV.canonical_trades(trades, heads, no_ckpt).collect()] == ["api"]
+
+
+def test_retention_rewrites_work_items(spark, tmp_path):
+    from auctionlake.plans.lake import Lake
+    from auctionlake.plans.retention import expire_work_items
+    from auctionlake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    schema = ("environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
+              "outcome string, error string")
+    attempts = spark.createDataFrame(
+        [("p", 1, T0, "owner", "0xdone", 1, "ok", ""), ("p", 1, T0, "owner", "0xopen", 1, "error", "boom")], schema
+    )
+    outcomes = WK.enrichment_outcomes(attempts)
+    keys = spark.createDataFrame([("p", 1, "owner", "0xdone"), ("p", 1, "owner", "0xopen")],
+                                 "environment string, chain_id bigint, kind string, key string")
+    lake.append("work_items", WK.work_versions(keys, outcomes))
+    expired = expire_work_items(lake, outcomes, T0 + dt.timedelta(days=1))
+    assert [r["status"] for r in expired.collect()] == ["done"]
+    left = {r["key"] for r in lake.read("work_items").collect()}
+    assert left == {"0xopen"}
+    lake.append("work_items", WK.work_versions(keys.where("key = '0xdone'"), WK.enrichment_outcomes(attempts.limit(0))))
+    again = {r["key"]: r["status"] for r in WK.current_work(lake.read("work_items")).collect()}
+    assert again["0xdone"] == "pending"
