@@ -25,17 +25,48 @@ from auctionlake.operators import trades as TR
 from auctionlake.operators import work as WK
 from auctionlake.operators.joins import BROADCAST_ROW_LIMIT
 from auctionlake.sources import rpc as RPC
-from auctionlake.sources.tables import SCOPE, Split, Tables
+from auctionlake.sources.tables import INPUT_TABLES, SCOPE, Split, Tables
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> tuple:
+    """Modification times and sizes of the input tables, to notice changed inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            out.append((name, fs.getFileStatus(path).getModificationTime(), summary.getLength(), summary.getFileCount()))
+    return tuple(out)
 
 
 class Warehouse:
-    """Lazy derived views over the input tables of ``data_dir``."""
+    """Lazy derived views over the input tables of ``data_dir``.
+
+    Building these plans costs driver time (thousands of expression nodes), so
+    :meth:`of` hands out one instance per session and folder for as long as the input
+    files are unchanged; only plans are shared, never computed data.
+    """
+
+    _instances: dict[tuple, Warehouse] = {}
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.tables = Tables(spark, data_dir)
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> Warehouse:
+        """The shared instance for ``data_dir`` in this session (rebuilt when any input
+        table's files change)."""
+        key = (id(spark), data_dir.rstrip("/"), _fingerprint(spark, data_dir))
+        if key not in cls._instances:
+            cls._instances = {k: v for k, v in cls._instances.items() if k[:2] != key[:2]}
+            cls._instances[key] = cls(spark, data_dir)
+        return cls._instances[key]
+
     # Chain data -------------------------------------------------------------------
 
     @cached_property

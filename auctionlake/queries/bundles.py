@@ -19,7 +19,7 @@ class BundleViews:
     def __init__(
         self, spark: SparkSession, data_dir: str, rows: DataFrame | None = None, known_orders: DataFrame | None = None
     ):
-        self.w = Warehouse(spark, data_dir)
+        self.w = Warehouse.of(spark, data_dir)
         t = self.w.tables
         self.manifests = t.bundle_manifests
         self.audit = BD.audit_bundle(self.manifests, t.bundle_rows)
@@ -167,14 +167,14 @@ def import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bundle row as canonical JSON keyed by its hash."""
-    t = Warehouse(spark, data_dir).tables
+    t = Warehouse.of(spark, data_dir).tables
     return BD.archive_export_rows(t.bundle_manifests, t.bundle_rows)
 
 
 def pending_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed files a resumed import still has to process, against the import ledger
     kept beside the inputs (``import_files``); with no ledger, every listed file."""
-    t = Warehouse(spark, data_dir).tables
+    t = Warehouse.of(spark, data_dir).tables
     ledger = spark.createDataFrame(
         [], "bundle_id string, dataset string, path string, sha256 string, status string, updated_at timestamp"
     )

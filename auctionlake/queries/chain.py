@@ -14,51 +14,51 @@ RANGE_SIZE = 5000
 
 def land_rpc_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, normalized log rows; malformed rows are in ``Warehouse.landed_logs.rejected``."""
-    return Warehouse(spark, data_dir).landed_logs.accepted.select(*RPC.LANDED_LOG_COLUMNS)
+    return Warehouse.of(spark, data_dir).landed_logs.accepted.select(*RPC.LANDED_LOG_COLUMNS)
 
 
 def land_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed header rows with lowercase hashes and UTC block times."""
-    return Warehouse(spark, data_dir).landed_headers.accepted.select(*RPC.LANDED_HEADER_COLUMNS)
+    return Warehouse.of(spark, data_dir).landed_headers.accepted.select(*RPC.LANDED_HEADER_COLUMNS)
 
 
 def current_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current header at each height: latest observation, then greatest hash."""
-    return Warehouse(spark, data_dir).current_headers
+    return Warehouse.of(spark, data_dir).current_headers
 
 
 def committed_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scope, the most recently written rpc checkpoint."""
-    return Warehouse(spark, data_dir).checkpoints
+    return Warehouse.of(spark, data_dir).checkpoints
 
 
 def safe_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled scope, the highest header minus the finality depth."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.safe_heads(w.tables.deployments, w.landed_headers.accepted)
 
 
 def chain_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled scope, how far the committed checkpoint trails the safe head."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.chain_lag(w.tables.deployments, w.landed_headers.accepted, w.tables.checkpoints)
 
 
 def checkpoint_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current rpc checkpoints with the chain name, ordered by chain."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.checkpoint_status(w.tables.checkpoints, w.tables.deployments)
 
 
 def range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log counts per block range of 5,000, empty ranges included."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.range_audit(w.tables.deployments, w.landed_logs.accepted, RANGE_SIZE)
 
 
 def required_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heights whose header the next ingest range needs."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.required_block_headers(
         w.tables.deployments, w.tables.checkpoints, w.landed_headers.accepted, w.landed_logs.accepted
     )
@@ -67,7 +67,7 @@ def required_block_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_block_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered contracts' logs from each scope's committed checkpoint + 1 to its
     safe head: what the next ingest pass reads."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     return CS.scan_block_range(
         w.landed_logs.accepted, w.tables.deployments, w.tables.checkpoints, w.landed_headers.accepted
     ).select(*RPC.LANDED_LOG_COLUMNS)

@@ -13,7 +13,7 @@ from auctionlake.sources.tables import SCOPE
 
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logs labelled with their contract and event."""
-    return Warehouse(spark, data_dir).routed.select(
+    return Warehouse.of(spark, data_dir).routed.select(
         *SCOPE,
         "transaction_hash",
         "log_index",
@@ -28,12 +28,12 @@ def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed logs decoded into named arguments with the block time attached."""
-    return Warehouse(spark, data_dir).decoded.accepted.select(*DE.DECODED_COLUMNS)
+    return Warehouse.of(spark, data_dir).decoded.accepted.select(*DE.DECODED_COLUMNS)
 
 
 def extract_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade events as trade rows with exact amounts."""
-    return Warehouse(spark, data_dir).rpc_trades.select(
+    return Warehouse.of(spark, data_dir).rpc_trades.select(
         *SCOPE,
         "transaction_hash",
         "log_index",
@@ -53,14 +53,14 @@ def extract_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlement events naming the solver."""
-    return Warehouse(spark, data_dir).settlements.select(
+    return Warehouse.of(spark, data_dir).settlements.select(
         *SCOPE, "transaction_hash", "log_index", "block_hash", "block_number", "solver", "block_timestamp"
     )
 
 
 def extract_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interaction events as target, value and selector."""
-    return Warehouse(spark, data_dir).interactions.select(
+    return Warehouse.of(spark, data_dir).interactions.select(
         *SCOPE,
         "transaction_hash",
         "log_index",
@@ -75,12 +75,12 @@ def extract_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight order-lifecycle events with stable ids."""
-    return Warehouse(spark, data_dir).order_events.drop("observed_at")
+    return Warehouse.of(spark, data_dir).order_events.drop("observed_at")
 
 
 def canonical_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current raw logs on the current fork at or below the checkpoint."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     rows = CV.canonical_logs(w.landed_logs.accepted, w.current_headers, w.checkpoints)
     return rows.select(
         *SCOPE,
@@ -97,7 +97,7 @@ def canonical_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events that are live, on the current fork and committed."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     rows = CV.canonical_events(w.decoded.accepted, w.current_headers, w.checkpoints)
     return rows.select(
         *SCOPE, "transaction_hash", "log_index", "block_hash", "block_number", "contract_name", "event_name", "args"
@@ -106,7 +106,7 @@ def canonical_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current trades of all sources; rpc trades only on the current fork, committed."""
-    return Warehouse(spark, data_dir).canonical_trades.select(
+    return Warehouse.of(spark, data_dir).canonical_trades.select(
         *SCOPE,
         "tx_hash",
         "log_index",
@@ -123,14 +123,14 @@ def canonical_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlements on the current fork at or below the checkpoint."""
-    return Warehouse(spark, data_dir).canonical_settlements.select(
+    return Warehouse.of(spark, data_dir).canonical_settlements.select(
         *SCOPE, "tx_hash", "log_index", "block_number", "block_hash", "solver"
     )
 
 
 def canonical_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions on the current fork at or below the checkpoint."""
-    return Warehouse(spark, data_dir).canonical_interactions.select(
+    return Warehouse.of(spark, data_dir).canonical_interactions.select(
         *SCOPE, "tx_hash", "log_index", "block_number", "block_hash", "target", "value", "selector"
     )
 
@@ -149,21 +149,21 @@ def _settlements_without_competitions(w: Warehouse) -> DataFrame:
 
 def trades_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical trade rows whose order is unknown."""
-    return _trades_without_orders(Warehouse(spark, data_dir)).select(
+    return _trades_without_orders(Warehouse.of(spark, data_dir)).select(
         *SCOPE, "tx_hash", "log_index", "order_uid", "block_number", "source"
     )
 
 
 def settlements_without_competitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical settlements whose transaction no competition lists."""
-    return _settlements_without_competitions(Warehouse(spark, data_dir)).select(
+    return _settlements_without_competitions(Warehouse.of(spark, data_dir)).select(
         *SCOPE, "tx_hash", "log_index", "block_number", "solver"
     )
 
 
 def canonical_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scope: canonical trades and how many lack a known order."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     known = w.current_orders.select(*SCOPE, "order_uid").withColumn("__known", F.lit(True))
     flagged = w.canonical_trades.join(known, SCOPE + ["order_uid"], "left")
     return flagged.groupBy(*SCOPE).agg(

@@ -23,14 +23,14 @@ REPAIR_CHAIN_ID = 1
 
 def ingest_chain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every enabled scope to its safe head; one row per committed range."""
-    t = Warehouse(spark, data_dir).tables
+    t = Warehouse.of(spark, data_dir).tables
     job = ChainIngest(spark, Lake.fresh(spark, "ingest"))
     return job.run(t.deployments, t.checkpoints, t.block_headers, t.rpc_logs)
 
 
 def repair_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay mainnet production's committed history; checkpoints unchanged."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     scope = (F.col("environment") == REPAIR_ENVIRONMENT) & (F.col("chain_id") == REPAIR_CHAIN_ID)
     ckpt = w.checkpoints.where(scope).first()
     start = w.tables.deployments.where(scope).agg(F.min("from_block")).first()[0]
@@ -48,7 +48,7 @@ def repair_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescan_finality_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scope and height of the finality window: current hash and retracted logs."""
-    t = Warehouse(spark, data_dir).tables
+    t = Warehouse.of(spark, data_dir).tables
     return ChainIngest(spark, Lake.fresh(spark, "rescan")).rescan(t.deployments, t.block_headers, t.rpc_logs)
 
 
@@ -60,7 +60,7 @@ def import_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export current orders, canonical trades and auction headers of each scope
     present as one bundle; returns the manifest's file listing."""
-    w = Warehouse(spark, data_dir)
+    w = Warehouse.of(spark, data_dir)
     lake = Lake.fresh(spark, "export")
     datasets = {
         "orders": w.current_orders.drop("immutable_hash"),
