@@ -173,6 +173,19 @@ def revision(status: Column, attempts: Column) -> Column:
     )
 
 
+def new_key_versions(keys: DataFrame) -> DataFrame:
+    """First versions (``pending``, revision 0) of newly discovered keys."""
+    return with_work_id(keys).select(
+        "work_id",
+        *SCOPE,
+        "kind",
+        "key",
+        F.lit("pending").alias("status"),
+        F.lit(0).alias("attempts"),
+        revision(F.lit("pending"), F.lit(0)).alias("revision"),
+    )
+
+
 def work_versions(keys: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Versions to append for discovered keys and attempt outcomes."""
     new = with_work_id(keys).select(

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.operators import bundles as BD
-from auctionlake.operators import orders as OR
 from auctionlake.operators import work as WK
 from auctionlake.operators.versions import latest_by_key
 from auctionlake.plans.ingest import _new_rows
@@ -32,13 +31,6 @@ from auctionlake.sources.tables import SCOPE
 FILE_KEY = ["bundle_id", "dataset", "path", "sha256"]
 
 
-def _no_attempts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
-        "outcome string, error string",
-    )
-
 
 def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Import every bundle of ``data_dir`` into ``lake``; returns one row per bundle."""
@@ -73,7 +65,7 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     archive = BD.archive_export_rows(base.manifests, pending_rows)
     lake.append("raw_export_rows", _new_rows(lake, "raw_export_rows", archive, ["bundle_id", "dataset", "row_hash"]))
     keys = accepted.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
-    versions = WK.work_versions(keys, WK.enrichment_outcomes(_no_attempts(spark)))
+    versions = WK.new_key_versions(keys)
     lake.append("work_items", _new_rows(lake, "work_items", versions, ["work_id", "revision"]))
 
     valid = base.audit.select("bundle_id", "bundle_valid").distinct()

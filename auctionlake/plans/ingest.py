@@ -87,7 +87,7 @@ class ChainIngest:
             self.lake.append(name, _new_rows(self.lake, name, rows, EVENT_IDENTITY))
         events = DE.extract_order_events(stored)
         self.lake.append("order_events", _new_rows(self.lake, "order_events", events, ["event_id", "observed_at"]))
-        keys = WK.work_versions(WK.keys_from_events(stored), WK.enrichment_outcomes(_no_attempts(self.spark)))
+        keys = WK.new_key_versions(WK.keys_from_events(stored))
         self.lake.append("work_items", _new_rows(self.lake, "work_items", keys, ["work_id", "revision"]))
         return stored
 
@@ -200,10 +200,3 @@ class ChainIngest:
             *SCOPE, "block_number", "block_hash", F.coalesce("retracted_logs", F.lit(0).cast("bigint")).alias("retracted_logs")
         )
 
-
-def _no_attempts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
-        "outcome string, error string",
-    )

@@ -127,7 +127,7 @@ def tokens_missing_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.known_tokens.join(w.token_metadata.select(*SCOPE, "token"), SCOPE + ["token"], "left_anti")
 
 
-SNAPSHOT_NATIVE_PRICES_SQL = """
+SNAPSHOT_NATIVE_PRICES_SQL = r"""
 SELECT DISTINCT ON (environment, chain_id, token, observed_at)
   environment, chain_id, token, observed_at, native_price, 'api' AS source
 FROM (

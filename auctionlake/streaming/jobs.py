@@ -104,7 +104,7 @@ def competition_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFr
         orders = CP.explode_auction_orders(touched)
         lake.append("auction_orders", orders.withColumn("batch_id", F.lit(batch_id)))
         keys = orders.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
-        versions = WK.work_versions(keys, WK.enrichment_outcomes(_no_attempts(spark)))
+        versions = WK.new_key_versions(keys)
         lake.append("work_items", _new_rows(lake, "work_items", versions, ["work_id", "revision"]))
 
     run_available(table_stream(spark, data_dir, "competition_docs"), lake, "competitions", batch)
@@ -179,10 +179,3 @@ def dedup_key_stream(spark: SparkSession, data_dir: str, lake: Lake, grace: str
     query.awaitTermination()
     return spark.read.parquet(lake.path("discovered_keys")).select("work_id", *SCOPE, "kind", "key", "observed_at")
 
-
-def _no_attempts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
-        "outcome string, error string",
-    )

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from auctionlake.functions import abi as A
 from auctionlake.operators import decode as DE

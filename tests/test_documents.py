@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from auctionlake.operators import competitions as CP
 from auctionlake.operators import metadata as MD
