@@ -11,7 +11,7 @@ at a height with logs fails and keeps its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.operators import chain_state as CS
@@ -29,12 +29,45 @@ HEADER_IDENTITY = SCOPE + ["block_number", "block_hash", "observed_at"]
 EVENT_IDENTITY = SCOPE + ["transaction_hash", "log_index", "block_hash", "observed_at"]
 
 
+MAX_SCOPES = 10_000
+
+
+def _block_window(rows: DataFrame) -> Column | None:
+    """A literal filter covering the incoming rows' heights per scope, so that reading
+    what is already stored prunes partitions (scope) and row groups (block range)
+    instead of scanning the table's whole history. NULL when rows have no height."""
+    if "block_number" not in rows.columns:
+        return None
+    bounds = (
+        rows.groupBy(*SCOPE)
+        .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
+        .limit(MAX_SCOPES + 1)
+        .collect()
+    )
+    if len(bounds) > MAX_SCOPES:
+        return None
+    cond = F.lit(False)
+    for b in bounds:
+        if b["lo"] is None:
+            continue
+        cond = cond | (
+            (F.col("environment") == b["environment"])
+            & (F.col("chain_id") == b["chain_id"])
+            & F.col("block_number").between(b["lo"], b["hi"])
+        )
+    return cond
+
+
 def _new_rows(lake: Lake, table: str, rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Rows not yet in ``table`` (by ``identity``), so replays append nothing."""
+    """Rows not yet in ``table`` (by ``identity``), so replays append nothing. Only the
+    stored rows in the incoming rows' scopes and height range are read."""
     if not lake.exists(table):
         return rows
-    existing = lake.read(table, rows).select(*identity)
-    return rows.join(existing, identity, "left_anti")
+    existing = lake.read(table, rows)
+    window = _block_window(rows) if all(c in rows.columns for c in SCOPE) else None
+    if window is not None:
+        existing = existing.where(window)
+    return rows.join(existing.select(*identity), identity, "left_anti")
 
 
 def _in_range(df: DataFrame, ranges: DataFrame) -> DataFrame:
