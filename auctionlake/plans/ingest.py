@@ -19,7 +19,7 @@ from auctionlake.operators import decode as DE
 from auctionlake.operators import registry as RG
 from auctionlake.operators import work as WK
 from auctionlake.operators.joins import BROADCAST_ROW_LIMIT
-from auctionlake.plans.lake import Lake
+from auctionlake.plans.lake import BLOCK_BUCKET, Lake
 from auctionlake.session import checkpoint_root
 from auctionlake.sources import rpc as RPC
 from auctionlake.sources.tables import SCOPE
@@ -53,6 +53,7 @@ def _block_window(rows: DataFrame) -> Column | None:
         cond = cond | (
             (F.col("environment") == b["environment"])
             & (F.col("chain_id") == b["chain_id"])
+            & F.col("block_bucket").between(b["lo"] // BLOCK_BUCKET, b["hi"] // BLOCK_BUCKET)
             & F.col("block_number").between(b["lo"], b["hi"])
         )
     return cond
@@ -63,10 +64,8 @@ def _new_rows(lake: Lake, table: str, rows: DataFrame, identity: list[str]) -> D
     stored rows in the incoming rows' scopes and height range are read."""
     if not lake.exists(table):
         return rows
-    existing = lake.read(table, rows)
     window = _block_window(rows) if all(c in rows.columns for c in SCOPE) else None
-    if window is not None:
-        existing = existing.where(window)
+    existing = lake.read(table, rows, where=window)
     return rows.join(existing.select(*identity), identity, "left_anti")
 
 

@@ -11,13 +11,23 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from auctionlake.session import checkpoint_root
 from auctionlake.sources.tables import SCOPE
 
 
+# Tables with a block height are also partitioned by height bucket, so reads limited to
+# a block range skip every other folder.
+BLOCK_BUCKET = 100_000
+
+
+def block_bucket(col: Column) -> Column:
+    return F.floor(col / F.lit(BLOCK_BUCKET)).cast("bigint")
+
+
 class Lake:
     """Parquet tables under ``root``."""
 
@@ -57,9 +67,10 @@ class Lake:
         """Write ``df`` as the table's next generation; later reads and appends use it.
         Earlier generations are left in place for readers still using them."""
         target = f"{self.root}/{table}__gen{self._generation(table) + 1}"
-        writer = df.write.mode("errorifexists").option("compression", "zstd")
-        if all(c in df.columns for c in SCOPE):
-            writer = writer.partitionBy(*SCOPE)
+        out, parts = self._partitioned(df.drop("block_bucket"))
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(target)
         return target
 
@@ -67,23 +78,40 @@ class Lake:
         fs, hpath = self._fs(self.path(table))
         return bool(fs.exists(hpath)) and bool(fs.listStatus(hpath))
 
+    @staticmethod
+    def _partitioned(df: DataFrame):
+        """The frame to write and its partition columns: scope, then height bucket."""
+        if not all(c in df.columns for c in SCOPE):
+            return df, []
+        if "block_number" in df.columns:
+            return df.withColumn("block_bucket", block_bucket(F.col("block_number"))), [*SCOPE, "block_bucket"]
+        return df, list(SCOPE)
+
     def append(self, table: str, df: DataFrame) -> None:
-        writer = df.write.mode("append").option("compression", "zstd")
-        if all(c in df.columns for c in SCOPE):
-            writer = writer.partitionBy(*SCOPE)
+        out, parts = self._partitioned(df)
+        writer = out.write.mode("append").option("compression", "zstd")
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
-    def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
+    def read(self, table: str, like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The table shaped like ``like`` (columns, order and types: partition folders
         lose the exact type of the scope columns), or an empty frame like it when the
-        table has no rows yet."""
+        table has no rows yet. ``where`` is applied before shaping, so filters on scope
+        and height prune folders."""
         if not self.exists(table):
             if like is None:
                 raise FileNotFoundError(self.path(table))
             return like.limit(0)
         if like is None:
-            return self.spark.read.parquet(self.path(table))
-        df = self.spark.read.schema(like.schema).parquet(self.path(table))
+            df = self.spark.read.parquet(self.path(table))
+            return df if where is None else df.where(where)
+        schema = StructType(list(like.schema.fields))
+        if "block_number" in like.columns and all(c in like.columns for c in SCOPE):
+            schema = StructType(list(like.schema.fields) + [StructField("block_bucket", LongType())])
+        df = self.spark.read.schema(schema).parquet(self.path(table))
+        if where is not None:
+            df = df.where(where)
         return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in like.dtypes])
 
     def local_folder(self, name: str) -> str:
