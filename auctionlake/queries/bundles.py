@@ -217,3 +217,32 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n.alias("count"),
         F.when(n == 0, F.lit("")).otherwise(F.lit("unmatched records")).alias("detail"),
     )
+
+
+AUDIT_BUNDLE_SQL = r"""
+WITH files AS (
+  SELECT bundle_id, format_version, f.dataset AS dataset, f.path AS path, f.rows AS listed_rows
+  FROM (SELECT bundle_id, format_version, unnest(files) AS f FROM bundle_manifests)
+),
+present AS (
+  SELECT bundle_id, path, count(*) AS actual_rows
+  FROM (SELECT DISTINCT bundle_id, path, row_index FROM bundle_rows) GROUP BY 1, 2
+),
+checked AS (
+  SELECT f.bundle_id, f.format_version, f.dataset, f.path, f.listed_rows, p.actual_rows,
+         coalesce(length(f.path) > 0 AND NOT starts_with(f.path, '/') AND NOT starts_with(f.path, '\')
+                  AND NOT regexp_matches(f.path, '^[A-Za-z]:')
+                  AND NOT regexp_matches(f.path, '(^|[/\\])\.\.([/\\]|$)'), false) AS path_ok,
+         f.dataset IN ('orders', 'trades', 'order_events', 'auctions', 'auction_orders', 'solver_competitions',
+                       'app_data', 'quotes') AS known_dataset
+  FROM files f LEFT JOIN present p USING (bundle_id, path)
+),
+valid AS (
+  SELECT *, path_ok AND known_dataset AND coalesce(actual_rows = listed_rows, false) AS file_valid FROM checked
+)
+SELECT bundle_id, dataset, path, listed_rows, actual_rows, path_ok, known_dataset, file_valid,
+       bool_and(file_valid) OVER (PARTITION BY bundle_id)
+         AND format_version = 1
+         AND max(n) OVER (PARTITION BY bundle_id) = 1 AS bundle_valid
+FROM (SELECT *, count(*) OVER (PARTITION BY bundle_id, dataset, path) AS n FROM valid)
+"""
