@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Chain data is stored and compared in UTC; every job runs with this session zone.
 SESSION_ZONE = "UTC"
@@ -36,18 +35,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     root = tempfile.mkdtemp(prefix="auctionlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def fixed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, so that later steps and
+    retries after a lost executor read the same rows instead of computing them anew."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A folder under the checkpoint root that no earlier run has used."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path under the checkpoint root that no earlier run has used."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app: str = "auctionlake", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
