@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auctionlake.operators.joins import small
 from auctionlake.session import fixed
 
 # Token positions that each seed compares; those in between may differ.
@@ -76,3 +77,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
         F.count("*").alias("hits"),
         F.max("identity").alias("identity"),
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_identity: float = 0.8) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark passage. Rows without a doc_id
+    stay, as the passage can't be traced to one of them."""
+    leaks = benchmark_overlaps(docs, benchmark, min_identity).select("doc_id").distinct()
+    return docs.join(small(fixed(leaks)), "doc_id", "left_anti").select(*docs.columns)

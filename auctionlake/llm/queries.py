@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from auctionlake.llm.chat import format_conversations
 from auctionlake.llm.decontaminate import benchmark_overlaps
 from auctionlake.llm.language import fit_languages, predict_language
+from auctionlake.llm.licenses import find_licenses
 from auctionlake.llm.mixing import mix_sources
+from auctionlake.llm.personal_data import with_personal_data
 from auctionlake.llm.quality import fit_quality, score_quality
 from auctionlake.llm.simhash import near_duplicate_groups
+from auctionlake.llm.warc import indexed_captures, read_captures, write_archives, write_index
 from auctionlake.operators.joins import small
+from auctionlake.session import new_run_folder
 
 QUALITY_THRESHOLD = 0.3
 LABELLED_ROWS = 20_000
@@ -80,3 +84,35 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every maximal logged conversation as chat-markup text."""
     return format_conversations(read(spark, data_dir, "conversations"))
+
+
+def _listed(spans: str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: pattern matches by kind, their digest, and all spans."""
+    found = with_personal_data(read(spark, data_dir, "documents").select("doc_id", "text"))
+    counts = [
+        F.expr(f"cast(size(filter(pattern_spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed("pattern_spans").cast("binary"), 256).alias("base_sha256"), _listed("spans").alias("spans")
+    )
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as found in the capture index of web archives written from ``pages``."""
+    folder = new_run_folder(spark, "web-archive")
+    write_archives(read(spark, data_dir, "pages"), f"{folder}/archive")
+    write_index(read_captures(spark, f"{folder}/archive"), f"{folder}/index")
+    return indexed_captures(spark, f"{folder}/index").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "file", "offset", "length"
+    )
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices found in documents, with their place and how much of each matched."""
+    return find_licenses(read(spark, data_dir, "documents"))

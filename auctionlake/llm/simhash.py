@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auctionlake.llm.components import connected
+from auctionlake.operators.joins import small
 from auctionlake.session import fixed
 
 HASH_SEED = 42
@@ -145,3 +146,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, that of the smallest doc_id.
+
+    Of rows that share a doc_id one stays. Rows without a doc_id stay once for each text.
+    """
+    groups = fixed(near_duplicate_groups(docs, shingle_words, max_bits).where("doc_id is not null"))
+    by_id = fixed(
+        groups.groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+        .where("rows > 1 or not first")
+    )
+    once = docs.join(small(by_id.select("doc_id")), "doc_id", "left_anti").where("doc_id is not null")
+    repeated = docs.join(small(by_id.where("first").select("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    unnamed = docs.where("doc_id is null").dropDuplicates(["text"])
+    return once.unionByName(repeated).unionByName(unnamed).select(*docs.columns)
