@@ -47,8 +47,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
     items = fixed(benchmark.select("item_id", _token_hashes("text").alias("item")).distinct())
     tokens = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = int(tokens // BLOCK_TOKENS) + 1
-    positions = docs.select("doc_id", _token_hashes("text").alias("doc")).where(f"size(doc) > {SEEDS[0][-1]}")
-    positions = positions.select("doc_id", "doc", F.explode(F.sequence(F.lit(0), F.size("doc") - 1 - SEEDS[0][-1])).alias("at"))
+    # From here to the confirmed hits all expressions compile into one stage, so that tokens
+    # are looked up in place; a function with a lambda would copy them for every position.
+    tokens_of = docs.select("doc_id", _token_hashes("text").alias("doc"))
+    last = F.size("doc") - 1 - SEEDS[0][-1]
+    positions = tokens_of.select("doc_id", "doc", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
     keyed = positions.select("doc_id", "doc", "at", F.explode(_seed_hashes("doc", "at")).alias("seed"))
     found = None
     for block in range(blocks):
@@ -64,7 +67,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
             F.slice("item", F.greatest(F.lit(0), F.col("item_at") - MARGIN) + 1, SEEDS[-1][-1] + 1 + 2 * MARGIN).alias("near"),
         )
         hits = keyed.join(F.broadcast(seeds), "seed").withColumn("start", F.expr("at - item_at + `from`"))
-        equal = F.expr("size(filter(near, (token, i) -> start + i >= 0 and token = get(doc, start + i)))")
+        equal = sum(
+            F.coalesce((F.get("near", F.lit(i)) == F.get("doc", F.col("start") + i)).cast("int"), F.lit(0))
+            for i in range(SEEDS[-1][-1] + 1 + 2 * MARGIN)
+        )
         hits = hits.select(
             "doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start"),
             F.least(F.expr("start + size(near)"), F.size("doc")).alias("end"),
