@@ -9,7 +9,7 @@ from auctionlake.operators.joins import small
 from auctionlake.session import fixed
 
 # Token positions that each seed compares; those in between may differ.
-SEEDS = ((0, 1, 2, 3, 5, 6, 7, 8), (0, 1, 2, 4, 5, 7, 8, 9), (0, 1, 3, 4, 5, 7, 8, 10))
+SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 9))
 MARGIN = 4
 BLOCK_TOKENS = 1_000_000
 
@@ -40,7 +40,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
 
     The benchmark is the query set: it is joined in blocks of about a million tokens, each
     small enough to broadcast, however many there are. Null texts have no tokens. Items
-    shorter than the shortest seed (9 tokens) match nothing: so few words recur by chance.
+    shorter than the shortest seed (8 tokens) match nothing: so few words recur by chance.
     Repeated rows count as one; rows with a null id share one result. Other columns are
     ignored.
     """
