@@ -71,7 +71,7 @@ def backfill_gap_summary(trades: DataFrame, current_orders: DataFrame, size: int
 
 
 def distinct_traders(current_trades: DataFrame, kind: str = "owner_orders_backfill") -> DataFrame:
-    """Distinct non-empty owners of current trade versions, each a backfill key."""
+    """Distinct non-empty owners of current trade versions, sorted, each a backfill key."""
     owners = (
         current_trades.select(*SCOPE, F.lower("owner").alias("owner"))
         .where(F.col("owner").isNotNull() & (F.col("owner") != ""))
@@ -79,7 +79,7 @@ def distinct_traders(current_trades: DataFrame, kind: str = "owner_orders_backfi
     )
     return owners.select(
         *SCOPE, "owner", scoped_key_id(F.col("environment"), F.col("chain_id"), F.lit(kind), F.col("owner")).alias("work_id")
-    )
+    ).orderBy(*SCOPE, "owner")
 
 
 def oldest_traded_orders(current_trades: DataFrame, n: int = 5) -> DataFrame:

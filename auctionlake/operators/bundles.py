@@ -385,11 +385,15 @@ def import_app_data(manifests: DataFrame, rows: DataFrame, audit: DataFrame) ->
     quoted JSON string."""
     src = dataset_rows(manifests, rows, audit, "app_data", ["app_data_hash", "full_app_data", "app_data"])
     doc = _get("full_app_data", "app_data")
-    structured = F.trim(doc).startswith("{") | F.trim(doc).startswith("[")
+    # Whether the member is text shows in the row itself; ``r`` holds text without quotes.
+    member = F.coalesce(*[
+        F.try_variant_get(F.try_parse_json("payload"), f"$.{name}", "variant") for name in ("full_app_data", "app_data")
+    ])
+    structured = F.schema_of_variant(member) != "STRING"
     typed = src.select(
         "*",
         H.with_prefix(_get("app_data_hash")).alias("app_data_hash"),
-        F.when(structured, canonical_json(doc)).when(doc.isNotNull(), json_string(doc)).alias("full_app_data"),
+        canonical_json(F.when(structured, doc).when(doc.isNotNull(), json_string(doc))).alias("full_app_data"),
     )
     checks = [
         (F.col("r").isNotNull(), "not a JSON object"),

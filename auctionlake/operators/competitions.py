@@ -44,7 +44,7 @@ _HASH_RE = r"^0x[0-9a-f]{64}\z"
 
 def _int_or_zero(text: Column) -> Column:
     t = F.trim(text)
-    return F.coalesce(F.when(t.rlike(r"^[0-9]{1,18}\z"), t.cast("bigint")), F.lit(0).cast("bigint"))
+    return F.coalesce(F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint")), F.lit(0).cast("bigint"))
 
 
 def parse_competitions(docs: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def _small_word(h: Column, pos: Column) -> Column:
 
 
 def decode_text_result(result: Column) -> Column:
-    """An ERC-20 text answer: an ABI dynamic string when one parses and is non-empty,
+    """An ERC-20 text answer: an ABI dynamic string when one parses, even an empty one,
     else a ``bytes32`` with trailing zero bytes cut. Invalid UTF-8 becomes U+FFFD.
     NULL for no answer (``0x``, all zeros, unreadable)."""
     h = _hex_body(result)
@@ -107,11 +107,10 @@ def decode_text_result(result: Column) -> Column:
     body_end = off * 2 + 64 + length * 2
     dyn_ok = (n != 64) & off.isNotNull() & length.isNotNull() & (body_end <= n)
     dyn_text = F.make_valid_utf8(F.unhex(F.substring(h, off * 2 + 65, length * 2)).cast("string"))
-    dyn = F.when(dyn_ok & (length > 0), dyn_text)
     head = F.substring(h, 1, 64)
     trimmed = F.regexp_extract(head, r"^((?:[0-9a-f]{2})*?)(?:00)*\z", 1)
     fixed = F.when((n >= 64) & (F.length(trimmed) > 0), F.make_valid_utf8(F.unhex(trimmed).cast("string")))
-    return F.when(n > 0, F.coalesce(F.when(dyn != "", dyn), fixed))
+    return F.when(h.rlike("[^0]"), F.when(dyn_ok, dyn_text).otherwise(fixed))
 
 
 def decode_decimals_result(result: Column) -> Column:

@@ -115,7 +115,7 @@ def uid_valid_to(uid: Column) -> Column:
 
 def _int_text(col: Column) -> Column:
     """Integer JSON text to bigint; NULL unless it is a plain integer."""
-    return F.when(F.trim(col).rlike(r"^-?[0-9]{1,18}\z"), F.trim(col).cast("bigint"))
+    return F.when(F.trim(col).rlike(r"^-?[0-9]+\z"), F.trim(col).try_cast("bigint"))
 
 
 def _bool_text(col: Column) -> Column:
