@@ -90,9 +90,23 @@ class ChainIngest:
         logs = RPC.land_rpc_logs(raw_logs)
         self.lake.append("chain_blocks", _new_rows(self.lake, "chain_blocks", headers.accepted, HEADER_IDENTITY))
         self.lake.append("raw_rpc_logs", _new_rows(self.lake, "raw_rpc_logs", logs.accepted, LOG_IDENTITY))
-        self.lake.append("rejected_rpc_logs", logs.rejected.withColumn("rejected_at", F.current_timestamp()))
+        self._reject("rejected_block_headers", headers.rejected)
+        self._reject("rejected_rpc_logs", logs.rejected)
         return self.lake.read("chain_blocks", headers.accepted), self.lake.read("raw_rpc_logs", logs.accepted)
 
+    def _reject(self, table: str, rows: DataFrame) -> None:
+        """Append rejected rows with their reason, each once however often it arrives."""
+        marked = rows.withColumn("row_hash", F.xxhash64(*rows.columns)).dropDuplicates(["row_hash"])
+        if self.lake.exists(table):
+            marked = marked.join(self.lake.read(table, marked).select("row_hash"), "row_hash", "left_anti")
+        self.lake.append(table, marked.withColumn("rejected_at", F.current_timestamp()))
+
+    def decode_batch(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> None:
+        """Land rows and decode these logs whatever their height. No checkpoint moves, so
+        the logs of a height may come in several batches and in any order."""
+        headers, _ = self.land(raw_headers, raw_logs)
+        self.write_decoded(self.decode(deployments, RPC.land_rpc_logs(raw_logs).accepted, headers))
+
     def committed(self, checkpoints: DataFrame) -> DataFrame:
         """Committed checkpoints from the given table and this lake's own, latest first."""
         own = self.lake.read("indexing_checkpoints", checkpoints)
@@ -106,9 +120,13 @@ class ChainIngest:
     def write_decoded(self, decoded: DataFrame) -> DataFrame:
         """Append the decoded events and the tables and keys derived from them; returns
         the decoded rows read back from the lake."""
+        decoded = self.lake_materialize("_decoded", decoded)
         self.lake.append("decoded_events", _new_rows(self.lake, "decoded_events", decoded, EVENT_IDENTITY))
-        stored = self.lake.read("decoded_events", decoded).join(
-            decoded.select(*EVENT_IDENTITY), EVENT_IDENTITY, "left_semi"
+        stored = self.lake_materialize(
+            "_stored",
+            self.lake.read("decoded_events", decoded, where=_block_window(decoded)).join(
+                decoded.select(*EVENT_IDENTITY), EVENT_IDENTITY, "left_semi"
+            ),
         )
         trades = DE.extract_trades(stored).accepted
         self.lake.append("trades", _new_rows(self.lake, "trades", trades, EVENT_IDENTITY + ["order_uid"]))
@@ -123,8 +141,10 @@ class ChainIngest:
         self.lake.append("work_items", _new_rows(self.lake, "work_items", keys, ["work_id", "revision"]))
         return stored
 
-    def run(self, deployments: DataFrame, checkpoints: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
-        """One backfill pass over every enabled scope; returns the ranges it committed."""
+    def run(self, deployments: DataFrame, checkpoints: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame,
+            decoded_before: bool = False) -> DataFrame:
+        """One backfill pass over every enabled scope; returns the ranges it committed.
+        With ``decoded_before`` the stored logs are known to be decoded and only counted."""
         headers, logs = self.land(raw_headers, raw_logs)
         committed = self.committed(checkpoints)
         ranges = CS.ingest_ranges_from(deployments, committed, headers).where(~F.col("empty"))
@@ -144,7 +164,10 @@ class ChainIngest:
         # Every version of a log shares its block hash and so its height: filtering by
         # range before resolving versions is safe and keeps decoding to the range.
         decoded = self.decode(deployments, _in_range(logs, good), headers)
-        stored = self.write_decoded(decoded)
+        if decoded_before:
+            stored = _in_range(self.lake.read("decoded_events", decoded), good)
+        else:
+            stored = self.write_decoded(decoded)
 
         raw_counts = _in_range(logs, good).groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("raw_logs"))
         dec_counts = stored.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("decoded_events"))

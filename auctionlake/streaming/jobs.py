@@ -48,8 +48,9 @@ def run_available(stream: DataFrame, lake: Lake, name: str, batch) -> None:
 
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """Headers, then logs, as streams; each log batch lands and runs an ingest pass.
-    Returns the decoded events at or below the final checkpoint."""
+    """Headers, then logs, as streams; each log batch is landed and decoded as it comes.
+    Checkpoints move once all logs available are in, so none is passed over. Returns the
+    decoded events at or below the final checkpoint."""
     ingest = ChainIngest(spark, lake)
     deployments = read_table(spark, data_dir, "deployments")
     checkpoints = read_table(spark, data_dir, "checkpoints")
@@ -60,10 +61,11 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake) -> DataFr
         ingest.land(df, empty_logs)
 
     def ingest_logs(df: DataFrame, batch_id: int) -> None:
-        ingest.run(deployments, checkpoints, empty_headers, df)
+        ingest.decode_batch(deployments, empty_headers, df)
 
     run_available(table_stream(spark, data_dir, "block_headers"), lake, "headers", land_headers)
     run_available(table_stream(spark, data_dir, "rpc_logs"), lake, "logs", ingest_logs)
+    ingest.run(deployments, checkpoints, empty_headers, empty_logs, decoded_before=True)
     final = ingest.committed(checkpoints).select(*SCOPE, F.col("block_number").alias("__ckpt"))
     decoded = lake.read("decoded_events")
     return (
@@ -159,23 +161,32 @@ def token_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     )
 
 
-def dedup_key_stream(spark: SparkSession, data_dir: str, lake: Lake, grace: str = "24 hours") -> DataFrame:
-    """Attempted keys as a stream, deduplicated within a finite window: a repeat of a
-    key within ``grace`` of its first sight is dropped, a later one passes. State is
-    bounded by the watermark."""
-    attempts = table_stream(spark, data_dir, "fetch_attempts")
-    keys = WK.with_work_id(
-        attempts.select(*SCOPE, "kind", F.lower("key").alias("key"), "observed_at")
+def _passing(times: str, last: str, hours: int) -> str:
+    """SQL for the times of a sorted list that pass: each more than ``hours`` after the one
+    that passed before it, ``last`` being that of earlier batches."""
+    start = f"named_struct('last', {last}, 'passed', cast(array() as array<timestamp>))"
+    step = (
+        f"case when s.last is null or t > s.last + interval {hours} hours "
+        "then named_struct('last', t, 'passed', array_append(s.passed, t)) else s end"
     )
-    deduped = keys.withWatermark("observed_at", grace).dropDuplicatesWithinWatermark(["work_id"])
-    query = (
-        deduped.writeStream.format("parquet")
-        .option("path", lake.path("discovered_keys"))
-        .option("checkpointLocation", lake.local_folder("stream-keys"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    return f"aggregate({times}, {start}, (s, t) -> {step}, s -> s.passed)"
+
+
+def dedup_key_stream(spark: SparkSession, data_dir: str, lake: Lake, hours: int = 24) -> DataFrame:
+    """Attempted keys as a stream, deduplicated within a finite window: a repeat of a key
+    within ``hours`` of the last sight that passed is dropped, a later one passes, be it in
+    the same batch or another. What passed is read back from the lake, so a batch that is
+    replayed adds nothing."""
+    like = WK.with_work_id(
+        read_table(spark, data_dir, "fetch_attempts").limit(0).select(*SCOPE, "kind", F.lower("key").alias("key"), "observed_at")
     )
-    query.awaitTermination()
-    return spark.read.parquet(lake.path("discovered_keys")).select("work_id", *SCOPE, "kind", "key", "observed_at")
 
+    def batch(df: DataFrame, batch_id: int) -> None:
+        keys = WK.with_work_id(df.select(*SCOPE, "kind", F.lower("key").alias("key"), "observed_at"))
+        sights = keys.groupBy("work_id", *SCOPE, "kind", "key").agg(F.sort_array(F.collect_set("observed_at")).alias("sights"))
+        passed = lake.read("discovered_keys", like).groupBy("work_id").agg(F.max("observed_at").alias("last"))
+        fresh = sights.join(passed, "work_id", "left").withColumn("observed_at", F.explode(F.expr(_passing("sights", "last", hours))))
+        lake.append("discovered_keys", fresh.select(*like.columns))
+
+    run_available(table_stream(spark, data_dir, "fetch_attempts"), lake, "keys", batch)
+    return lake.read("discovered_keys", like).select("work_id", *SCOPE, "kind", "key", "observed_at")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auctionlake.operators import orders as OR
 from auctionlake.plans.lake import Lake
+from auctionlake.queries import events
 from auctionlake.session import checkpoint_root
 from auctionlake.streaming import jobs as SJ
 
@@ -53,8 +54,31 @@ def test_dedup_key_stream_window(spark, tmp_path):
             ("p", 1, T0 + dt.timedelta(hours=2), "owner", "0xaa", 2, "ok", ""),
             ("p", 1, T0 + dt.timedelta(days=3), "owner", "0xaa", 1, "ok", "")]
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(inputs / "fetch_attempts.parquet"))
-    out = SJ.dedup_key_stream(spark, str(inputs), Lake(spark, str(tmp_path / "lake")))
-    seen = sorted(r["observed_at"] for r in out.collect())
-    assert seen[0] == T0 and len(seen) >= 1
-    assert all(b - a > dt.timedelta(hours=24) for a, b in zip(seen, seen[1:]))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    seen = sorted(r["observed_at"] for r in SJ.dedup_key_stream(spark, str(inputs), lake).collect())
+    assert seen == [T0, T0 + dt.timedelta(days=3)]
+    # In a later file, a repeat within a day of the last that passed is dropped, another passes.
+    later = [("p", 1, T0 + dt.timedelta(days=3, hours=h), "owner", "0xaa", 1, "ok", "") for h in (5, 30)]
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(str(inputs / "fetch_attempts.parquet"))
+    out = SJ.dedup_key_stream(spark, str(inputs), lake)
+    assert sorted(r["observed_at"] for r in out.collect()) == [*seen, T0 + dt.timedelta(days=3, hours=30)]
     assert out.select(F.countDistinct("work_id")).first()[0] == 1
+
+
+def test_no_log_is_lost_between_files(spark, data_root, tmp_path):
+    source, inputs, scope = f"{data_root}/sf0.001", tmp_path / "in", "environment = 'production' and chain_id = 1"
+    for table in ("block_headers", "deployments", "checkpoints"):
+        spark.read.parquet(f"{source}/{table}.parquet").where(scope).coalesce(1).write.parquet(f"{inputs}/{table}.parquet")
+    logs = spark.read.parquet(f"{source}/rpc_logs.parquet").where(scope)
+    # The same unreadable log, made up for the test, comes with every file.
+    junk = logs.limit(1).withColumn("blockNumber", F.lit("junk"))
+    lake = Lake(spark, f"{tmp_path}/lake")
+    half = F.crc32(F.col("blockNumber").cast("binary")) % 2
+    for part in (1, 0):  # each file is a batch, and both hold low and high blocks
+        logs.where(half == part).union(junk).coalesce(1).write.mode("append").parquet(f"{inputs}/rpc_logs.parquet")
+    out = SJ.stream_ingest_logs(spark, str(inputs), lake).cache()
+    last = lake.read("indexing_checkpoints").agg(F.max("block_number")).first()[0]
+    want = events.decode_logs(spark, str(inputs)).where(F.col("block_number") <= last)
+    key = ["transaction_hash", "log_index", "block_hash", "event_name"]
+    assert sorted(map(tuple, out.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+    assert out.count() > 10 and lake.read("rejected_rpc_logs").count() == 1
