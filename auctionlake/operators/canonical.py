@@ -62,3 +62,37 @@ def canonical_trades(current_trades: DataFrame, current_headers: DataFrame, chec
     other = current_trades.where(F.col("source") != "rpc")
     kept_rpc = _committed(_on_current_fork(rpc, current_headers), checkpoints)
     return kept_rpc.unionByName(other)
+
+
+def verify_api_trades(
+    api_trades: DataFrame, rpc_trades: DataFrame, current_headers: DataFrame, checkpoints: DataFrame
+) -> DataFrame:
+    """Each distinct trade the API reports, with what the chain says of it.
+
+    ``verdict`` is ``confirmed`` when a committed contract trade has the same parties,
+    tokens and amounts, ``differs`` when the committed ones disagree, ``pending`` when the
+    trade is above the checkpoint, ``orphaned`` when only replaced blocks hold it, and
+    ``missing`` when no block does.
+    """
+    key, terms = SCOPE + ["tx_hash", "order_uid"], ["owner", "sell_token", "buy_token", "sell_amount", "buy_amount"]
+    claims = api_trades.select(*key, *terms).distinct()
+    heads = current_headers.select(*SCOPE, "block_number", "block_hash", F.lit(True).alias("current"))
+    ckpt = small(checkpoints.select(*SCOPE, F.col("block_number").alias("ckpt")))
+    chain = (
+        rpc_trades.withColumnRenamed("transaction_hash", "tx_hash")
+        .join(heads, SCOPE + ["block_number", "block_hash"], "left")
+        .join(ckpt, SCOPE, "left")
+        .select(
+            *key, F.struct(*terms).alias("on_chain"), F.coalesce("current", F.lit(False)).alias("current"),
+            F.coalesce(F.col("current") & (F.col("block_number") <= F.col("ckpt")), F.lit(False)).alias("committed"),
+        )
+    )
+    agrees = F.col("committed") & (F.col("on_chain") == F.struct(*terms))
+    verdict = (
+        F.when(F.max(agrees), "confirmed")
+        .when(F.max("committed"), "differs")
+        .when(F.max("current"), "pending")
+        .when(F.count("on_chain") > 0, "orphaned")
+        .otherwise("missing")
+    )
+    return claims.join(chain, key, "left").groupBy(*key, *terms).agg(verdict.alias("verdict"))

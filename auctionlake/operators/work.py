@@ -196,6 +196,42 @@ def work_versions(keys: DataFrame, outcomes: DataFrame) -> DataFrame:
     return both.withColumn("revision", revision(F.col("status"), F.col("attempts")))
 
 
+def work_item_history(attempts: DataFrame) -> DataFrame:
+    """One row per key and revision: its first version, then one for each attempt.
+
+    Of attempts with the same revision the latest stays. ``is_current`` marks a key's
+    highest revision, so a finished key stays finished whatever is logged later.
+    """
+    rows = with_work_id(attempts.select(
+        *SCOPE, "kind", F.lower("key").alias("key"), F.coalesce("attempt", F.lit(0)).cast("int").alias("attempts"),
+        F.coalesce("error", F.lit("")).alias("error"), "outcome", "observed_at",
+    ))
+    outcome, retry = F.col("outcome"), F.col("status") == "pending"
+    status = (
+        F.when((outcome == "not_found") & (F.col("kind") == "tx_competition"), F.lit("unavailable_from_public_api"))
+        .when(outcome.isin("ok", "not_found"), F.lit("done"))
+        .when((outcome == "error") & (F.col("attempts") >= MAX_ATTEMPTS), F.lit("dead"))
+        .otherwise(F.lit("pending"))
+    )
+    wait = F.least(F.pow(F.lit(2), F.col("attempts")), F.lit(MAX_BACKOFF_SECONDS)).cast("int")
+    tried = rows.withColumn("status", status).withColumns({
+        "revision": F.when(retry, (F.col("attempts") * 10 + 2).cast("decimal(20,0)")).otherwise(
+            revision(F.col("status"), F.col("attempts"))
+        ),
+        "next_attempt_at": F.when(retry, F.timestamp_add("SECOND", wait, F.col("observed_at"))),
+    }).drop("outcome")
+    tried = latest_by_key(
+        tried, ["work_id", "revision"], [F.col("observed_at").desc(), F.col("attempts").desc(), F.col("error").desc()]
+    )
+    first = new_key_versions(rows.select(*KEY_COLUMNS).distinct()).withColumn("error", F.lit(""))
+    versions = tried.unionByName(first, allowMissingColumns=True)
+    highest = F.max("revision").over(Window.partitionBy("work_id"))
+    return versions.select(
+        "work_id", "revision", *KEY_COLUMNS, "status", "attempts", "error", "next_attempt_at",
+        (F.col("revision") == highest).alias("is_current"), "observed_at",
+    )
+
+
 def current_work(versions: DataFrame) -> DataFrame:
     """The highest-revision version of every work item."""
     latest = latest_by_key(versions, ["work_id"], [F.col("revision").desc(), F.col("status").desc()])

@@ -31,6 +31,11 @@ from auctionlake.sources.tables import SCOPE
 FILE_KEY = ["bundle_id", "dataset", "path", "sha256"]
 
 
+def _append_rows(lake: Lake, table: str, rows: DataFrame) -> None:
+    """Append imported rows that the table does not hold yet, by their place in the bundle."""
+    stored = lake.read(table, rows).select(*BD.ROW_KEY)
+    lake.append(table, rows.join(stored, BD.ROW_KEY, "left_anti"))
+
 
 def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Import every bundle of ``data_dir`` into ``lake``; returns one row per bundle."""
@@ -45,7 +50,9 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     pending_rows = base.rows.join(pending_files.select("bundle_id", "path").distinct(), ["bundle_id", "path"], "left_semi")
 
     imported_like = BD.import_orders(base.manifests, base.rows.limit(0), base.audit).accepted
-    earlier = lake.read("orders", imported_like).select(*SCOPE, "order_uid", "immutable_hash")
+    # Orders of unfinished files come from an import that stopped; they are not yet known.
+    unfinished = pending_files.select("bundle_id", "path").distinct()
+    earlier = lake.read("orders", imported_like).join(unfinished, ["bundle_id", "path"], "left_anti").select(*SCOPE, "order_uid", "immutable_hash")
     known = base.w.current_orders.select(*SCOPE, "order_uid", "immutable_hash").unionByName(earlier)
     known = latest_by_key(known, SCOPE + ["order_uid"], [F.col("immutable_hash").asc()])
     views = BundleViews(spark, data_dir, rows=pending_rows, known_orders=known)
@@ -53,15 +60,15 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     classified = views.classified()
     orders = views.adapt("orders").accepted
     accepted = orders.join(classified.where(F.col("outcome") == "accepted").select(*BD.ROW_KEY), BD.ROW_KEY, "left_semi")
-    lake.append("orders", accepted)
+    _append_rows(lake, "orders", accepted)
     conflicts = classified.where(F.col("outcome") == "conflict").join(orders.select(*BD.ROW_KEY), BD.ROW_KEY).select(
-        "bundle_id", *SCOPE, F.lit("orders").alias("dataset"), F.col("order_uid").alias("record_key"),
+        *BD.ROW_KEY, *SCOPE, F.lit("orders").alias("dataset"), F.col("order_uid").alias("record_key"),
         "conflict_type", "existing_hash", "incoming_hash", F.current_timestamp().alias("detected_at"),
     )
-    lake.append("import_conflicts", conflicts)
+    _append_rows(lake, "import_conflicts", conflicts)
     for dataset in BD.DATASETS:
         if dataset != "orders":
-            lake.append(f"import_{dataset}", views.adapt(dataset).accepted)
+            _append_rows(lake, f"import_{dataset}", views.adapt(dataset).accepted)
     archive = BD.archive_export_rows(base.manifests, pending_rows)
     lake.append("raw_export_rows", _new_rows(lake, "raw_export_rows", archive, ["bundle_id", "dataset", "row_hash"]))
     keys = accepted.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
@@ -78,8 +85,8 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     summary = views.summary().select("bundle_id", *SCOPE, "status", "accepted", "duplicates", "rejected", "conflicts",
                                      "error")
     run = summary.withColumn("updated_at", F.current_timestamp()).checkpoint(eager=True)
-    # The run ledger is written last: a crash before this point re-imports nothing
-    # twice, because finished files are skipped and appends skip stored rows.
+    # The run ledger is written last. A crash before this point imports nothing twice:
+    # finished files are skipped, and appends skip the rows that unfinished ones have stored.
     lake.append("import_runs", run)
     return run.drop("updated_at", "error")
 

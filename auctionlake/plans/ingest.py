@@ -11,7 +11,7 @@ at a height with logs fails and keeps its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.operators import chain_state as CS
@@ -22,41 +22,33 @@ from auctionlake.operators.joins import BROADCAST_ROW_LIMIT
 from auctionlake.plans.lake import BLOCK_BUCKET, Lake
 from auctionlake.session import checkpoint_root
 from auctionlake.sources import rpc as RPC
-from auctionlake.sources.tables import SCOPE
+from auctionlake.sources.tables import SCOPE, Split
 
 LOG_IDENTITY = SCOPE + ["block_number", "transaction_hash", "log_index", "block_hash", "observed_at", "removed", "data"]
 HEADER_IDENTITY = SCOPE + ["block_number", "block_hash", "observed_at"]
 EVENT_IDENTITY = SCOPE + ["transaction_hash", "log_index", "block_hash", "observed_at"]
 
 
-MAX_SCOPES = 10_000
+def _heights(ranges: list[Row], stored: bool = False) -> Column:
+    """A literal filter for block ranges, one (scope, from_block, to_block) row each. For
+    ``stored`` tables it names the height bucket too, which skips folders."""
+    cond = F.lit(False)
+    for r in ranges:
+        here = (F.col("environment") == r["environment"]) & (F.col("chain_id") == r["chain_id"])
+        if stored:
+            here = here & F.col("block_bucket").between(r["from_block"] // BLOCK_BUCKET, r["to_block"] // BLOCK_BUCKET)
+        cond = cond | (here & F.col("block_number").between(r["from_block"], r["to_block"]))
+    return cond
 
 
 def _block_window(rows: DataFrame) -> Column | None:
-    """A literal filter covering the incoming rows' heights per scope, so that reading
-    what is already stored prunes partitions (scope) and row groups (block range)
-    instead of scanning the table's whole history. NULL when rows have no height."""
+    """A filter covering the incoming rows' heights per scope, so that reading what is
+    already stored prunes partitions (scope) and row groups (block range) instead of
+    scanning the table's whole history. None when rows have no height."""
     if "block_number" not in rows.columns:
         return None
-    bounds = (
-        rows.groupBy(*SCOPE)
-        .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi"))
-        .limit(MAX_SCOPES + 1)
-        .collect()
-    )
-    if len(bounds) > MAX_SCOPES:
-        return None
-    cond = F.lit(False)
-    for b in bounds:
-        if b["lo"] is None:
-            continue
-        cond = cond | (
-            (F.col("environment") == b["environment"])
-            & (F.col("chain_id") == b["chain_id"])
-            & F.col("block_bucket").between(b["lo"] // BLOCK_BUCKET, b["hi"] // BLOCK_BUCKET)
-            & F.col("block_number").between(b["lo"], b["hi"])
-        )
-    return cond
+    bounds = rows.groupBy(*SCOPE).agg(F.min("block_number").alias("from_block"), F.max("block_number").alias("to_block"))
+    return _heights([r for r in bounds.collect() if r["from_block"] is not None], stored=True)
 
 
 def _new_rows(lake: Lake, table: str, rows: DataFrame, identity: list[str]) -> DataFrame:
@@ -84,15 +76,19 @@ class ChainIngest:
         self.spark = spark
         self.lake = lake
 
-    def land(self, raw_headers: DataFrame, raw_logs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append new valid headers, then new valid logs; rejects go beside them."""
-        headers = RPC.land_block_headers(raw_headers)
-        logs = RPC.land_rpc_logs(raw_logs)
-        self.lake.append("chain_blocks", _new_rows(self.lake, "chain_blocks", headers.accepted, HEADER_IDENTITY))
-        self.lake.append("raw_rpc_logs", _new_rows(self.lake, "raw_rpc_logs", logs.accepted, LOG_IDENTITY))
-        self._reject("rejected_block_headers", headers.rejected)
-        self._reject("rejected_rpc_logs", logs.rejected)
-        return self.lake.read("chain_blocks", headers.accepted), self.lake.read("raw_rpc_logs", logs.accepted)
+    def land_headers(self, raw: DataFrame, ranges: list[Row] | None = None) -> DataFrame:
+        """Append new valid headers, those in ``ranges`` if given, and return the stored ones."""
+        return self._land("chain_blocks", RPC.land_block_headers(raw), HEADER_IDENTITY, "rejected_block_headers", ranges)
+
+    def land_logs(self, raw: DataFrame, ranges: list[Row] | None = None) -> DataFrame:
+        """Append new valid logs, those in ``ranges`` if given, and return the stored ones."""
+        return self._land("raw_rpc_logs", RPC.land_rpc_logs(raw), LOG_IDENTITY, "rejected_rpc_logs", ranges)
+
+    def _land(self, table: str, rows: Split, identity: list[str], rejects: str, ranges: list[Row] | None) -> DataFrame:
+        accepted = rows.accepted if ranges is None else rows.accepted.where(_heights(ranges))
+        self.lake.append(table, _new_rows(self.lake, table, accepted, identity))
+        self._reject(rejects, rows.rejected)
+        return self.lake.read(table, accepted, where=None if ranges is None else _heights(ranges, stored=True))
 
     def _reject(self, table: str, rows: DataFrame) -> None:
         """Append rejected rows with their reason, each once however often it arrives."""
@@ -101,10 +97,11 @@ class ChainIngest:
             marked = marked.join(self.lake.read(table, marked).select("row_hash"), "row_hash", "left_anti")
         self.lake.append(table, marked.withColumn("rejected_at", F.current_timestamp()))
 
-    def decode_batch(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> None:
-        """Land rows and decode these logs whatever their height. No checkpoint moves, so
-        the logs of a height may come in several batches and in any order."""
-        headers, _ = self.land(raw_headers, raw_logs)
+    def decode_batch(self, deployments: DataFrame, headers: DataFrame, raw_logs: DataFrame) -> None:
+        """Land logs and decode them whatever their height, with the block times of
+        ``headers``. No checkpoint moves, so the logs of a height may come in several
+        batches and in any order."""
+        self.land_logs(raw_logs)
         self.write_decoded(self.decode(deployments, RPC.land_rpc_logs(raw_logs).accepted, headers))
 
     def committed(self, checkpoints: DataFrame) -> DataFrame:
@@ -141,11 +138,14 @@ class ChainIngest:
         self.lake.append("work_items", _new_rows(self.lake, "work_items", keys, ["work_id", "revision"]))
         return stored
 
-    def run(self, deployments: DataFrame, checkpoints: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame,
-            decoded_before: bool = False) -> DataFrame:
-        """One backfill pass over every enabled scope; returns the ranges it committed.
-        With ``decoded_before`` the stored logs are known to be decoded and only counted."""
-        headers, logs = self.land(raw_headers, raw_logs)
+    def run(self, deployments: DataFrame, checkpoints: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
+        """One backfill pass over every enabled scope; returns the ranges it committed."""
+        return self.commit(deployments, checkpoints, self.land_headers(raw_headers), self.land_logs(raw_logs))
+
+    def commit(self, deployments: DataFrame, checkpoints: DataFrame, headers: DataFrame, logs: DataFrame,
+               decoded_before: bool = False) -> DataFrame:
+        """Decode the landed logs of each scope's next range, then move its checkpoint.
+        With ``decoded_before`` the logs are known to be decoded and only counted."""
         committed = self.committed(checkpoints)
         ranges = CS.ingest_ranges_from(deployments, committed, headers).where(~F.col("empty"))
         addresses = F.broadcast(RG.contract_addresses(deployments))
@@ -163,11 +163,10 @@ class ChainIngest:
 
         # Every version of a log shares its block hash and so its height: filtering by
         # range before resolving versions is safe and keeps decoding to the range.
-        decoded = self.decode(deployments, _in_range(logs, good), headers)
         if decoded_before:
-            stored = _in_range(self.lake.read("decoded_events", decoded), good)
+            stored = _in_range(self.lake.read("decoded_events", logs.select(*SCOPE, "block_number")), good)
         else:
-            stored = self.write_decoded(decoded)
+            stored = self.write_decoded(self.decode(deployments, _in_range(logs, good), headers))
 
         raw_counts = _in_range(logs, good).groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("raw_logs"))
         dec_counts = stored.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("decoded_events"))
@@ -212,29 +211,33 @@ class ChainIngest:
         checkpoint_root(self.spark)
         return df.checkpoint(eager=True)
 
-    def repair(
-        self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame,
-        environment: str, chain_id: int, from_block: int, to_block: int,
-    ) -> DataFrame:
-        """Replay one scope's bounded range through decoding and key discovery; the
-        checkpoint is left alone. Fails when a height with logs has no header."""
-        headers, logs = self.land(raw_headers, raw_logs)
-        window = self.spark.createDataFrame(
-            [(environment, chain_id, from_block, to_block)],
-            "environment string, chain_id bigint, from_block bigint, to_block bigint",
+    def repair(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame, ranges: DataFrame) -> DataFrame:
+        """Replay block ranges, one (environment, chain_id, from_block, to_block) row a scope,
+        through decoding and key discovery; checkpoints are left alone.
+
+        Ranges end at the safe head. A scope with logs at a height that has no header fails:
+        it writes nothing and gives no rows, while the others go on.
+        """
+        headers = RPC.land_block_headers(raw_headers).accepted
+        safe = CS.safe_heads(deployments, headers).select(*SCOPE, "safe_block")
+        window = ranges.join(safe, SCOPE, "left").select(*SCOPE, "from_block", F.least("to_block", "safe_block").alias("to_block"))
+        window = self.lake_materialize("_window", window.where("from_block <= to_block"))
+        ours = RPC.land_rpc_logs(raw_logs).accepted.join(
+            F.broadcast(RG.contract_addresses(deployments)), SCOPE + ["contract_address"], "left_semi"
         )
-        addresses = F.broadcast(RG.contract_addresses(deployments))
-        heights = _in_range(logs.join(addresses, SCOPE + ["contract_address"], "left_semi"), window)
-        missing = heights.join(headers.select(*SCOPE, "block_number"), SCOPE + ["block_number"], "left_anti")
-        if missing.limit(1).count():
-            raise RuntimeError("a block header of the repair range is missing")
-        decoded = self.decode(deployments, _in_range(logs, window), headers)
-        return self.write_decoded(decoded)
+        height = SCOPE + ["block_number"]
+        held = headers.select(*height).unionByName(self.lake.read("chain_blocks", headers).select(*height))
+        failed = _in_range(ours, window).join(held, height, "left_anti").select(*SCOPE).distinct()
+        good = self.lake_materialize("_good", window.join(failed, SCOPE, "left_anti"))
+        scopes, bounds = F.broadcast(good.select(*SCOPE)), good.collect()
+        landed = self.land_headers(raw_headers.join(scopes, SCOPE, "left_semi"), bounds)
+        logs = self.land_logs(raw_logs.join(scopes, SCOPE, "left_semi"), bounds)
+        return self.write_decoded(self.decode(deployments, logs, landed))
 
     def rescan(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
         """Re-land every header of each scope's finality window and report, per height,
         the current hash and how many distinct logs it retracts."""
-        headers, logs = self.land(raw_headers, raw_logs)
+        headers, logs = self.land_headers(raw_headers), self.land_logs(raw_logs)
         safe = CS.safe_heads(deployments, headers).where(F.col("safe_block").isNotNull())
         windows = safe.select(
             *SCOPE,

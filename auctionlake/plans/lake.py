@@ -94,6 +94,14 @@ class Lake:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
+    def append_new(self, table: str, rows: DataFrame, where: Column | None = None) -> None:
+        """Append the rows that the table does not hold yet, told apart by their whole
+        content, so that a job which stopped half-way can run again. ``where`` narrows the
+        stored rows to compare with."""
+        marked = rows.withColumn("row_hash", F.sha2(F.to_json(F.struct(*rows.columns)), 256))
+        stored = self.read(table, marked, where=where).select("row_hash")
+        self.append(table, marked.join(stored, "row_hash", "left_anti"))
+
     def read(self, table: str, like: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The table shaped like ``like`` (columns, order and types: partition folders
         lose the exact type of the scope columns), or an empty frame like it when the

@@ -169,3 +169,9 @@ def canonical_trade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.groupBy(*SCOPE).agg(
         F.count(F.lit(1)).alias("canonical_trades"), F.count_if(F.col("__known").isNull()).alias("without_order")
     )
+
+
+def verify_api_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades the API reports, checked against the contract events."""
+    w = Warehouse.of(spark, data_dir)
+    return CV.verify_api_trades(w.api_trades.accepted, w.rpc_trades, w.current_headers, w.checkpoints)

@@ -13,13 +13,10 @@ from auctionlake.plans import bundle_import as BI
 from auctionlake.plans import enrichment as EN
 from auctionlake.plans.ingest import ChainIngest
 from auctionlake.plans.lake import Lake
+from auctionlake.plans.work_history import record_work_history
+from auctionlake.sources.tables import SCOPE
 from auctionlake.streaming import jobs as SJ
 
-# The repair report replays mainnet production's whole committed history: from its
-# lowest contract start block to its committed checkpoint.
-REPAIR_ENVIRONMENT = "production"
-REPAIR_CHAIN_ID = 1
-
 
 def ingest_chain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every enabled scope to its safe head; one row per committed range."""
@@ -29,17 +26,12 @@ def ingest_chain_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay mainnet production's committed history; checkpoints unchanged."""
+    """Replay each enabled scope from its first contract's start to its checkpoint."""
     w = Warehouse.of(spark, data_dir)
-    scope = (F.col("environment") == REPAIR_ENVIRONMENT) & (F.col("chain_id") == REPAIR_CHAIN_ID)
-    ckpt = w.checkpoints.where(scope).first()
-    start = w.tables.deployments.where(scope).agg(F.min("from_block")).first()[0]
-    to_block = ckpt["block_number"] if ckpt else -1
-    job = ChainIngest(spark, Lake.fresh(spark, "repair"))
-    rows = job.repair(
-        w.tables.deployments, w.tables.block_headers, w.tables.rpc_logs,
-        REPAIR_ENVIRONMENT, REPAIR_CHAIN_ID, start if start is not None else 0, to_block,
-    )
+    t = w.tables
+    starts = t.deployments.where("enabled").groupBy(*SCOPE).agg(F.min("from_block").alias("from_block"))
+    ranges = starts.join(w.checkpoints.select(*SCOPE, F.col("block_number").alias("to_block")), SCOPE)
+    rows = ChainIngest(spark, Lake.fresh(spark, "repair")).repair(t.deployments, t.block_headers, t.rpc_logs, ranges)
     return rows.select(
         "environment", "chain_id", "transaction_hash", "log_index", "block_hash", "block_number", "contract_name",
         "event_name", "args",
@@ -78,6 +70,12 @@ def enrich_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return EN.enrich_keys(spark, data_dir)
 
 
+def work_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every looked-up key, written to a new lake with its dead letters."""
+    attempts = Warehouse.of(spark, data_dir).tables.fetch_attempts
+    return record_work_history(Lake.fresh(spark, "work"), attempts).drop("observed_at")
+
+
 def stream_ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest; decoded events at or below the final checkpoint."""
     return SJ.stream_ingest_logs(spark, data_dir, Lake.fresh(spark, "stream-ingest"))

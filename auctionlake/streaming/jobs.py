@@ -20,13 +20,17 @@ from auctionlake.operators import orders as OR
 from auctionlake.operators import work as WK
 from auctionlake.plans.ingest import ChainIngest, _new_rows
 from auctionlake.plans.lake import Lake
+from auctionlake.session import fixed
+from auctionlake.sources import rpc as RPC
 from auctionlake.sources.tables import SCOPE, as_utc, read_table
 
+MAX_FILES = 1000
 DOC_IDENTITY = SCOPE + ["endpoint", "source_key", "observed_at", "payload"]
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over ``{data_dir}/{name}.parquet`` (one file or a folder of parts)."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A file stream over ``{data_dir}/{name}.parquet`` (one file or a folder of parts), at
+    most ``max_files`` files a batch."""
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
     # A glob keeps the table's parent folder as the stream's base path, so a single
     # file and a folder of parts are read the same way.
@@ -47,25 +51,26 @@ def run_available(stream: DataFrame, lake: Lake, name: str, batch) -> None:
     query.awaitTermination()
 
 
-def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
+def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake, max_files: int = MAX_FILES) -> DataFrame:
     """Headers, then logs, as streams; each log batch is landed and decoded as it comes.
     Checkpoints move once all logs available are in, so none is passed over. Returns the
     decoded events at or below the final checkpoint."""
     ingest = ChainIngest(spark, lake)
     deployments = read_table(spark, data_dir, "deployments")
     checkpoints = read_table(spark, data_dir, "checkpoints")
-    empty_logs = read_table(spark, data_dir, "rpc_logs").limit(0)
-    empty_headers = read_table(spark, data_dir, "block_headers").limit(0)
+    header_like = RPC.land_block_headers(read_table(spark, data_dir, "block_headers")).accepted
+    log_like = RPC.land_rpc_logs(read_table(spark, data_dir, "rpc_logs")).accepted
 
     def land_headers(df: DataFrame, batch_id: int) -> None:
-        ingest.land(df, empty_logs)
+        ingest.land_headers(df)
 
     def ingest_logs(df: DataFrame, batch_id: int) -> None:
-        ingest.decode_batch(deployments, empty_headers, df)
+        ingest.decode_batch(deployments, lake.read("chain_blocks", header_like), df)
 
-    run_available(table_stream(spark, data_dir, "block_headers"), lake, "headers", land_headers)
-    run_available(table_stream(spark, data_dir, "rpc_logs"), lake, "logs", ingest_logs)
-    ingest.run(deployments, checkpoints, empty_headers, empty_logs, decoded_before=True)
+    run_available(table_stream(spark, data_dir, "block_headers", max_files), lake, "headers", land_headers)
+    run_available(table_stream(spark, data_dir, "rpc_logs", max_files), lake, "logs", ingest_logs)
+    headers, logs = lake.read("chain_blocks", header_like), lake.read("raw_rpc_logs", log_like)
+    ingest.commit(deployments, checkpoints, headers, logs, decoded_before=True)
     final = ingest.committed(checkpoints).select(*SCOPE, F.col("block_number").alias("__ckpt"))
     decoded = lake.read("decoded_events")
     return (
@@ -85,26 +90,34 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake) -> DataFr
     )
 
 
+def _append_batch(lake: Lake, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Append the rows of a batch, but for those that an earlier, stopped run of it wrote."""
+    lake.append_new(table, rows.withColumn("batch_id", F.lit(batch_id)), where=F.col("batch_id") == batch_id)
+
+
 def competition_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Archive and normalize each new competition document and register its auction's
     order uids. Returns the auction headers over everything landed."""
     like = read_table(spark, data_dir, "competition_docs").limit(0)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = _new_rows(lake, "competition_docs", df, DOC_IDENTITY)
-        lake.append("competition_docs", new)
-        lake.append("raw_api_payloads", MD.archive_api_payloads(new))
-        landed = lake.read("competition_docs", like)
-        current = CP.current_competitions(CP.parse_competitions(landed))
-        touched = current.join(new.select(*SCOPE).distinct(), SCOPE, "left_semi")
-        lake.append("solver_competitions", CP.normalize_competitions(touched).withColumn("batch_id", F.lit(batch_id)))
-        lake.append("competition_solutions", CP.explode_solutions(touched).withColumn("batch_id", F.lit(batch_id)))
-        lake.append(
-            "competition_transactions", CP.explode_competition_transactions(touched).withColumn("batch_id", F.lit(batch_id))
-        )
-        lake.append("auction_prices", CP.explode_auction_prices(touched).withColumn("batch_id", F.lit(batch_id)))
+        # Everything derives from the batch itself and each table skips what it has, so a
+        # batch that stopped half-way is completed when it comes again.
+        lake.append("competition_docs", _new_rows(lake, "competition_docs", df, DOC_IDENTITY))
+        archive = MD.archive_api_payloads(df)
+        _append_batch(lake, "raw_api_payloads", archive, batch_id)
+        auctions = CP.parse_competitions(df).select(*CP.AUCTION_KEY).distinct()
+        landed = CP.parse_competitions(lake.read("competition_docs", like))
+        touched = fixed(CP.current_competitions(landed.join(auctions, CP.AUCTION_KEY, "left_semi")))
         orders = CP.explode_auction_orders(touched)
-        lake.append("auction_orders", orders.withColumn("batch_id", F.lit(batch_id)))
+        for table, rows in (
+            ("solver_competitions", CP.normalize_competitions(touched)),
+            ("competition_solutions", CP.explode_solutions(touched)),
+            ("competition_transactions", CP.explode_competition_transactions(touched)),
+            ("auction_prices", CP.explode_auction_prices(touched)),
+            ("auction_orders", orders),
+        ):
+            _append_batch(lake, table, rows, batch_id)
         keys = orders.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
         versions = WK.new_key_versions(keys)
         lake.append("work_items", _new_rows(lake, "work_items", versions, ["work_id", "revision"]))

@@ -3,6 +3,7 @@ streaming ingest ends where the batch ingest does, bundle imports resume."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from auctionlake.catalog import Warehouse
@@ -30,24 +31,56 @@ def test_ingest_replay_adds_nothing(spark, data_root, tmp_path):
         assert committed[(r["environment"], r["chain_id"])] == r["to_block"]
 
 
+def test_repair_fails_only_the_scope_without_a_header(spark, data_root, tmp_path):
+    w = Warehouse.of(spark, os.path.join(data_root, "sf0.001"))
+    t, key = w.tables, ["environment", "chain_id", "transaction_hash", "log_index", "block_hash"]
+    main = (F.col("environment") == "production") & (F.col("chain_id") == 1)
+    ranges = w.checkpoints.select("environment", "chain_id", F.lit(0).alias("from_block"), F.col("block_number").alias("to_block"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    rows = ChainIngest(spark, lake).repair(t.deployments, t.block_headers.where(~main), t.rpc_logs, ranges)
+    enabled = t.deployments.where("enabled").select("environment", "chain_id").distinct()
+    want = w.decoded.accepted.where(~main).join(enabled, key[:2], "left_semi").join(ranges, key[:2])
+    want = {tuple(r) for r in want.where("block_number <= to_block").select(*key).collect()}
+    got = [tuple(r) for r in rows.join(enabled, key[:2], "left_semi").select(*key).collect()]
+    assert len(got) == len(set(got)) > 10 and set(got) == want
+    assert not lake.read("raw_rpc_logs").where(main).count() and not lake.exists("indexing_checkpoints")
+
+
 def test_stream_ingest_matches_batch(spark, data_root, tmp_path):
     checkpoint_root(spark)
     folder = os.path.join(data_root, "sf0.001")
     t = Warehouse.of(spark, folder).tables
     batch_lake = Lake(spark, str(tmp_path / "batch"))
     job = ChainIngest(spark, batch_lake)
-    job.run(t.deployments, t.checkpoints, t.block_headers, t.rpc_logs)
+    ranges = job.run(t.deployments, t.checkpoints, t.block_headers, t.rpc_logs).collect()
+    starts = {(r["environment"], r["chain_id"]): r["from_block"] for r in ranges}
     key = ["environment", "chain_id", "transaction_hash", "log_index", "block_hash"]
     batch = {tuple(r) for r in batch_lake.read("decoded_events").select(*key).distinct().collect()}
-    streamed = SJ.stream_ingest_logs(spark, folder, Lake(spark, str(tmp_path / "stream")))
-    assert {tuple(r) for r in streamed.select(*key).collect()} == batch
+    streamed = SJ.stream_ingest_logs(spark, folder, Lake(spark, str(tmp_path / "stream"))).select(*key, "block_number").collect()
+    # The batch decodes from each scope's checkpoint on; the stream has the older events too.
+    assert {tuple(r)[:5] for r in streamed if r["block_number"] >= starts.get(tuple(r)[:2], float("inf"))} == batch
+    last = job.committed(t.checkpoints).select("environment", "chain_id", F.col("block_number").alias("last"))
+    decoded = Warehouse.of(spark, folder).decoded.accepted.join(last, key[:2]).where("block_number <= last")
+    assert sorted(tuple(r)[:5] for r in streamed) == sorted(map(tuple, decoded.select(*key).collect()))
 
 
 def test_bundle_import_resumes(spark, data_root, tmp_path):
     checkpoint_root(spark)
     folder = os.path.join(data_root, "sf0.1")
     lake = Lake(spark, str(tmp_path / "lake"))
+
+    class Stops(Lake):
+        def append(self, table, df):
+            if table == "import_files":
+                raise InterruptedError
+            super().append(table, df)
+
+    # The first import stops before it marks any file as complete.
+    with pytest.raises(InterruptedError):
+        BI.import_bundles(spark, folder, Stops(spark, lake.root))
+    stopped = {name: lake.read(name).count() for name in ("orders", "import_trades", "import_quotes", "work_items")}
     first = BI.import_bundles(spark, folder, lake).collect()
+    assert {name: lake.read(name).count() for name in stopped} == stopped
     assert [r["status"] for r in first] == ["complete"] and first[0]["accepted"] > 0
     orders = lake.read("orders").count()
     second = BI.import_bundles(spark, folder, lake).collect()

@@ -76,7 +76,7 @@ def test_no_log_is_lost_between_files(spark, data_root, tmp_path):
     half = F.crc32(F.col("blockNumber").cast("binary")) % 2
     for part in (1, 0):  # each file is a batch, and both hold low and high blocks
         logs.where(half == part).union(junk).coalesce(1).write.mode("append").parquet(f"{inputs}/rpc_logs.parquet")
-    out = SJ.stream_ingest_logs(spark, str(inputs), lake).cache()
+    out = SJ.stream_ingest_logs(spark, str(inputs), lake, max_files=1).cache()
     last = lake.read("indexing_checkpoints").agg(F.max("block_number")).first()[0]
     want = events.decode_logs(spark, str(inputs)).where(F.col("block_number") <= last)
     key = ["transaction_hash", "log_index", "block_hash", "event_name"]
