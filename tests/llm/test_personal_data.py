@@ -45,6 +45,18 @@ def test_looser_forms_and_look_alikes(text, count):
     assert (len(base), len(spans)) == (0, count)
 
 
+@pytest.mark.parametrize("text,found", [
+    ("unter +1 (826) 555-4081 190.137.223.204 zu", ["190.137.223.204", "+1 (826) 555-4081"]),
+    ("call (555) 123-4567 / (555) 987-6543 now", ["(555) 123-4567", "(555) 987-6543"]),
+    ("paid with 4111 1111 1111 1111 12/27 today", ["4111 1111 1111 1111"]),
+    ("numbers 7536784127813050 4845168114407329 here", ["7536784127813050", "4845168114407329"]),
+    ("host 10[.]0[.]0[.]1 is up", ["10[.]0[.]0[.]1"]),
+    ("values 12 455 2341 23 4444 1212 33 and 12.5 33.14 0.44 17.2", []),
+])
+def test_numbers_side_by_side_are_told_apart(text, found):
+    assert [text[s.start : s.end] for s in find_spans(text, fitted_judge())[1]] == found
+
+
 def test_spans_and_redaction_on_rows(spark):
     rows = [(1, "é x@y.org, 10.0.0.1"), (2, None), (3, ""), (None, "+49 (30) 1234567"), (1, "é x@y.org, 10.0.0.1")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit("clashing name"))
