@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from auctionlake.operators.joins import small
 from auctionlake.session import fixed
 
-# Token positions that each seed compares; those in between may differ.
-SEEDS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 4, 6, 8), (0, 2, 3, 5, 7, 9))
+# Token positions that each seed compares; those in between may differ. However a fifth of
+# the tokens of a passage of eight or more are replaced, one of these seeds fits somewhere.
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
+MIN_TOKENS = 8
 MARGIN = 4
+WINDOW = 18
 BLOCK_TOKENS = 1_000_000
 
 
@@ -31,51 +34,60 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
 
     Every position of every text is hashed under three seeds that skip fixed token
     positions, and joined with the same hashes of ``benchmark`` (item_id, text). Around a
-    hit, the tokens of item and document are compared one by one, up to four more on
-    either side; at least ``min_identity`` of them must agree, so a passage is found with
-    up to a fifth of its words replaced.
+    hit, the tokens of item and document are compared one by one: first up to 18 of them,
+    then, if too few agree, the whole item. At least ``min_identity`` of either must agree,
+    so a passage is found with up to a fifth of its words replaced, wherever they are.
 
     Columns: doc_id, item_id, first_token and last_token (where in the document, from 0),
     hits (positions confirmed) and identity (the best share of equal tokens).
 
     The benchmark is the query set: it is joined in blocks of about a million tokens, each
     small enough to broadcast, however many there are. Null texts have no tokens. Items
-    shorter than the shortest seed (8 tokens) match nothing: so few words recur by chance.
+    shorter than 8 tokens match nothing: so few words recur by chance.
     Repeated rows count as one; rows with a null id share one result. Other columns are
     ignored.
     """
-    items = fixed(benchmark.select("item_id", _token_hashes("text").alias("item")).distinct())
+    items = fixed(benchmark.select("item_id", _token_hashes("text").alias("item")).distinct().withColumn("key", F.xxhash64("item_id", "item")))
     tokens = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = int(tokens // BLOCK_TOKENS) + 1
     # From here to the confirmed hits all expressions compile into one stage, so that tokens
     # are looked up in place; a function with a lambda would copy them for every position.
     tokens_of = docs.select("doc_id", _token_hashes("text").alias("doc"))
-    last = F.size("doc") - 1 - SEEDS[0][-1]
+    last = F.size("doc") - 1 - min(s[-1] for s in SEEDS)
     positions = tokens_of.select("doc_id", "doc", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
     keyed = positions.select("doc_id", "doc", "at", F.explode(_seed_hashes("doc", "at")).alias("seed"))
     found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
-        seeds = part.where(f"size(item) > {SEEDS[0][-1]}").select(
-            "item_id", "item", F.posexplode("item").alias("item_at", "token")
+        part = items.where((F.pmod("key", F.lit(blocks)) == block) & (F.size("item") >= MIN_TOKENS))
+        seeds = part.select(
+            "key", "item", F.posexplode("item").alias("item_at", "token")
         )
-        seeds = seeds.select("item_id", "item", "item_at", F.posexplode(_seed_hashes("item", "item_at")).alias("number", "seed"))
+        seeds = seeds.select("key", "item", "item_at", F.posexplode(_seed_hashes("item", "item_at")).alias("number", "seed"))
         spans = F.get(F.array(*[F.lit(s[-1]) for s in SEEDS]), F.col("number"))
         seeds = seeds.where(F.col("item_at") + spans < F.size("item")).select(
-            "item_id", "item_at", "seed",
+            "key", "item_at", "seed", F.size("item").alias("length"),
             F.greatest(F.lit(0), F.col("item_at") - MARGIN).alias("from"),
-            F.slice("item", F.greatest(F.lit(0), F.col("item_at") - MARGIN) + 1, SEEDS[-1][-1] + 1 + 2 * MARGIN).alias("near"),
+            F.slice("item", F.greatest(F.lit(0), F.col("item_at") - MARGIN) + 1, WINDOW).alias("near"),
         )
         hits = keyed.join(F.broadcast(seeds), "seed").withColumn("start", F.expr("at - item_at + `from`"))
         equal = sum(
             F.coalesce((F.get("near", F.lit(i)) == F.get("doc", F.col("start") + i)).cast("int"), F.lit(0))
-            for i in range(SEEDS[-1][-1] + 1 + 2 * MARGIN)
+            for i in range(WINDOW)
         )
+        # Only where the window differs too much is the stretch kept that the whole item would cover.
+        begin, near = F.expr("at - item_at"), equal / F.size("near")
         hits = hits.select(
-            "doc_id", "item_id", F.greatest("start", F.lit(0)).alias("start"),
-            F.least(F.expr("start + size(near)"), F.size("doc")).alias("end"),
-            (equal / F.size("near")).alias("identity"),
-        ).where(F.col("identity") >= min_identity)
+            "doc_id", "key", "start", begin.alias("begin"), F.size("near").alias("width"), F.size("doc").alias("doc_size"), near.alias("near"),
+            F.when(near < min_identity, F.slice("doc", F.greatest(begin, F.lit(0)) + 1, F.col("length") + F.least(begin, F.lit(0)))).alias("stretch"),
+        )
+        hits = hits.join(F.broadcast(part), "key")
+        pairs = F.zip_with("stretch", F.slice("item", F.lit(1) - F.least("begin", F.lit(0)), F.size("item")), lambda a, b: a == b)
+        whole = F.when(F.col("stretch").isNotNull(), F.size(F.filter(pairs, lambda same: same)) / F.size("item"))
+        hits = hits.select("*", F.coalesce(whole, "near").alias("identity")).where(F.col("identity") >= min_identity)
+        start, width = (F.when(F.col("stretch").isNull(), F.col(a)).otherwise(b) for a, b in (("start", F.col("begin")), ("width", F.size("item"))))
+        hits = hits.select(
+            "doc_id", "item_id", F.greatest(start, F.lit(0)).alias("start"), F.least(start + width, "doc_size").alias("end"), "identity"
+        )
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("doc_id", "item_id").agg(
         F.min("start").alias("first_token"),

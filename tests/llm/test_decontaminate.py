@@ -36,6 +36,20 @@ def test_finds_planted_passages_only(spark):
         assert r.identity >= 0.8
 
 
+def test_finds_passages_with_any_fifth_of_their_words_replaced(spark):
+    rng = random.Random(5)
+    items = [(i, words(rng, rng.choice((8, 10, 15, 20, 25, 40)))) for i in range(600)]
+    docs = []
+    for item_id, passage in items:
+        copy = list(passage)
+        for at in rng.sample(range(len(copy)), len(copy) // 5):
+            copy[at] = "changed"
+        docs.append((item_id, " ".join(words(rng, rng.choice((0, 30))) + copy + words(rng, rng.choice((0, 30))))))
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    got = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i, _ in items]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "a b c d e f g h i j k l")], "item_id long, text string")
