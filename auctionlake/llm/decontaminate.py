@@ -14,12 +14,17 @@ SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 MIN_TOKENS = 8
 MARGIN = 4
 WINDOW = 18
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 BLOCK_TOKENS = 1_000_000
 
 
 def _token_hashes(text: str) -> Column:
-    """64-bit hashes of the lower-cased runs of letters and digits."""
-    tokens = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """64-bit hashes of the lower-cased runs of letters and digits; in scripts written without
+    spaces, of each letter."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    spaced = F.when(whole.rlike(UNSPACED), F.regexp_replace(whole, UNSPACED, " $0 ")).otherwise(whole)
+    tokens = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 

@@ -50,6 +50,13 @@ def test_finds_passages_with_any_fifth_of_their_words_replaced(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i, _ in items]
 
 
+def test_finds_passages_in_scripts_without_spaces(spark):
+    items = [(1, "春天来了花园里的花都开了"), (2, "きのうはともだちとえいがをみました"), (3, "เมื่อวานนี้เราไปตลาดด้วยกัน"), (4, "𠀀𠀁𠀂𠀃𠀄𠀅𠀆𠀇𠀈")]
+    docs = [(i, f"前文{text}後文 and more") for i, text in items] + [(5, "天气很好我们去公园散步吧")]
+    frames = [spark.createDataFrame(rows, f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert sorted((r.doc_id, r.item_id, r.identity) for r in benchmark_overlaps(*frames).collect()) == [(i, i, 1.0) for i, _ in items]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g h i j k l")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "a b c d e f g h i j k l")], "item_id long, text string")
