@@ -17,8 +17,11 @@ GRAM = 3
 WINDOW = 3
 BAND = 8
 TOKEN = re.compile(r"\w+")
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]*\w\+?\)*(?: (?:AND|OR|WITH) \(*[\w.+:-]*\w\+?\)*)*)")
+# Words that alone tell licenses of one wording apart: a notice has those of its template, and no others.
+TELLING = {"lesser", "affero"}
 
-# Common short notices and file headers, as their licenses word them.
+# Common short notices, file headers and openings of long license texts, as their licenses word them.
 TEMPLATES = {
     "mit-reference": "Released under the MIT License.",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -33,6 +36,36 @@ TEMPLATES = {
     "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
     "later version.",
+    "lgpl-2.1-reference": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3.0-reference": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "agpl-3.0-reference": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "lgpl-header": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+    "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+    "option) any later version.",
+    "agpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+    "any later version.",
+    "gpl-text": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is "
+    "permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    "lgpl-text": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+    "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    "agpl-text": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. "
+    "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    "apache-2.0-text": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+    "REPRODUCTION, AND DISTRIBUTION",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+    "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+    "commercial or non-commercial, and by any means.",
+    "cc0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+    "this software to the public domain worldwide. This software is distributed without any warranty.",
+    "epl-1.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+    "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+    "it and redistribute it freely, subject to the following restrictions:",
+    "bsl-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+    "http://www.boost.org/LICENSE_1_0.txt)",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
     "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -90,7 +123,8 @@ class TemplateIndex:
             for start in sorted(starts):
                 if last is None or start - last > BAND:
                     match = self.align(name, ids, start)
-                    if match.coverage >= min_coverage:
+                    telling = TELLING.intersection(tokens[match.first : match.last + 1])
+                    if match.coverage >= min_coverage and telling == TELLING.intersection(self.templates[name]):
                         found.append(match)
                     last = start
         chosen: list[Match] = []
@@ -133,10 +167,12 @@ class TemplateIndex:
 def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """License notices in ``docs`` (doc_id, text), one row per notice found.
 
-    Columns: doc_id, license (the template's name), coverage (share of the template's words
+    Columns: doc_id, license (the template's name, or what an SPDX line names, such as
+    "MIT OR Apache-2.0"), coverage (share of the template's words
     matched), matched (their number), start and end (code points in the text, end exclusive).
     Fingerprints find templates that share a run of five words; alignment then allows for
     changed, missing and added words. Where notices overlap, the longest match stays.
+    Of long license texts, such as the GPL's, only the opening is a template.
 
     Templates of fewer than three words match nothing. Null and empty texts have no notice.
     Repeated rows each give their rows. Other columns are ignored.
@@ -147,6 +183,8 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for m in SPDX.finditer(text or ""):
+                    rows.append((doc_id, m[1], 1.0, len(TOKEN.findall(m[0])), *m.span()))
                 found = index.find(TOKEN.findall((text or "").lower()), min_coverage)
                 if found:
                     spans = [m.span() for m in TOKEN.finditer(text.lower())]

@@ -27,3 +27,18 @@ def test_notices_are_found_where_they_were_put(spark):
     assert {r.doc_id: (r.license, r.start, r.end) for r in got} == want
     assert len(got) == len(want) and all(r.coverage >= 0.8 for r in got)
     assert find_licenses(frame.limit(0)).count() == 0
+
+
+def test_licenses_of_similar_wording_are_told_apart(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License " \
+        "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        header.format("library", "Lesser ", "2.1"): ["lgpl-header"], header.format("program", "Lesser ", "3"): ["lgpl-header"],
+        header.format("library", "", "2"): ["gpl-header"], header.format("program", "Affero ", "3"): ["agpl-header"],
+        "It is licensed under the GNU Lesser General Public License, version 3.": ["lgpl-3.0-reference"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0+\nint x;": ["(MIT OR Apache-2.0) AND GPL-2.0+"],
+        "# SPDX-License-Identifier: BSD-4-Clause.\n": ["BSD-4-Clause"],
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_licenses(frame).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, names in enumerate(texts.values()) for name in names]
