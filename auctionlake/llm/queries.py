@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auctionlake.llm.alignment import align_tokens, with_link_counts
 from auctionlake.llm.chat import format_conversations
 from auctionlake.llm.decontaminate import benchmark_overlaps
 from auctionlake.llm.language import fit_languages, predict_language
@@ -12,13 +15,18 @@ from auctionlake.llm.licenses import find_licenses
 from auctionlake.llm.mixing import mix_sources
 from auctionlake.llm.personal_data import with_personal_data
 from auctionlake.llm.quality import fit_quality, score_quality
+from auctionlake.llm.ranked_search import ranked_search
 from auctionlake.llm.simhash import near_duplicate_groups
+from auctionlake.llm.token_counts import count_tokens
+from auctionlake.llm.vocabularies import Vocabulary
 from auctionlake.llm.warc import indexed_captures, read_captures, write_archives, write_index
 from auctionlake.operators.joins import small
+from auctionlake.plans.lake import Lake
 from auctionlake.session import new_run_folder
 
 QUALITY_THRESHOLD = 0.3
 LABELLED_ROWS = 20_000
+CONTEXT_TOKENS = 2048
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -116,3 +124,31 @@ def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in documents, with their place and how much of each matched."""
     return find_licenses(read(spark, data_dir, "documents"))
+
+
+def _vocabulary(name: str, folder: str | None) -> Vocabulary:
+    """A public tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names."""
+    return Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None, cache: Lake | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it goes beyond a context of 2,048 tokens.
+    Without a ``cache`` of earlier counts, a new one is begun."""
+    counted = count_tokens(
+        read(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json", tokenizers), cache or Lake.fresh(spark, "token-counts")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary match in every document, with a
+    digest of the groups and how usual its links are in all documents."""
+    vocabularies = (_vocabulary(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read(spark, data_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
