@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auctionlake.llm.vocabularies import Encoder, Vocabulary
+from auctionlake.llm.vocabularies import Encoder, Memory, Vocabulary
 from auctionlake.session import fixed, new_run_folder
 
 LINKS_PER_BATCH = 1_000_000
@@ -67,7 +67,8 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
 
     Texts that are null, empty or not kept byte by byte by both tokenizers have no tokens: zeros
     and empty values. Strings of special tokens are plain text. Repeated rows each give a row.
-    Other columns are ignored. Long texts are aligned stretch by stretch.
+    Other columns are ignored. Texts are aligned word by word where no token crosses the space
+    between two words, and repeated words only once.
     """
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links_a", "links_b"]
     ids = pa.list_(pa.int32())
@@ -75,22 +76,30 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = Encoder(first, plain=True), Encoder(second)
-        words_a, words_b = (side.spelled() for side in sides)
-        cutter = sides[0] if sides[1].cuts else sides[1]
+        spelled = [side.spelled() for side in sides]
+        cutter = sides[0] if sides[1].cuts else None
+
+        def aligned(words: list[str]) -> Iterator[tuple | None]:
+            """For each word, its numbers of tokens and its alignment; None if bytes are lost."""
+            for word, *ids in zip(words, *(side.ids(words) for side in sides), strict=True):
+                parts = [[names[i] for i in own] for names, own in zip(spelled, ids, strict=True)]
+                same = b"".join(parts[0]) == b"".join(parts[1]) == word.encode()
+                yield (len(ids[0]), len(ids[1]), align(*ids, *(list(map(len, side)) for side in parts))) if same else None
+
+        memory = Memory(aligned)
 
         def document(text: str) -> tuple:
             n_a = n_b = 0
-            whole = Aligned([], [], [])
-            for at, part in enumerate(cutter.stretches(text) if text else ()):
-                part = part if at else " " + part
-                a, b = sides[0].ids(part), sides[1].ids(part, first=False)
-                spelled_a, spelled_b = [words_a[i] for i in a], [words_b[i] for i in b]
-                if not b"".join(spelled_a) == b"".join(spelled_b) == part.encode():
-                    return 0, 0, 0, "", [], []
-                n_a, n_b = n_a + len(a), n_b + len(b)
-                for total, new in zip(whole, align(a, b, list(map(len, spelled_a)), list(map(len, spelled_b))), strict=True):
-                    total += new
-            return n_a, n_b, len(whole.groups), ";".join(whole.groups), whole.links_a, whole.links_b
+            groups, links_a, links_b = [], [], []
+            for words in (cutter.words(" " + text) if cutter else [[" " + text]]) if text else ():
+                for found in memory.look_up(words):
+                    if found is None:
+                        return 0, 0, 0, "", [], []
+                    n_a, n_b = n_a + found[0], n_b + found[1]
+                    groups += found[2].groups
+                    links_a += found[2].links_a
+                    links_b += found[2].links_b
+            return n_a, n_b, len(groups), ";".join(groups), links_a, links_b
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             columns = zip(*rows, strict=True)

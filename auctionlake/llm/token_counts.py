@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auctionlake.llm.vocabularies import Encoder, Vocabulary
+from auctionlake.llm.vocabularies import Encoder, Memory, Vocabulary
 from auctionlake.operators.joins import small
 from auctionlake.plans.lake import Lake
 from auctionlake.session import fixed
@@ -23,8 +23,9 @@ def _encode(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
+        sizes = Memory(lambda words: map(len, encoder.ids(words)), most=500_000)
         for batch in batches:
-            counts = [encoder.count(content.as_py()) for content in batch.column(1)]
+            counts = [sum(sum(sizes.look_up(words)) for words in encoder.words(content.as_py())) for content in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
     return texts.mapInArrow(count, "digest binary, n_tokens long")
@@ -46,7 +47,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Lake) -> DataFr
     table = f"token_counts_{vocabulary.digest[:32]}"
     like = docs.sparkSession.createDataFrame([], "digest binary, n_tokens long")
     text = F.coalesce("text", F.lit(""))
-    content = F.regexp_replace(text, r"[\t\n\f\r ]+", " ") if vocabulary.folds_spaces else text
+    content = F.regexp_replace(text, r"[\t\n\f\r ]{2,}|[\t\n\f\r]", " ") if vocabulary.folds_spaces else text
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
 
     rows = fixed(docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), digest))

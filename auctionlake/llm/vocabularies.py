@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from importlib.metadata import version
+from itertools import takewhile
 from typing import NamedTuple
 
-BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+import tiktoken
+
+WORD_START = re.compile(r"(?<=\S)(?= \S)")
+PROBE = "ab Cd 12 (é, 'd 漢字 ... \u0301x 🙂 's"
 STRETCH_CHARS = 1 << 20
+# How byte-level vocabularies split texts; tiktoken can't apply it to very long white space.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{1000}")
+MARK = "\x01"
+REMEMBERED_WORDS = 100_000
+REMEMBERED_CHARS = 100
 SPACE_MARK = "▁"
 
 
@@ -61,13 +72,35 @@ def _tokenizer(vocabulary: Vocabulary):
     return tokenizer
 
 
+class Memory:
+    """What ``find`` gives for words, found once for words that come again.
+
+    Long words are not kept, and all are forgotten when there are too many.
+    """
+
+    def __init__(self, find: Callable[[list[str]], Iterable], most: int = REMEMBERED_WORDS) -> None:
+        self.find, self.most = find, most
+        self.known: dict[str, object] = {}
+
+    def look_up(self, words: list[str]) -> list:
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        self.known.update(zip(new, self.find(new)))
+        found = [self.known[word] for word in words]
+        for word in new:
+            if len(word) > REMEMBERED_CHARS:
+                del self.known[word]
+        if len(self.known) > self.most:
+            self.known.clear()
+        return found
+
+
 class Encoder:
     """Token ids of texts, without begin, end or added special tokens.
 
     Strings of special tokens inside a text count as those tokens where the library does so by
-    default, or as plain text if ``plain``. Long texts are encoded in stretches, which takes
-    bounded memory. They are cut at a space between two letters, and only if no token of the
-    vocabulary goes across such a space, so the ids are those of the whole text.
+    default, or as plain text if ``plain``. Texts are encoded word by word, which takes bounded
+    memory and lets callers remember frequent words. They are cut before a single space, and only
+    if no token of the vocabulary goes across such a place, so the ids are those of the whole text.
     """
 
     def __init__(self, vocabulary: Vocabulary, plain: bool = False) -> None:
@@ -78,30 +111,62 @@ class Encoder:
             self.cuts = not any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names)
         else:
             self.tokenizer.encode_special_tokens = plain
-            splitter = self.tokenizer.pre_tokenizer
-            self.cuts = splitter is not None and len(splitter.pre_tokenize_str("ab cd Ef")) == 3
-
-    def stretches(self, text: str) -> Iterator[str]:
-        """The text in parts of about ``STRETCH_CHARS``; all but the first begin with a space."""
+            self.cuts = self._splits_at_spaces()
+            self.drops_spaces = self.cuts and [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str("a b")] == ["a", "b"]
+            self.ranked = self._by_rank(vocabulary.data) if plain else None
+
+    def _splits_at_spaces(self) -> bool:
+        splitter, added = self.tokenizer.pre_tokenizer, self.tokenizer.get_added_tokens_decoder().values()
+        if splitter is None or any(" " in token.content for token in added):
+            return False
+        parts = lambda text: [part for part, _ in splitter.pre_tokenize_str(text)]
+        return parts(PROBE) == [part for word in WORD_START.split(PROBE) for part in parts(word)]
+
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The text cut into words, all but the first with the space before them, in lists of
+        about ``STRETCH_CHARS`` characters. Sentencepiece puts a space before a text by itself, so
+        for it the first word has one too."""
+        text = " " + text if self.pieces else text
         start = 0
-        while self.cuts and len(text) - start > STRETCH_CHARS:
-            cut = BETWEEN_WORDS.search(text, start + STRETCH_CHARS)
-            if cut is None:
-                break
-            yield text[start : cut.start()]
-            start = cut.start()
-        yield text[start:] if start else text
-
-    def ids(self, stretch: str, first: bool = True) -> list[int]:
-        """The ids of one stretch. Sentencepiece adds the space before a text by itself, so later
-        stretches are given to it without theirs."""
+        while self.cuts and start < len(text):
+            cut = WORD_START.search(text, start + STRETCH_CHARS)
+            end = cut.start() if cut else len(text)
+            yield WORD_START.split(text[start:end])
+            start = end
+        if not self.cuts:
+            yield [text]
+
+    def ids(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
         if self.pieces:
-            return self.tokenizer.encode(stretch if first else stretch[1:], num_threads=1)
-        return self.tokenizer.encode_batch_fast([stretch], add_special_tokens=False)[0].ids
-
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        return sum(len(self.ids(part, at == 0)) for at, part in enumerate(self.stretches(text)))
+            return self.tokenizer.encode([word[1:] for word in words], num_threads=1)
+        if self.ranked:
+            return [self._encode([word])[0] if LONG_SPACE.search(word) else self.ranked.encode_ordinary(word) for word in words]
+        if not self.drops_spaces:
+            return self._encode(words)
+        # One long text costs the library less than many words: a mark between them parts their ids.
+        marked = [word for word in words if MARK in word]
+        joined = iter(self._encode([f" {MARK} ".join([word for word in words if MARK not in word])])[0])
+        apart, [[end]] = iter(self._encode(marked)), self._encode([MARK])
+        return [next(apart) if MARK in word else list(takewhile(end.__ne__, joined)) for word in words]
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_rank(self, data: bytes):
+        """The same vocabulary for tiktoken, which is several times faster, if it is byte-level with
+        the usual splitting and its ids are in the order of its merges; else None."""
+        rules = json.loads(data)
+        model, splitter = rules["model"], rules["pre_tokenizer"] or {}
+        usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+        special = any(model.get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout"))
+        if not usual or special or rules["normalizer"] or model["type"] != "BPE":
+            return None
+        merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+        ranks = {word: i for i, word in enumerate(self.spelled())}
+        if merged != sorted(merged) or len(ranks) != len(merged) + 256:
+            return None
+        return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def spelled(self) -> list[bytes]:
         """The bytes that each id stands for, in byte-level and sentencepiece vocabularies."""

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from auctionlake.llm import vocabularies
 from auctionlake.llm.alignment import align, align_tokens, with_link_counts
 from auctionlake.llm.vocabularies import Vocabulary, byte_letters
 
@@ -47,7 +46,7 @@ def all_pairs(text, first, second):
     return ";".join(groups), links
 
 
-def test_alignment_equals_overlap_of_all_tokens(spark, monkeypatch):
+def test_alignment_equals_overlap_of_all_tokens(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("TOKENIZER_DIR is not set")

@@ -3,11 +3,12 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from auctionlake.llm import vocabularies
 from auctionlake.llm.token_counts import count_tokens
-from auctionlake.llm.vocabularies import Encoder, Vocabulary
+from auctionlake.llm.vocabularies import Encoder, Memory, Vocabulary
 from auctionlake.plans.lake import Lake
 
 WORDS = ["The", "cat's", "naïve", "漢字", "é", "12345", "<|endoftext|>", "<|ENDOFTEXT|>", "...!?", "İ", "🙂", " ", "x" * 90]
@@ -47,13 +48,33 @@ def test_counts_equal_the_library_and_are_encoded_once(spark, folder, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_stretches_have_the_tokens_of_the_whole_text(folder, name, monkeypatch):
-    encoder = Encoder(Vocabulary.read(os.path.join(folder, name)))
-    whole = [encoder.ids(text) for text in texts(2, 50) + ["plain words only " * 40]]
-    monkeypatch.setattr(vocabularies, "STRETCH_CHARS", 20)
-    parted = [
-        [i for at, part in enumerate(encoder.stretches(text)) for i in encoder.ids(part, at == 0)]
-        for text in texts(2, 50) + ["plain words only " * 40]
-    ]
-    assert parted == whole
-    assert len(list(encoder.stretches("plain words only " * 40))) > 10
+def test_words_have_the_tokens_of_the_whole_text(folder, name, monkeypatch):
+    path = os.path.join(folder, name)
+    if name.endswith(".model"):
+        whole = SentencePieceProcessor(model_file=path).encode
+    else:
+        tokenizer = Tokenizer.from_file(path)
+        whole = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(vocabularies, "STRETCH_CHARS", 50)
+    encoder = Encoder(Vocabulary.read(path))
+    for text in [*texts(2, 200), "", " ", " a", "a ", " a  b \u0301c  ", "a \x01 b\x01c d", "plain words only " * 40]:
+        assert [i for words in encoder.words(text) for ids in encoder.ids(words) for i in ids] == whole(text), text
+    assert len(list(encoder.words("plain words only " * 40))) > 10
+
+
+def test_memory_is_bounded():
+    asked = []
+    memory = Memory(lambda words: asked.extend(words) or map(len, words), most=3)
+    assert memory.look_up(["a", "bb", "a", "c" * 200]) == [1, 2, 1, 200]
+    assert memory.look_up(["bb", "c" * 200, "d"]) == [2, 200, 1]
+    assert asked == ["a", "bb", "c" * 200, "c" * 200, "d"] and len(memory.known) == 3
+    assert memory.look_up(["e"]) == [1] and not memory.known
+
+
+def test_faster_library_gives_the_same_ids(folder):
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    tokenizer, encoder = Tokenizer.from_file(path), Encoder(Vocabulary.read(path), plain=True)
+    tokenizer.encode_special_tokens = True
+    assert encoder.ranked
+    for text in [*texts(3, 200), "a" + " " * 100_000 + "\nb", "".join(map(chr, range(0x250)))]:
+        assert [i for words in encoder.words(text) for ids in encoder.ids(words) for i in ids] == tokenizer.encode(text, add_special_tokens=False).ids
