@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auctionlake.llm.vocabularies import Encoder, Memory, Vocabulary
+from auctionlake.llm.vocabularies import Encoder, Vocabulary
 from auctionlake.session import fixed, new_run_folder
 
 LINKS_PER_BATCH = 1_000_000
@@ -25,7 +27,7 @@ class Aligned(NamedTuple):
     links_b: list[int]
 
 
-def align(a: Sequence[int], b: Sequence[int], sizes_a: Sequence[int], sizes_b: Sequence[int]) -> Aligned:
+def align(a: Sequence[int], b: Sequence[int], sizes_a: Iterable[int], sizes_b: Iterable[int]) -> Aligned:
     """Align two id sequences over the same bytes, given each token's number of bytes.
 
     A dictionary per side leads from the byte where a token ends to its place. The ends that
@@ -34,16 +36,17 @@ def align(a: Sequence[int], b: Sequence[int], sizes_a: Sequence[int], sizes_b: S
     """
     ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
     place_a, place_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
+    names_a, names_b = list(map(str, a)), list(map(str, b))
     groups, links_a, links_b = [], [], []
     i = k = 0
     for end in sorted(place_a.keys() & place_b.keys()):
         j, m = place_a[end], place_b[end]
         if j - i == 1 == m - k:
-            groups.append(f"{a[i]}|{b[k]}")
+            groups.append(names_a[i] + "|" + names_b[k])
             links_a.append(a[i])
             links_b.append(b[k])
         else:
-            groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
+            groups.append(",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]))
             while True:
                 links_a.append(a[i])
                 links_b.append(b[k])
@@ -67,43 +70,38 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
 
     Texts that are null, empty or not kept byte by byte by both tokenizers have no tokens: zeros
     and empty values. Strings of special tokens are plain text. Repeated rows each give a row.
-    Other columns are ignored. Texts are aligned word by word where no token crosses the space
-    between two words, and repeated words only once.
+    Other columns are ignored. Long texts are aligned in stretches.
     """
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links_a", "links_b"]
-    ids = pa.list_(pa.int32())
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), ids, ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = Encoder(first, plain=True), Encoder(second)
         spelled = [side.spelled() for side in sides]
         cutter = sides[0] if sides[1].cuts else None
 
-        def aligned(words: list[str]) -> Iterator[tuple | None]:
-            """For each word, its numbers of tokens and its alignment; None if bytes are lost."""
-            for word, *ids in zip(words, *(side.ids(words) for side in sides), strict=True):
-                parts = [[names[i] for i in own] for names, own in zip(spelled, ids, strict=True)]
-                same = b"".join(parts[0]) == b"".join(parts[1]) == word.encode()
-                yield (len(ids[0]), len(ids[1]), align(*ids, *(list(map(len, side)) for side in parts))) if same else None
-
-        memory = Memory(aligned)
-
         def document(text: str) -> tuple:
-            n_a = n_b = 0
-            groups, links_a, links_b = [], [], []
-            for words in (cutter.words(" " + text) if cutter else [[" " + text]]) if text else ():
-                for found in memory.look_up(words):
-                    if found is None:
-                        return 0, 0, 0, "", [], []
-                    n_a, n_b = n_a + found[0], n_b + found[1]
-                    groups += found[2].groups
-                    links_a += found[2].links_a
-                    links_b += found[2].links_b
-            return n_a, n_b, len(groups), ";".join(groups), links_a, links_b
+            n_a = n_b = n_groups = 0
+            groups, links_a, links_b = [], array("i"), array("i")
+            for part in (cutter.stretches(" " + text) if cutter else [" " + text]) if text else ():
+                a, b = (side.ids([part])[0] for side in sides)
+                words_a, words_b = [spelled[0][i] for i in a], [spelled[1][i] for i in b]
+                if not b"".join(words_a) == b"".join(words_b) == part.encode():
+                    return 0, 0, 0, "", array("i"), array("i")
+                found = align(a, b, map(len, words_a), map(len, words_b))
+                n_a, n_b, n_groups = n_a + len(a), n_b + len(b), n_groups + len(found.groups)
+                groups.append(";".join(found.groups))
+                links_a.extend(found.links_a)
+                links_b.extend(found.links_b)
+            return n_a, n_b, n_groups, ";".join(groups), links_a, links_b
+
+        def lists(links: Sequence[array]) -> pa.ListArray:
+            ends = np.cumsum([0, *map(len, links)])
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.array(own, np.int32) for own in links])))
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            columns = zip(*rows, strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            *columns, links_a, links_b = zip(*rows, strict=True)
+            plain = [pa.array(c, pa.string() if name == "groups" else pa.int64()) for c, name in zip(columns, names, strict=False)]
+            return pa.RecordBatch.from_arrays([*plain, lists(links_a), lists(links_b)], names)
 
         for batch in batches:
             rows, links = [], 0

@@ -122,22 +122,27 @@ class Encoder:
         parts = lambda text: [part for part, _ in splitter.pre_tokenize_str(text)]
         return parts(PROBE) == [part for word in WORD_START.split(PROBE) for part in parts(word)]
 
-    def words(self, text: str) -> Iterator[list[str]]:
-        """The text cut into words, all but the first with the space before them, in lists of
-        about ``STRETCH_CHARS`` characters. Sentencepiece puts a space before a text by itself, so
-        for it the first word has one too."""
+    def stretches(self, text: str) -> Iterator[str]:
+        """The text in parts of about ``STRETCH_CHARS`` characters, each encoded on its own. All
+        but the first begin with a space. Sentencepiece puts a space before a text by itself, so
+        for it the first has one too."""
         text = " " + text if self.pieces else text
         start = 0
-        while self.cuts and start < len(text):
+        while self.cuts and len(text) - start > STRETCH_CHARS:
             cut = WORD_START.search(text, start + STRETCH_CHARS)
-            end = cut.start() if cut else len(text)
-            yield WORD_START.split(text[start:end])
-            start = end
-        if not self.cuts:
-            yield [text]
+            if cut is None:
+                break
+            yield text[start : cut.start()]
+            start = cut.start()
+        yield text[start:]
+
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The words of each stretch, with the space before them."""
+        for stretch in self.stretches(text):
+            yield WORD_START.split(stretch) if self.cuts else [stretch]
 
     def ids(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word."""
+        """The ids of each word or stretch."""
         if self.pieces:
             return self.tokenizer.encode([word[1:] for word in words], num_threads=1)
         if self.ranked:
