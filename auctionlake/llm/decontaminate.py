@@ -69,10 +69,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
         )
         seeds = seeds.select("key", "item", "item_at", F.posexplode(_seed_hashes("item", "item_at")).alias("number", "seed"))
         spans = F.get(F.array(*[F.lit(s[-1]) for s in SEEDS]), F.col("number"))
+        # The window never runs past the item's end, so it holds as many tokens wherever the hit is.
+        start = F.greatest(F.lit(0), F.least(F.col("item_at") - MARGIN, F.size("item") - WINDOW))
         seeds = seeds.where(F.col("item_at") + spans < F.size("item")).select(
-            "key", "item_at", "seed", F.size("item").alias("length"),
-            F.greatest(F.lit(0), F.col("item_at") - MARGIN).alias("from"),
-            F.slice("item", F.greatest(F.lit(0), F.col("item_at") - MARGIN) + 1, WINDOW).alias("near"),
+            "key", "item_at", "seed", F.size("item").alias("length"), start.alias("from"), F.slice("item", start + 1, WINDOW).alias("near"),
         )
         hits = keyed.join(F.broadcast(seeds), "seed").withColumn("start", F.expr("at - item_at + `from`"))
         equal = sum(

@@ -185,9 +185,9 @@ def find_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, min
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for m in SPDX.finditer(text or ""):
                     rows.append((doc_id, m[1], 1.0, len(TOKEN.findall(m[0])), *m.span()))
-                found = index.find(TOKEN.findall((text or "").lower()), min_coverage)
+                found = index.find(list(map(str.lower, TOKEN.findall(text or ""))), min_coverage)
                 if found:
-                    spans = [m.span() for m in TOKEN.finditer(text.lower())]
+                    spans = [m.span() for m in TOKEN.finditer(text)]
                     rows += [(doc_id, m.license, m.coverage, m.matched, spans[m.first][0], spans[m.last][1]) for m in found]
             columns = list(zip(*rows, strict=True)) or [()] * 6
             types = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64())

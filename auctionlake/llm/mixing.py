@@ -85,7 +85,7 @@ def mix_sources(
     crossing = (
         buckets.withColumn("upto", F.sum("held").over(running))
         .join(shares, F.col("source").eqNullSafe(F.col("of")))
-        .where("upto - held <= extra and extra < upto")
+        .where("upto - held <= extra and extra < upto and extra >= 0.5")
         .select("of", "bucket", (F.col("upto") - F.col("held")).alias("before"), "extra")
     )
     in_order = Window.partitionBy("of").orderBy("draw").rangeBetween(Window.unboundedPreceding, Window.currentRow)

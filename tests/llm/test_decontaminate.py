@@ -63,3 +63,29 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(docs, items.limit(0)).count() == 0
     assert benchmark_overlaps(docs.limit(0), items).count() == 0
     assert [tuple(r) for r in benchmark_overlaps(docs.union(docs), items).collect()][0][:4] == (1, 7, 0, 11)
+
+
+def test_finds_what_a_search_of_all_places_finds(spark):
+    """Documents with stretches of items from any place and of any length: those of 18 tokens (or
+    the whole item) with four fifths of them equal count, shorter ones don't."""
+    rng = random.Random(8)
+    items = [(i, words(rng, rng.choice((12, 30, 60)))) for i in range(20)]
+    docs = []
+    for d in range(300):
+        _, item = items[d % 20]
+        length = rng.choice((8, 9, 12, 18, 24))
+        start = rng.choice((0, len(item) - length, rng.randint(0, max(0, len(item) - length))))
+        docs.append((d, words(rng, 30) + item[max(0, start) : max(0, start) + length] + words(rng, 30)))
+
+    def best(doc, item):
+        """The greatest share of equal tokens of any 18 in a row, or of the item if it is shorter."""
+        size = min(18, len(item))
+        return max(
+            sum(doc[at + i] == item[first + i] for i in range(size)) / size
+            for first in range(len(item) - size + 1) for at in range(len(doc) - size + 1)
+        )
+
+    want = {(d, d % 20) for d, text in docs if best(text, items[d % 20][1]) >= 0.8}
+    frames = [spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(*frames).collect()}
+    assert got == want and 0 < len(want) < 250

@@ -42,3 +42,9 @@ def test_licenses_of_similar_wording_are_told_apart(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = find_licenses(frame).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, names in enumerate(texts.values()) for name in names]
+
+
+def test_offsets_hold_after_letters_that_grow_in_lower_case(spark):
+    text = "İİİ Released under the MIT License. end"
+    [found] = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert text[found.start : found.end] == "Released under the MIT License"

@@ -49,3 +49,9 @@ def test_no_documents_and_no_words(spark):
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     [row] = mix_sources(spark.createDataFrame([(None, None, None)], schema)).collect()
     assert (row.size, row.source_size, row.target) == (0, 0, 0.0)
+
+
+def test_empty_texts_keep_to_the_limit(spark):
+    rows = [(i, "w w" if i % 5 == 0 else "", "a") for i in range(200)] + [(1000 + i, "w " * 50, "b") for i in range(100)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_epochs=3).collect()
+    assert {r.repeats for r in got if r.source == "a"} == {3}
