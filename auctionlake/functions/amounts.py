@@ -8,6 +8,10 @@ the JVM. Nine limbs hold 81 digits, enough for any 256-bit value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -131,3 +135,70 @@ def signed_word_to_decimal(hex_digits: Column | str, bits: int = 256) -> Column:
         _carry(hex_to_limbs(flipped), None, F.lit(1).cast("bigint"))
     )
     return F.when(negative, F.concat(F.lit("-"), magnitude)).otherwise(hex_word_to_decimal(h))
+
+
+# Sums over rows: amounts are cut into three pieces of 26 digits, greatest first, whose sums fit
+# Spark's decimals for a million million rows. Sums and differences of pieces are exact, and are
+# brought into order only at the end.
+PIECE_DIGITS = 26
+PIECES = 3
+
+
+def pieces(digits: Column | str) -> list[Column]:
+    """A digit string of up to 78 digits as three decimals; NULL counts as zero."""
+    padded = F.lpad(F.coalesce(_c(digits), F.lit("0")), PIECES * PIECE_DIGITS, "0")
+    return [F.substring(padded, 1 + i * PIECE_DIGITS, PIECE_DIGITS).cast("decimal(38,0)") for i in range(PIECES)]
+
+
+def _in_order(high: Column, middle: Column, low: Column) -> list[Column]:
+    """The same value with the two lower pieces between 0 and 10^26; the first has its sign."""
+    base = F.lit(Decimal(10**PIECE_DIGITS)).cast("decimal(27,0)")
+    out = []
+    for piece in (low, middle):
+        piece = piece if not out else piece + carry
+        rest = F.pmod(piece, base)
+        carry = F.call_function("div", piece - rest, base)
+        out.append(rest)
+    return [high + carry, out[1], out[0]]
+
+
+def pieces_are_positive(values: Sequence[Column]) -> Column:
+    """Whether the value is above zero."""
+    high, middle, low = _in_order(*values)
+    return (high > 0) | ((high == 0) & ((middle > 0) | (low > 0)))
+
+
+def pieces_to_digits(values: Sequence[Column]) -> Column:
+    """Pieces of a value that is not negative as a digit string; it may pass 2^256."""
+    high, *rest = _in_order(*values)
+    text = F.concat(high.cast("decimal(38,0)").cast("string"), *[F.lpad(r.cast("decimal(26,0)").cast("string"), PIECE_DIGITS, "0") for r in rest])
+    return F.regexp_replace(text, r"^0+(?=[0-9])", "")
+
+
+def exact_sum(digits: Column | str) -> Column:
+    """Aggregate: the exact sum of digit strings of up to 78 digits."""
+    return pieces_to_digits([F.sum(piece) for piece in pieces(digits)])
+
+
+def _whole(function):
+    """An Arrow function over digit strings, computed with Python's whole numbers; NULL if one of
+    them is NULL."""
+
+    def run(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        out = (None if None in row else function(*map(int, row)) for row in rows)
+        return pa.array([None if value is None else str(value) for value in out], pa.string())
+
+    return F.arrow_udf(run, "string")
+
+
+def minus(a: Column | str, b: Column | str) -> Column:
+    """a - b of digit strings of any length, with a minus sign if negative."""
+    return _whole(lambda a, b: a - b)(_c(a), _c(b))
+
+
+def ratio(a: Column | str, b: Column | str, divisor: Column | str, up: bool = False) -> Column:
+    """a b / divisor of digit strings, rounded down to a whole number, or up; the product may pass
+    2^256. NULL if the divisor is zero."""
+    exact = (lambda a, b, c: -(-a * b // c) if c else None) if up else (lambda a, b, c: a * b // c if c else None)
+    return _whole(exact)(_c(a), _c(b), _c(divisor))
