@@ -15,6 +15,7 @@ from auctionlake.plans.ingest import ChainIngest
 from auctionlake.plans.lake import Lake
 from auctionlake.plans.work_history import record_work_history
 from auctionlake.sources.tables import SCOPE
+from auctionlake.streaming import candles as SC
 from auctionlake.streaming import jobs as SJ
 
 
@@ -99,3 +100,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempted keys deduplicated within 24 hours of first sight."""
     return SJ.dedup_key_stream(spark, data_dir, Lake.fresh(spark, "stream-keys"))
+
+
+def pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles per token pair from headers and logs read as streams."""
+    return SC.pair_candles(spark, data_dir, Lake.fresh(spark, "stream-candles"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from auctionlake.operators import competitions as CP
 from auctionlake.operators import metadata as MD
@@ -40,15 +41,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
     return as_utc(stream)
 
 
+def start_stream(stream: DataFrame, lake: Lake, name: str, batch, every: str | None = None) -> StreamingQuery:
+    """Process ``stream`` through ``batch(df, batch_id)``: what is available now, or, with
+    ``every`` such as "12 seconds", also all that comes until the query is stopped."""
+    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", lake.local_folder(f"stream-{name}"))
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def run_available(stream: DataFrame, lake: Lake, name: str, batch) -> None:
     """Process everything available now through ``batch(df, batch_id)`` and stop."""
-    query = (
-        stream.writeStream.foreachBatch(batch)
-        .option("checkpointLocation", lake.local_folder(f"stream-{name}"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_stream(stream, lake, name, batch).awaitTermination()
 
 
 def stream_ingest_logs(spark: SparkSession, data_dir: str, lake: Lake, max_files: int = MAX_FILES) -> DataFrame:
