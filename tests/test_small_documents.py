@@ -1,12 +1,15 @@
 """Small invented documents with the expected rows written out by hand."""
 
 import datetime as dt
+import hashlib
 import json
 
 from auctionlake.operators import backfill as BF
 from auctionlake.operators import bundles as BN
 from auctionlake.operators import competitions as CP
 from auctionlake.operators import metadata as MD
+from auctionlake.operators import orders as OR
+from auctionlake.operators import trades as TR
 
 T0 = dt.datetime(2025, 4, 1)
 ENVELOPE = "environment string, chain_id bigint, observed_at timestamp, endpoint string, source_key string, payload string"
@@ -70,3 +73,44 @@ def test_traders_are_sorted(spark):
     rows = [("p", 2, B), ("p", 2, A), ("p", 1, C), ("p", 2, B.upper()), ("a", 9, A), ("p", 1, ""), ("p", 1, None)]
     got = BF.distinct_traders(spark.createDataFrame(rows, "environment string, chain_id bigint, owner string")).collect()
     assert [(r.environment, r.chain_id, r.owner) for r in got] == [("a", 9, A), ("p", 1, C), ("p", 2, A), ("p", 2, B)]
+
+
+UID = "0x" + "1" * 64 + "a" * 40 + "0000000f"
+TERMS = {"uid": UID, "owner": A, "sellToken": B, "buyToken": C, "sellAmount": "007", "buyAmount": "5", "validTo": 15, "kind": "sell", "partiallyFillable": False}
+
+
+def test_orders(spark):
+    """Invented orders: one bare, one with every optional field in another case, and five to refuse."""
+    full = TERMS | {
+        "owner": A.upper().replace("0X", "0x"), "receiver": C, "appData": H1, "appDataHash": H2, "feeAmount": "9", "status": "open", "partiallyFillable": True,
+    }
+    refused = [TERMS | {"uid": "0x12"}, TERMS | {"owner": B}, TERMS | {"validTo": 16}, {k: v for k, v in TERMS.items() if k != "kind"}, {"errorType": "NotFound"}]
+    bodies = [TERMS, full, [TERMS | {"appData": "{}"}, TERMS | {"appData": H1}], *refused]
+    docs = spark.createDataFrame([("p", 1, T0, "order", UID, json.dumps(body)) for body in bodies], ENVELOPE)
+    found = OR.normalize_orders(docs)
+    columns = ["receiver", "app_data_hash", "fee_amount", "partially_fillable", "status", "sell_amount", "valid_to"]
+    got = found.accepted.select("order_uid", "owner", *columns).collect()
+    assert sorted((tuple(r) for r in got), key=str) == sorted([
+        (UID, A, None, "", "0", False, "unknown", "7", 15), (UID, A, C, H2, "9", True, "open", "7", 15),
+        (UID, A, None, "", "0", False, "unknown", "7", 15), (UID, A, None, H1, "0", False, "unknown", "7", 15),
+    ], key=str)
+    assert found.rejected.count() == len(refused)
+    record = (
+        f'{{"appDataHash":"{H1}","buyAmount":"5","buyToken":"{C}","kind":"sell","owner":"{A}","partiallyFillable":false,'
+        f'"receiver":null,"sellAmount":"007","sellToken":"{B}","uid":"{UID}","validTo":15}}'
+    )
+    [hashed] = found.accepted.where(found.accepted.app_data_hash == H1).select("immutable_hash").collect()
+    assert hashed[0] == hashlib.sha256(record.encode()).hexdigest()
+
+
+def test_api_trades_and_their_fees(spark):
+    """Invented trades: fees add up whatever their token; a fee without one is in the sold token."""
+    trade = {"orderUid": UID, "owner": A, "sellToken": B, "buyToken": C, "sellAmount": "10", "buyAmount": "20", "txHash": H1}
+    fees = [{"amount": "3", "policy": {"b": 1, "a": "x"}}, {"token": C, "amount": str(2**255), "policy": "flat"}]
+    bodies = [[trade | {"executedProtocolFees": fees, "logIndex": 4, "blockNumber": 9}, {"owner": A}], [], {"errorType": "NotFound"}]
+    docs = spark.createDataFrame([("p", 1, T0, "trades:order", UID, json.dumps(body)) for body in bodies], ENVELOPE)
+    found = TR.normalize_api_trades(docs)
+    got = found.accepted.select("tx_hash", "log_index", "block_number", "block_hash", "sell_amount", "fee_amount").collect()
+    assert [tuple(r) for r in got] == [(H1, 4, 9, "", "10", str(2**255 + 3))]
+    fees = TR.explode_protocol_fees(found.accepted).select("fee_index", "token", "amount", "policy").collect()
+    assert sorted(map(tuple, fees)) == [(0, B, "3", '{"a":"x","b":1}'), (1, C, str(2**255), '"flat"')]
