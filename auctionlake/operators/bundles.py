@@ -160,7 +160,7 @@ ORDER_FIELDS = [
     "order_uid", "uid", "owner", "sell_token", "sellToken", "buy_token", "buyToken", "receiver", "sell_amount",
     "sellAmount", "buy_amount", "buyAmount", "valid_to", "validTo", "app_data_hash", "appDataHash", "fee_amount",
     "feeAmount", "kind", "partially_fillable", "partiallyFillable", "creation_date", "creationDate",
-    "source_updated_at", "updated_at",
+    "source_updated_at", "updated_at", "status", "class",
 ]
 
 
@@ -183,6 +183,8 @@ def import_orders(manifests: DataFrame, rows: DataFrame, audit: DataFrame) -> Sp
         F.coalesce(F.trim(_get("fee_amount", "feeAmount")), F.lit("0")).alias("fee_text"),
         _get("kind").alias("kind"),
         F.when(pf == "true", True).when(pf == "false", False).alias("partially_fillable"),
+        F.coalesce(_get("status"), F.lit("unknown")).alias("status"),
+        F.coalesce(_get("class"), F.lit("unknown")).alias("class"),
         F.coalesce(parse_iso(_get("creation_date", "creationDate")), F.col("snapshot_at")).alias("creation_date"),
         F.coalesce(parse_iso(_get("source_updated_at", "updated_at")), F.col("snapshot_at")).alias("source_updated_at"),
     )
@@ -229,7 +231,7 @@ def import_orders(manifests: DataFrame, rows: DataFrame, audit: DataFrame) -> Sp
             "valid_to", "app_data_hash",
             amounts.canonical_amount("fee_text").alias("fee_amount"),
             "kind", "partially_fillable", "creation_date", "immutable_hash", F.lit("export").alias("source"),
-            "receiver", "source_updated_at", "snapshot_at",
+            "receiver", "status", "class", "source_updated_at", "snapshot_at",
         ],
     )
 

@@ -1,4 +1,4 @@
-"""The resumable bundle import job and the bundle export job.
+"""The resumable bundle import job.
 
 Import: files whose ledger already says ``complete`` are skipped; the rest of each
 valid bundle is adapted per dataset, orders are classified against the known orders
@@ -6,17 +6,10 @@ valid bundle is adapted per dataset, orders are classified against the known ord
 order), every row is archived as canonical JSON, imported order uids become work
 items, each file gets a ledger row, and the run ledger is written last. Running again
 over finished files appends nothing and reports zero counts.
-
-Export: named DataFrames are written as zstd Parquet parts under a new folder, and a
-manifest with each part's row count and SHA-256 is written last.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +24,7 @@ from auctionlake.sources.tables import SCOPE
 FILE_KEY = ["bundle_id", "dataset", "path", "sha256"]
 
 
-def _append_rows(lake: Lake, table: str, rows: DataFrame) -> None:
+def append_rows(lake: Lake, table: str, rows: DataFrame) -> None:
     """Append imported rows that the table does not hold yet, by their place in the bundle."""
     stored = lake.read(table, rows).select(*BD.ROW_KEY)
     lake.append(table, rows.join(stored, BD.ROW_KEY, "left_anti"))
@@ -60,15 +53,15 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     classified = views.classified()
     orders = views.adapt("orders").accepted
     accepted = orders.join(classified.where(F.col("outcome") == "accepted").select(*BD.ROW_KEY), BD.ROW_KEY, "left_semi")
-    _append_rows(lake, "orders", accepted)
+    append_rows(lake, "orders", accepted)
     conflicts = classified.where(F.col("outcome") == "conflict").join(orders.select(*BD.ROW_KEY), BD.ROW_KEY).select(
         *BD.ROW_KEY, *SCOPE, F.lit("orders").alias("dataset"), F.col("order_uid").alias("record_key"),
         "conflict_type", "existing_hash", "incoming_hash", F.current_timestamp().alias("detected_at"),
     )
-    _append_rows(lake, "import_conflicts", conflicts)
+    append_rows(lake, "import_conflicts", conflicts)
     for dataset in BD.DATASETS:
         if dataset != "orders":
-            _append_rows(lake, f"import_{dataset}", views.adapt(dataset).accepted)
+            append_rows(lake, f"import_{dataset}", views.adapt(dataset).accepted)
     archive = BD.archive_export_rows(base.manifests, pending_rows)
     lake.append("raw_export_rows", _new_rows(lake, "raw_export_rows", archive, ["bundle_id", "dataset", "row_hash"]))
     keys = accepted.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
@@ -89,84 +82,3 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     # finished files are skipped, and appends skip the rows that unfinished ones have stored.
     lake.append("import_runs", run)
     return run.drop("updated_at", "error")
-
-
-def export_bundle(
-    spark: SparkSession, datasets: dict[str, DataFrame], target: str, environment: str, network: str,
-    chain_id: int, source: str = "auctionlake",
-) -> DataFrame:
-    """Write ``datasets`` as zstd Parquet under ``target`` (which must not exist yet)
-    and a manifest listing every part with its rows and SHA-256. Returns the listing."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(root) and fs.listStatus(root):
-        raise FileExistsError(f"export target is not empty: {target}")
-    for name, df in datasets.items():
-        out = df
-        for field in df.schema.fields:
-            if field.dataType.typeName() == "decimal":
-                out = out.withColumn(field.name, F.col(field.name).cast("string"))
-        out.write.option("compression", "zstd").parquet(f"{target.rstrip('/')}/{name}")
-    parts = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(target)
-        .select(_local_path(F.col("path")).alias("abs_path"), F.sha2("content", 256).alias("sha256"))
-    )
-    counted = []
-    for name in datasets:
-        part_rows = (
-            spark.read.parquet(f"{target.rstrip('/')}/{name}")
-            .select(_local_path(F.input_file_name()).alias("abs_path"))
-            .groupBy("abs_path")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("dataset", F.lit(name))
-        )
-        counted.append(part_rows)
-    counts = counted[0]
-    for c in counted[1:]:
-        counts = counts.unionByName(c)
-    prefix = target.rstrip("/") + "/"
-    listing = parts.join(counts, "abs_path", "left").select(
-        "dataset",
-        F.regexp_replace("abs_path", "^" + _escape(_strip_scheme(prefix)), "").alias("path"),
-        F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"),
-        "sha256",
-    ).where(F.col("dataset").isNotNull())
-    files = [r.asDict() for r in listing.orderBy("dataset", "path").collect()]
-    manifest = {
-        "format_version": 1,
-        "bundle_id": str(uuid.uuid4()),
-        "source": source,
-        "source_schema_version": "v1",
-        "environment": environment,
-        "network": network,
-        "chain_id": chain_id,
-        "snapshot_at": datetime.now(timezone.utc).isoformat(),
-        "files": files,
-    }
-    spark.createDataFrame([(json.dumps(manifest, sort_keys=True),)], "value string").coalesce(1).write.text(
-        f"{target.rstrip('/')}/_manifest"
-    )
-    return listing
-
-
-def _local_path(path):
-    """A path without a ``file:`` scheme, so listings from different readers match."""
-    return F.regexp_replace(path, r"^file:(//)?", "")
-
-
-def _strip_scheme(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
-
-
-def _escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
-    return "".join(out)

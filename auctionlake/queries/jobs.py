@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from auctionlake.catalog import Warehouse
 from auctionlake.operators import competitions as CP
+from auctionlake.operators import metadata as MD
+from auctionlake.operators import orders as OR
+from auctionlake.plans import bundle_files as BF
 from auctionlake.plans import bundle_import as BI
 from auctionlake.plans import enrichment as EN
 from auctionlake.plans.ingest import ChainIngest
 from auctionlake.plans.lake import Lake
 from auctionlake.plans.work_history import record_work_history
+from auctionlake.session import fixed, new_run_folder
 from auctionlake.sources.tables import SCOPE
 from auctionlake.streaming import candles as SC
 from auctionlake.streaming import jobs as SJ
@@ -50,20 +54,36 @@ def import_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return BI.import_bundles(spark, data_dir, Lake.fresh(spark, "import"))
 
 
-def write_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export current orders, canonical trades and auction headers of each scope
-    present as one bundle; returns the manifest's file listing."""
+def _export(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Write the current tables of each scope as a bundle under ``target``."""
     w = Warehouse.of(spark, data_dir)
-    lake = Lake.fresh(spark, "export")
+    headers = fixed(CP.normalize_competitions(w.current_competitions))
     datasets = {
-        "orders": w.current_orders.drop("immutable_hash"),
-        "trades": w.canonical_trades.select(
-            "environment", "chain_id", "order_uid", "tx_hash", "log_index", "block_number", "block_hash", "owner",
-            "sell_token", "buy_token", "sell_amount", "buy_amount", "fee_amount",
-        ),
-        "solver_competitions": CP.normalize_competitions(w.current_competitions),
+        "orders": fixed(w.current_orders.drop("immutable_hash")),
+        "order_events": OR.order_status_events(w.orders.accepted),
+        "trades": fixed(w.canonical_trades.drop("observed_at")),
+        "auctions": headers.select(*SCOPE, "auction_id", F.col("auction_block").alias("block_number")),
+        "solver_competitions": headers,
+        "auction_orders": w.auction_orders,
+        "app_data": MD.normalize_app_data(w.tables.api_responses),
     }
-    return BI.export_bundle(spark, datasets, lake.path("bundle"), "all", "all", 0)
+    networks = w.tables.deployments.groupBy(*SCOPE).agg(F.min("chain_key").alias("network"))
+    return BF.write_bundles(spark, datasets, networks, target)
+
+
+def write_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each scope's current tables as a bundle; rows listed per scope and dataset."""
+    return _export(spark, data_dir, new_run_folder(spark, "bundles"))
+
+
+def restore_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each scope's current tables, restore them from the files alone, and return the orders."""
+    target = new_run_folder(spark, "bundles")
+    _export(spark, data_dir, target)
+    return BF.restore_bundles(spark, target, Lake.fresh(spark, "restore")).select(
+        *SCOPE, "order_uid", "owner", "sell_token", "buy_token", "receiver", "sell_amount", "buy_amount", "valid_to", "app_data_hash",
+        "fee_amount", "kind", "partially_fillable", "status", "class", "creation_date", "source",
+    )
 
 
 def enrich_keys(spark: SparkSession, data_dir: str) -> DataFrame:
