@@ -11,6 +11,8 @@ how a backfill runs; a live job uses a processing-time trigger instead.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,10 +43,10 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
     return as_utc(stream)
 
 
-def start_stream(stream: DataFrame, lake: Lake, name: str, batch, every: str | None = None) -> StreamingQuery:
+def start_stream(stream: DataFrame, lake: Lake, name: str, batch, every: str | None = None, mode: str = "append") -> StreamingQuery:
     """Process ``stream`` through ``batch(df, batch_id)``: what is available now, or, with
     ``every`` such as "12 seconds", also all that comes until the query is stopped."""
-    writer = stream.writeStream.foreachBatch(batch).option("checkpointLocation", lake.local_folder(f"stream-{name}"))
+    writer = stream.writeStream.outputMode(mode).foreachBatch(batch).option("checkpointLocation", lake.local_folder(f"stream-{name}"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -97,54 +99,70 @@ def _append_batch(lake: Lake, table: str, rows: DataFrame, batch_id: int) -> Non
     lake.append_new(table, rows.withColumn("batch_id", F.lit(batch_id)), where=F.col("batch_id") == batch_id)
 
 
+def competition_table(lake: Lake, table: str) -> DataFrame:
+    """A competition table as of now: of each auction the rows that the last batch with a document
+    of it wrote. Every such batch wrote one header, so rows that a later document lacks go too."""
+    headers = lake.read("solver_competitions")
+    last = headers.groupBy(*CP.AUCTION_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return lake.read(table).join(last, [*CP.AUCTION_KEY, "batch_id"], "left_semi").drop("batch_id", "row_hash")
+
+
+def store_competitions(lake: Lake, docs: DataFrame, batch_id: int) -> None:
+    """Archive a batch of competition documents, write the tables of the auctions in it anew and
+    register their order uids. Everything derives from the batch and each table skips what it has,
+    so a batch that stopped half-way is completed when it comes again."""
+    lake.append("competition_docs", _new_rows(lake, "competition_docs", docs, DOC_IDENTITY))
+    _append_batch(lake, "raw_api_payloads", MD.archive_api_payloads(docs), batch_id)
+    auctions = CP.parse_competitions(docs).select(*CP.AUCTION_KEY).distinct()
+    landed = CP.parse_competitions(lake.read("competition_docs", docs.limit(0)))
+    touched = fixed(CP.current_competitions(landed.join(auctions, CP.AUCTION_KEY, "left_semi")))
+    orders = CP.explode_auction_orders(touched)
+    for table, rows in (
+        ("solver_competitions", CP.normalize_competitions(touched)),
+        ("competition_solutions", CP.explode_solutions(touched)),
+        ("competition_transactions", CP.explode_competition_transactions(touched)),
+        ("auction_prices", CP.explode_auction_prices(touched)),
+        ("auction_orders", orders),
+    ):
+        _append_batch(lake, table, rows, batch_id)
+    keys = orders.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
+    lake.append("work_items", _new_rows(lake, "work_items", WK.new_key_versions(keys), ["work_id", "revision"]))
+
+
 def competition_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Archive and normalize each new competition document and register its auction's
-    order uids. Returns the auction headers over everything landed."""
-    like = read_table(spark, data_dir, "competition_docs").limit(0)
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        # Everything derives from the batch itself and each table skips what it has, so a
-        # batch that stopped half-way is completed when it comes again.
-        lake.append("competition_docs", _new_rows(lake, "competition_docs", df, DOC_IDENTITY))
-        archive = MD.archive_api_payloads(df)
-        _append_batch(lake, "raw_api_payloads", archive, batch_id)
-        auctions = CP.parse_competitions(df).select(*CP.AUCTION_KEY).distinct()
-        landed = CP.parse_competitions(lake.read("competition_docs", like))
-        touched = fixed(CP.current_competitions(landed.join(auctions, CP.AUCTION_KEY, "left_semi")))
-        orders = CP.explode_auction_orders(touched)
-        for table, rows in (
-            ("solver_competitions", CP.normalize_competitions(touched)),
-            ("competition_solutions", CP.explode_solutions(touched)),
-            ("competition_transactions", CP.explode_competition_transactions(touched)),
-            ("auction_prices", CP.explode_auction_prices(touched)),
-            ("auction_orders", orders),
-        ):
-            _append_batch(lake, table, rows, batch_id)
-        keys = orders.select(*SCOPE, F.lit("order_uid").alias("kind"), F.col("order_uid").alias("key"))
-        versions = WK.new_key_versions(keys)
-        lake.append("work_items", _new_rows(lake, "work_items", versions, ["work_id", "revision"]))
-
-    run_available(table_stream(spark, data_dir, "competition_docs"), lake, "competitions", batch)
-    landed = lake.read("competition_docs", like)
-    return CP.normalize_competitions(CP.current_competitions(CP.parse_competitions(landed))).select(
-        *SCOPE, "auction_id", "tx_hash", "winner"
+    order uids. Returns the auction headers then stored."""
+    run_available(table_stream(spark, data_dir, "competition_docs"), lake, "competitions", partial(store_competitions, lake))
+    return competition_table(lake, "solver_competitions").select(
+        F.col("environment").cast("string").alias("environment"), F.col("chain_id").cast("long").alias("chain_id"), "auction_id", "tx_hash", "winner"
     )
 
 
-def refresh_active_orders(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
-    """Append each batch's order snapshots and status events; returns the active set
-    over every snapshot landed."""
-    like = OR.normalize_orders(read_table(spark, data_dir, "order_docs").limit(0)).accepted
+ORDER_STATUS = SCOPE + ["order_uid", "raw_status"]
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        snapshots = OR.normalize_orders(df).accepted
-        lake.append("orders", _new_rows(lake, "orders", snapshots, SCOPE + ["order_uid", "observed_at", "immutable_hash",
-                                                                          "status", "doc_pos"]))
-        lake.append("order_events", OR.order_status_events(snapshots).withColumn("batch_id", F.lit(batch_id)))
-
-    run_available(table_stream(spark, data_dir, "order_docs"), lake, "orders", batch)
-    current = OR.current_orders(lake.read("orders", like))
-    return OR.active_orders(current).select(*SCOPE, "order_uid", "status")
+
+def latest_by_status(orders: DataFrame) -> DataFrame:
+    """The latest snapshot of each order in each status it was seen in. On a stream this is state
+    that Spark keeps: a batch reads its own snapshots only and gives the rows that it changes."""
+    columns = [c for c in [*OR.ORDER_COLUMNS, "raw_status"] if c not in ORDER_STATUS]
+    latest = F.max_by(F.struct(*columns), F.struct("observed_at", "source_updated_at", "status", "immutable_hash"))
+    return orders.groupBy(*ORDER_STATUS).agg(latest.alias("order")).select(*ORDER_STATUS, "order.*")
+
+
+def store_order_changes(lake: Lake, changed: DataFrame, batch_id: int) -> None:
+    """Store the rows that a batch changed and their status events, once however often it runs."""
+    changed = fixed(changed)
+    _append_batch(lake, "order_states", changed, batch_id)
+    _append_batch(lake, "order_events", OR.order_status_events(changed), batch_id)
+
+
+def refresh_active_orders(spark: SparkSession, data_dir: str, lake: Lake, max_files: int = MAX_FILES) -> DataFrame:
+    """Follow order snapshots: fresh ones replace the order's state and emit status events. Returns
+    the orders whose state is then active."""
+    stream = OR.normalize_orders(table_stream(spark, data_dir, "order_docs", max_files)).accepted
+    start_stream(latest_by_status(stream), lake, "orders", partial(store_order_changes, lake), mode="update").awaitTermination()
+    like = latest_by_status(OR.normalize_orders(read_table(spark, data_dir, "order_docs").limit(0)).accepted)
+    return OR.active_orders(OR.current_orders(lake.read("order_states", like))).select(*SCOPE, "order_uid", "status")
 
 
 def token_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from auctionlake.operators import competitions as CP
 from auctionlake.operators import orders as OR
 from auctionlake.plans.lake import Lake
 from auctionlake.queries import events
@@ -42,7 +43,37 @@ def test_active_orders_stream_survives_restart(spark, tmp_path):
     # Running again with nothing new changes nothing and appends no snapshot twice.
     again = {(r["order_uid"], r["status"]) for r in SJ.refresh_active_orders(spark, str(inputs), lake).collect()}
     assert again == streamed
-    assert lake.read("orders").count() == 9
+    assert lake.read("order_states").count() == 9
+    # Nor does a batch that runs again: its status events are stored once.
+    events = lake.read("order_events").drop("batch_id", "row_hash")
+    assert events.count() == events.distinct().count() == 9
+    number = lake.read("order_states").agg(F.max("batch_id")).first()[0]
+    changed = SJ.latest_by_status(OR.normalize_orders(spark.createDataFrame(second, ENVELOPE)).accepted)
+    SJ.store_order_changes(lake, changed, number)
+    assert (lake.read("order_states").count(), lake.read("order_events").count()) == (9, 9)
+
+
+def test_competition_tables_follow_later_documents(spark, tmp_path):
+    """Two invented auctions; a later document of the first names fewer orders and another winner."""
+    uid = lambda i: order(i, "open")["uid"]
+    a, b, tx = "0x" + "a" * 40, "0x" + "b" * 40, "0x" + "1" * 64
+    body = lambda auction, winner, uids, **more: json.dumps({
+        "auctionId": auction, "solutions": [{"solver": winner, "score": "5", "isWinner": True}], "auction": {"orders": uids, "prices": {a: "1"}}, **more
+    })
+    first = [("p", 1, T0, "competition:tx", tx, body(1, a, [uid(1), uid(2)], transactionHash=tx)), ("p", 1, T0, "competition:tx", tx, body(2, a, [uid(3)]))]
+    second = [("p", 1, T0 + dt.timedelta(hours=1), "competition:tx", tx, body(1, b, [uid(2)]))]
+    lake, batches = Lake(spark, str(tmp_path / "lake")), [spark.createDataFrame(rows, ENVELOPE) for rows in (first, second)]
+    for number in (0, 1, 1):
+        SJ.store_competitions(lake, batches[number], number)
+    current = CP.current_competitions(CP.parse_competitions(batches[0].union(batches[1])))
+    for table, want in (
+        ("solver_competitions", CP.normalize_competitions(current)), ("competition_solutions", CP.explode_solutions(current)),
+        ("competition_transactions", CP.explode_competition_transactions(current)), ("auction_prices", CP.explode_auction_prices(current)),
+        ("auction_orders", CP.explode_auction_orders(current)),
+    ):
+        got = SJ.competition_table(lake, table).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())), table
+    assert {(r.auction_id, r.order_uid) for r in SJ.competition_table(lake, "auction_orders").collect()} == {(1, uid(2)), (2, uid(3))}
 
 
 def test_dedup_key_stream_window(spark, tmp_path):
