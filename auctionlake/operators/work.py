@@ -7,13 +7,16 @@ every retry, so registering a finished key again never reopens it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auctionlake.functions.fingerprint import scoped_key_id
+from auctionlake.operators.market import with_price_as_of
 from auctionlake.operators.versions import latest_by_key
+from auctionlake.session import fixed
 from auctionlake.sources.tables import SCOPE
 
 BACKFILL_KINDS = ("order_uids_batch", "owner_orders_backfill")
@@ -42,8 +45,9 @@ def _distinct_keys(parts: list[DataFrame]) -> DataFrame:
     return out.where(F.col("key").isNotNull() & (F.col("key") != "")).distinct()
 
 
-def keys_from_events(decoded: DataFrame) -> DataFrame:
-    """The lookups each decoded event implies (Interaction implies none)."""
+def keys_from_events(decoded: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The lookups each decoded event implies (Interaction implies none), once for each value of
+    the columns to ``carry``."""
     name = F.col("event_name")
 
     def arg(path: str) -> Column:
@@ -86,8 +90,33 @@ def keys_from_events(decoded: DataFrame) -> DataFrame:
             F.array(pair("owner", arg("$.owner"))),
         )
     )
-    rows = decoded.select(*SCOPE, F.inline(pairs))
-    return _distinct_keys([_key_rows(rows, F.col("kind"), F.col("key"))])
+    rows = decoded.select(*SCOPE, *carry, F.inline(pairs))
+    return _distinct_keys([rows.withColumn("key", F.lower("key"))])
+
+
+def passing_sights(sights: DataFrame, hours: int = 24) -> DataFrame:
+    """The sights (scope, kind, key, seen_at) that pass a window: the first of each key, then each
+    first one at least ``hours`` after the last that passed.
+
+    Every sight points to the first one that could pass after it. The chain from a key's first sight
+    is then followed in steps that double each round, so a thousand sights of a key that pass take
+    ten rounds, and no key's sights are ever gathered in one row.
+    """
+    # The next sight is the latest known "price" when time runs backwards.
+    micros = F.unix_micros("seen_at")
+    token = F.concat_ws("|", "kind", "key").alias("token")
+    known = sights.select(*SCOPE, token, F.timestamp_micros(-micros).alias("observed_at"), micros.cast("double").alias("price"))
+    wanted = sights.select(*KEY_COLUMNS, token, "seen_at", F.timestamp_micros(-micros - hours * 3_600_000_000).alias("at"))
+    following = F.timestamp_micros(F.col("price").cast("long")).alias("next")
+    jumps = fixed(with_price_as_of(wanted, known).where("price is not null").select(*KEY_COLUMNS, "seen_at", following))
+    passed = fixed(sights.groupBy(*KEY_COLUMNS).agg(F.min("seen_at").alias("seen_at")))
+    while True:
+        more = fixed(passed.join(jumps, [*KEY_COLUMNS, "seen_at"]).select(*KEY_COLUMNS, F.col("next").alias("seen_at")))
+        if more.isEmpty():
+            return passed
+        passed = passed.unionByName(more)
+        onward = jumps.select(*KEY_COLUMNS, F.col("seen_at").alias("next"), F.col("next").alias("after"))
+        jumps = fixed(jumps.join(onward, [*KEY_COLUMNS, "next"]).select(*KEY_COLUMNS, "seen_at", F.col("after").alias("next")))
 
 
 def keys_from_documents(orders: DataFrame, auction_orders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ at a height with logs fails and keeps its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auctionlake.operators import chain_state as CS
@@ -235,26 +235,23 @@ class ChainIngest:
         return self.write_decoded(self.decode(deployments, logs, landed))
 
     def rescan(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
-        """Re-land every header of each scope's finality window and report, per height,
-        the current hash and how many distinct logs it retracts."""
-        headers, logs = self.land_headers(raw_headers), self.land_logs(raw_logs)
-        safe = CS.safe_heads(deployments, headers).where(F.col("safe_block").isNotNull())
-        windows = safe.select(
-            *SCOPE,
-            F.greatest(F.col("safe_block") - F.col("finality_blocks") + 1, F.lit(0).cast("bigint")).alias("from_block"),
-            F.col("safe_block").alias("to_block"),
-        )
-        current = CS.current_block_headers(_in_range(headers, windows))
-        self.lake.append("rescanned_blocks", current.withColumn("rescanned_at", F.current_timestamp()))
-        in_window = _in_range(logs, windows).select(*SCOPE, "block_number", "transaction_hash", "log_index", "block_hash")
-        heights = in_window.select(*SCOPE, "block_number").unionByName(current.select(*SCOPE, "block_number")).distinct()
-        logs_at = in_window.distinct().withColumnRenamed("block_hash", "log_hash")
-        joined = heights.join(current.select(*SCOPE, "block_number", "block_hash"), SCOPE + ["block_number"], "left")
-        stale = logs_at.join(joined, SCOPE + ["block_number"]).where(
-            F.col("block_hash").isNull() | (F.col("log_hash") != F.col("block_hash"))
-        )
-        counts = stale.groupBy(*SCOPE, "block_number").agg(F.count(F.lit(1)).alias("retracted_logs"))
-        return joined.join(counts, SCOPE + ["block_number"], "left").select(
-            *SCOPE, "block_number", "block_hash", F.coalesce("retracted_logs", F.lit(0).cast("bigint")).alias("retracted_logs")
-        )
-
+        """Take in each enabled scope's finality window again: its highest ``finality_blocks`` heights,
+        up to the safe head, that hold a header or a log. Headers and logs there are landed and
+        decoded anew and their keys registered; checkpoints stay. Returns per height the current
+        hash, NULL without a header, and how many distinct logs it retracts."""
+        height = SCOPE + ["block_number"]
+        headers, logs = RPC.land_block_headers(raw_headers).accepted, RPC.land_rpc_logs(raw_logs).accepted
+        safe = self.lake_materialize("_safe", CS.safe_heads(deployments, headers).select(*SCOPE, "safe_block", "finality_blocks"))
+        deepest = safe.agg(F.max("finality_blocks")).first()[0] or 0
+        held = headers.select(*height).unionByName(logs.select(*height)).distinct().join(F.broadcast(safe), SCOPE)
+        # A fixed limit lets each task pass on only its highest heights of a scope.
+        place = F.row_number().over(Window.partitionBy(*SCOPE).orderBy(F.desc("block_number")))
+        held = held.where("block_number <= safe_block").withColumn("place", place).where(F.col("place") <= deepest)
+        window = self.lake_materialize("_window", held.where("place <= finality_blocks").select(*height))
+        bounds = window.groupBy(*SCOPE).agg(F.min("block_number").alias("from_block"), F.max("block_number").alias("to_block")).collect()
+        landed, again = self.land_headers(raw_headers, bounds), self.land_logs(raw_logs, bounds)
+        self.write_decoded(self.decode(deployments, again, landed))
+        current = window.join(CS.current_block_headers(landed).select(*height, "block_hash"), height, "left")
+        found = again.select(*height, "transaction_hash", "log_index", F.col("block_hash").alias("log_hash")).distinct()
+        stale = found.join(current, height).where("log_hash != block_hash").groupBy(*height).agg(F.count(F.lit(1)).alias("retracted_logs"))
+        return current.join(stale, height, "left").select(*height, "block_hash", F.coalesce("retracted_logs", F.lit(0).cast("bigint")).alias("retracted_logs"))

@@ -11,6 +11,7 @@ from auctionlake.catalog import Warehouse
 from auctionlake.operators import competitions as CP
 from auctionlake.operators import metadata as MD
 from auctionlake.operators import orders as OR
+from auctionlake.operators import work as WK
 from auctionlake.plans import bundle_files as BF
 from auctionlake.plans import bundle_import as BI
 from auctionlake.plans import enrichment as EN
@@ -87,8 +88,11 @@ def restore_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve keys against landed responses until no new key appears."""
-    return EN.enrich_keys(spark, data_dir)
+    """Resolve open keys against landed responses until no new key appears."""
+    w = Warehouse.of(spark, data_dir)
+    t = w.tables
+    documents = (t.order_docs, t.trade_docs, t.competition_docs, t.api_responses)
+    return EN.enrich(Lake.fresh(spark, "enrich"), WK.keys_from_events(w.decoded.accepted), t.fetch_attempts, *documents)
 
 
 def work_item_history(spark: SparkSession, data_dir: str) -> DataFrame:

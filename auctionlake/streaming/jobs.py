@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auctionlake.operators import competitions as CP
+from auctionlake.operators import decode as DE
 from auctionlake.operators import metadata as MD
 from auctionlake.operators import orders as OR
+from auctionlake.operators import registry as RG
 from auctionlake.operators import work as WK
+from auctionlake.operators.joins import BROADCAST_ROW_LIMIT
 from auctionlake.plans.ingest import ChainIngest, _new_rows
 from auctionlake.plans.lake import Lake
 from auctionlake.session import fixed
@@ -194,32 +197,23 @@ def token_stream(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     )
 
 
-def _passing(times: str, last: str, hours: int) -> str:
-    """SQL for the times of a sorted list that pass: each more than ``hours`` after the one
-    that passed before it, ``last`` being that of earlier batches."""
-    start = f"named_struct('last', {last}, 'passed', cast(array() as array<timestamp>))"
-    step = (
-        f"case when s.last is null or t > s.last + interval {hours} hours "
-        "then named_struct('last', t, 'passed', array_append(s.passed, t)) else s end"
-    )
-    return f"aggregate({times}, {start}, (s, t) -> {step}, s -> s.passed)"
-
-
 def dedup_key_stream(spark: SparkSession, data_dir: str, lake: Lake, hours: int = 24) -> DataFrame:
-    """Attempted keys as a stream, deduplicated within a finite window: a repeat of a key
-    within ``hours`` of the last sight that passed is dropped, a later one passes, be it in
-    the same batch or another. What passed is read back from the lake, so a batch that is
-    replayed adds nothing."""
-    like = WK.with_work_id(
-        read_table(spark, data_dir, "fetch_attempts").limit(0).select(*SCOPE, "kind", F.lower("key").alias("key"), "observed_at")
-    )
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        keys = WK.with_work_id(df.select(*SCOPE, "kind", F.lower("key").alias("key"), "observed_at"))
-        sights = keys.groupBy("work_id", *SCOPE, "kind", "key").agg(F.sort_array(F.collect_set("observed_at")).alias("sights"))
-        passed = lake.read("discovered_keys", like).groupBy("work_id").agg(F.max("observed_at").alias("last"))
-        fresh = sights.join(passed, "work_id", "left").withColumn("observed_at", F.explode(F.expr(_passing("sights", "last", hours))))
-        lake.append("discovered_keys", fresh.select(*like.columns))
-
-    run_available(table_stream(spark, data_dir, "fetch_attempts"), lake, "keys", batch)
-    return lake.read("discovered_keys", like).select("work_id", *SCOPE, "kind", "key", "observed_at")
+    """Follow keys as lookups are tried and as logs name them, and return the sights that pass: a
+    repeat within ``hours`` of the last sight that passed is held back. Sights are stored as they
+    come and judged by their own times, so late rows and restarts lead to the same result."""
+    registry = RG.Registry(spark, read_table(spark, data_dir, "deployments"))
+
+    def attempted(df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*SCOPE, "kind", F.lower("key").alias("key"), F.col("observed_at").alias("seen_at"))
+        _append_batch(lake, "attempted_keys", rows.distinct(), batch_id)
+
+    def logged(df: DataFrame) -> DataFrame:
+        routed = DE.route_logs(RPC.land_rpc_logs(df).accepted, registry.events, registry.n_rows <= BROADCAST_ROW_LIMIT)
+        found = DE.decode_args(routed, registry.specs).accepted.withColumnRenamed("observed_at", "seen_at")
+        return WK.keys_from_events(found, carry=["seen_at"]).select(*SCOPE, "kind", "key", "seen_at")
+
+    run_available(table_stream(spark, data_dir, "fetch_attempts"), lake, "keys", attempted)
+    run_available(table_stream(spark, data_dir, "rpc_logs"), lake, "logged-keys", lambda df, n: _append_batch(lake, "logged_keys", logged(df), n))
+    like = spark.createDataFrame([], "environment string, chain_id long, kind string, key string, seen_at timestamp")
+    sights = lake.read("attempted_keys", like).unionByName(lake.read("logged_keys", like)).distinct()
+    return WK.passing_sights(fixed(sights), hours)

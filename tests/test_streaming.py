@@ -2,11 +2,13 @@
 
 import datetime as dt
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from auctionlake.operators import competitions as CP
 from auctionlake.operators import orders as OR
+from auctionlake.operators import work as WK
 from auctionlake.plans.lake import Lake
 from auctionlake.queries import events
 from auctionlake.session import checkpoint_root
@@ -76,24 +78,35 @@ def test_competition_tables_follow_later_documents(spark, tmp_path):
     assert {(r.auction_id, r.order_uid) for r in SJ.competition_table(lake, "auction_orders").collect()} == {(1, uid(2)), (2, uid(3))}
 
 
-def test_dedup_key_stream_window(spark, tmp_path):
-    checkpoint_root(spark)
-    inputs = tmp_path / "in"
-    schema = ("environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
-              "outcome string, error string")
-    rows = [("p", 1, T0, "owner", "0xAA", 1, "error", "x"),
-            ("p", 1, T0 + dt.timedelta(hours=2), "owner", "0xaa", 2, "ok", ""),
-            ("p", 1, T0 + dt.timedelta(days=3), "owner", "0xaa", 1, "ok", "")]
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(inputs / "fetch_attempts.parquet"))
+def test_sights_that_pass_equal_a_walk_in_order_of_time(spark):
+    rng = random.Random(3)
+    hours = {key: sorted({rng.randrange(0, span) / 4 for _ in range(n)}) for key, span, n in (("a", 9000, 800), ("b", 40, 9), ("c", 1000, 5), ("d", 1, 1), ("e", 480, 60))}
+    hours["f"] = [0.0, 24.0, 47.75, 48.0]
+    want = set()
+    for key, times in hours.items():
+        last = None
+        for time in times:
+            if last is None or time >= last + 24:
+                want.add((key, T0 + dt.timedelta(hours=time)))
+                last = time
+    rows = [("p", 1, "owner", key, T0 + dt.timedelta(hours=time)) for key, times in hours.items() for time in times]
+    got = WK.passing_sights(spark.createDataFrame(rows, "environment string, chain_id long, kind string, key string, seen_at timestamp"))
+    assert sorted((r.key, r.seen_at) for r in got.collect()) == sorted(want)
+
+
+def test_key_stream_counts_late_rows_at_their_own_time(spark, data_root, tmp_path):
+    inputs, schema = tmp_path / "in", ("environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, outcome string, error string")
+    for table in ("rpc_logs", "deployments"):
+        rows = spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet")
+        rows.limit(0 if table == "rpc_logs" else 1000).coalesce(1).write.parquet(f"{inputs}/{table}.parquet")
+    row = lambda hours, key: ("p", 1, T0 + dt.timedelta(hours=hours), "owner", key, 1, "ok", "")
     lake = Lake(spark, str(tmp_path / "lake"))
-    seen = sorted(r["observed_at"] for r in SJ.dedup_key_stream(spark, str(inputs), lake).collect())
-    assert seen == [T0, T0 + dt.timedelta(days=3)]
-    # In a later file, a repeat within a day of the last that passed is dropped, another passes.
-    later = [("p", 1, T0 + dt.timedelta(days=3, hours=h), "owner", "0xaa", 1, "ok", "") for h in (5, 30)]
-    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(str(inputs / "fetch_attempts.parquet"))
-    out = SJ.dedup_key_stream(spark, str(inputs), lake)
-    assert sorted(r["observed_at"] for r in out.collect()) == [*seen, T0 + dt.timedelta(days=3, hours=30)]
-    assert out.select(F.countDistinct("work_id")).first()[0] == 1
+    passed = []
+    for batch in ([row(10, "0xAA"), row(40, "0xaa"), row(12, "0xaa")], [row(0, "0xaa"), row(25, "0xaA")]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{inputs}/fetch_attempts.parquet")
+        out = SJ.dedup_key_stream(spark, str(inputs), lake).collect()
+        passed.append(sorted((r.key, (r.seen_at - T0).total_seconds() / 3600) for r in out))
+    assert passed == [[("0xaa", 10), ("0xaa", 40)], [("0xaa", 0), ("0xaa", 25)]]
 
 
 def test_no_log_is_lost_between_files(spark, data_root, tmp_path):
