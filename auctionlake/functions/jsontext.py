@@ -68,3 +68,9 @@ def is_json_text_string(text: Column) -> Column:
     strings arrive unquoted from a string slot)."""
     t = F.trim(text)
     return ~(t.startswith("{") | t.startswith("["))
+
+
+def is_empty_array(text: Column | str) -> Column:
+    """Whether the text is a JSON array without elements."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(c.rlike(r"^\s*\[\s*\]\s*\z"), F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from auctionlake.functions import amounts
 from auctionlake.functions import hexcols as H
 from auctionlake.functions.fingerprint import json_array, json_bool, json_number, json_object, json_string, sha256_hex
-from auctionlake.functions.jsontext import objects_of, parse_object
+from auctionlake.functions.jsontext import is_empty_array, objects_of, parse_object
 from auctionlake.functions.timestamps import parse_iso
 from auctionlake.operators.versions import latest_by_key
 from auctionlake.sources.tables import SCOPE, Split
@@ -93,14 +93,16 @@ ORDER_COLUMNS = [
 def order_objects(docs: DataFrame) -> DataFrame:
     """One row per order object in the documents, with its position in the page:
     ``o`` (all members as text), ``doc_pos`` and the document's envelope columns.
-    Bodies that are neither an object nor an array give one row with ``o`` NULL."""
+    Bodies that are neither an object nor an array give one row with ``o`` NULL and the whole
+    body as ``obj``."""
     return docs.select(
         *SCOPE,
         "observed_at",
         "endpoint",
         "source_key",
+        "payload",
         F.posexplode_outer(objects_of("payload")).alias("doc_pos", "obj"),
-    ).withColumn("o", parse_object("obj", ORDER_FIELDS))
+    ).withColumns({"o": parse_object("obj", ORDER_FIELDS), "obj": F.when(F.col("doc_pos").isNull(), F.col("payload")).otherwise(F.col("obj"))}).drop("payload")
 
 
 def uid_owner(uid: Column) -> Column:
@@ -171,7 +173,7 @@ def normalize_orders(docs: DataFrame, source: str = "api") -> Split:
     observation time. The app-data hash is ``appDataHash``, else ``appData``, kept
     (lowercased) only when it is 66 characters long, like a ``0x`` 32-byte hash.
     """
-    objs = order_objects(docs)
+    objs = order_objects(docs.where(~is_empty_array("payload")))
 
     def o(name: str) -> Column:
         return F.col("o").getField(name)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from auctionlake.functions import amounts
 from auctionlake.functions import hexcols as H
 from auctionlake.functions.fingerprint import canonical_json, json_string
-from auctionlake.functions.jsontext import array_elements, parse_object
+from auctionlake.functions.jsontext import array_elements, is_empty_array, parse_object
 from auctionlake.functions.timestamps import parse_iso
 from auctionlake.operators.orders import _first_failure, _int_text
 from auctionlake.operators.versions import latest_by_key
@@ -58,14 +58,16 @@ API_TRADE_COLUMNS = [
 
 
 def trade_elements(docs: DataFrame) -> DataFrame:
-    """One row per element of each trade list (``t``: members as text)."""
-    return docs.select(
+    """One row per element of each trade list (``t``: members as text). A body that is no list
+    gives one row with ``t`` NULL and the whole body as ``elem``; an empty list gives none."""
+    return docs.where(~is_empty_array("payload")).select(
         *SCOPE,
         "observed_at",
         "endpoint",
         "source_key",
+        "payload",
         F.posexplode_outer(array_elements("payload")).alias("doc_pos", "elem"),
-    ).withColumn("t", parse_object("elem", TRADE_FIELDS))
+    ).withColumns({"t": parse_object("elem", TRADE_FIELDS), "elem": F.when(F.col("doc_pos").isNull(), F.col("payload")).otherwise(F.col("elem"))}).drop("payload")
 
 
 def _fees(t: Column) -> Column:

@@ -17,7 +17,9 @@ from auctionlake.plans import bundle_import as BI
 from auctionlake.plans import enrichment as EN
 from auctionlake.plans.ingest import ChainIngest
 from auctionlake.plans.lake import Lake
+from auctionlake.plans.quarantine import quarantine
 from auctionlake.plans.work_history import record_work_history
+from auctionlake.queries.bundles import BundleViews
 from auctionlake.session import fixed, new_run_folder
 from auctionlake.sources.tables import SCOPE
 from auctionlake.streaming import candles as SC
@@ -129,3 +131,17 @@ def dedup_key_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles per token pair from headers and logs read as streams."""
     return SC.pair_candles(spark, data_dir, Lake.fresh(spark, "stream-candles"))
+
+
+def quarantine_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every record that intake refuses into quarantine; records per scope and stage."""
+    w, bundles = Warehouse.of(spark, data_dir), BundleViews(spark, data_dir)
+    return quarantine(Lake.fresh(spark, "quarantine"), {
+        "land_rpc_logs": w.landed_logs,
+        "land_block_headers": w.landed_headers,
+        "decode_logs": w.decoded,
+        "normalize_orders": w.orders,
+        "normalize_api_trades": w.api_trades,
+        "import_orders": bundles.adapt("orders"),
+        "import_trades": bundles.adapt("trades"),
+    })
