@@ -28,6 +28,11 @@ def _committed(rows: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return rows.join(ckpt, SCOPE).where(F.col("block_number") <= F.col("__ckpt")).drop("__ckpt")
 
 
+def committed_rows(rows: DataFrame, current_headers: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Rows of any version on the current fork and at or below the checkpoint."""
+    return _committed(_on_current_fork(rows, current_headers), checkpoints)
+
+
 def canonical_logs(landed_logs: DataFrame, current_headers: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Landed logs whose latest version is not removed, on the current fork and committed."""
     latest = latest_by_key(

@@ -25,6 +25,11 @@ def fills(canonical_trades: DataFrame) -> DataFrame:
     return rows.where((F.col("source") != "api") | (F.col("log_index") != 0) | (F.col("__rows") == 1)).drop("__rows")
 
 
+def seconds_to_fill() -> Column:
+    """Whole seconds from ``creation_date`` to ``first_trade_at``, rounded down."""
+    return F.floor((F.unix_micros("first_trade_at") - F.unix_micros("creation_date")) / 1_000_000).cast("long")
+
+
 def order_execution(trades: DataFrame, orders: DataFrame, auction_orders: DataFrame) -> DataFrame:
     """One row per order with a trade: exact amounts, gain over the limit price, auctions that
     listed it and time to the first fill.
@@ -40,7 +45,6 @@ def order_execution(trades: DataFrame, orders: DataFrame, auction_orders: DataFr
     )
     listed = auction_orders.select(*AUCTION, "order_uid").distinct().groupBy(*ORDER).agg(F.count(F.lit(1)).alias("auctions"))
     rows = orders.select(*ORDER, "kind", "sell_amount", "buy_amount", "creation_date").join(filled, ORDER).join(listed, ORDER, "left")
-    wait = F.unix_micros("first_trade_at") - F.unix_micros("creation_date")
     at_least = A.ratio("sold", "buy_amount", "sell_amount", up=True)
     at_most = A.ratio("bought", "sell_amount", "buy_amount")
     return rows.select(
@@ -51,7 +55,7 @@ def order_execution(trades: DataFrame, orders: DataFrame, auction_orders: DataFr
         F.when(F.col("kind") == "sell", A.minus("bought", at_least)).when(F.col("kind") == "buy", A.minus(at_most, "sold")).alias("surplus"),
         F.coalesce("auctions", F.lit(0).cast("long")).alias("auctions"),
         "first_trade_at",
-        F.floor(wait / 1_000_000).cast("long").alias("seconds_to_fill"),
+        seconds_to_fill().alias("seconds_to_fill"),
     )
 
 
