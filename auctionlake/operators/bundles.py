@@ -18,7 +18,7 @@ from auctionlake.functions import hexcols as H
 from auctionlake.functions.fingerprint import canonical_json, json_string, sha256_hex
 from auctionlake.functions.jsontext import parse_object
 from auctionlake.functions.timestamps import parse_iso
-from auctionlake.operators.orders import _first_failure, _int_text, immutable_hash, uid_owner, uid_valid_to
+from auctionlake.operators.orders import _first_failure, _int_text, immutable_hash, immutable_record, uid_owner, uid_valid_to
 from auctionlake.sources.tables import SCOPE, Split
 
 DATASETS = (
@@ -480,6 +480,26 @@ def classify_order_imports(imported: DataFrame, current_orders: DataFrame) -> Da
     )
 
 
+def conflicting_orders(classified: DataFrame, imported: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """The conflicts among ``classified`` rows, with the fixed terms of the known order and of the
+    imported one as JSON, so that they can be judged side by side.
+
+    ``known_orders`` hold every version an import was compared with; ``existing_payload`` is NULL
+    where that version is not among them.
+    """
+    terms = ("order_uid", "owner", "sell_token", "buy_token", "receiver", "sell_amount", "buy_amount", "valid_to", "app_data_hash", "kind", "partially_fillable")
+    payload = immutable_record(*map(F.col, terms))
+    conflicts = classified.where(F.col("outcome") == "conflict")
+    incoming = imported.select(*ROW_KEY, payload.alias("incoming_payload"))
+    version = SCOPE + ["order_uid", "existing_hash"]
+    known = known_orders.select(*SCOPE, "order_uid", F.col("immutable_hash").alias("existing_hash"), payload.alias("existing_payload"))
+    known = known.groupBy(*version).agg(F.min("existing_payload").alias("existing_payload"))
+    return conflicts.join(incoming, ROW_KEY).join(known, version, "left").select(
+        *ROW_KEY, *SCOPE, F.lit("orders").alias("dataset"), F.col("order_uid").alias("record_key"),
+        "conflict_type", "existing_hash", "incoming_hash", "existing_payload", "incoming_payload",
+    )
+
+
 def archive_export_rows(manifests: DataFrame, rows: DataFrame) -> DataFrame:
     """Every bundle row (rejected ones included) as canonical JSON keyed by its hash."""
     scoped = manifests.select("bundle_id", *SCOPE)

@@ -124,7 +124,7 @@ def _bool_text(col: Column) -> Column:
     return F.when(F.lower(F.trim(col)) == "true", F.lit(True)).when(F.lower(F.trim(col)) == "false", F.lit(False))
 
 
-def immutable_hash(
+def immutable_record(
     uid: Column,
     owner: Column,
     sell_token: Column,
@@ -137,26 +137,29 @@ def immutable_hash(
     kind: Column,
     partially_fillable: Column,
 ) -> Column:
-    """SHA-256 of the sorted-key compact JSON of an order's eleven immutable fields."""
-    return sha256_hex(
-        json_object(
-            {
-                "appDataHash": json_string(app_data_hash),
-                "buyAmount": json_string(buy_amount_text),
-                "buyToken": json_string(buy_token),
-                "kind": json_string(kind),
-                "owner": json_string(owner),
-                "partiallyFillable": json_bool(partially_fillable),
-                "receiver": json_string(receiver),
-                "sellAmount": json_string(sell_amount_text),
-                "sellToken": json_string(sell_token),
-                "uid": json_string(uid),
-                "validTo": json_number(valid_to),
-            }
-        )
+    """Sorted-key compact JSON of an order's eleven immutable fields."""
+    return json_object(
+        {
+            "appDataHash": json_string(app_data_hash),
+            "buyAmount": json_string(buy_amount_text),
+            "buyToken": json_string(buy_token),
+            "kind": json_string(kind),
+            "owner": json_string(owner),
+            "partiallyFillable": json_bool(partially_fillable),
+            "receiver": json_string(receiver),
+            "sellAmount": json_string(sell_amount_text),
+            "sellToken": json_string(sell_token),
+            "uid": json_string(uid),
+            "validTo": json_number(valid_to),
+        }
     )
 
 
+def immutable_hash(*fields: Column) -> Column:
+    """SHA-256 of an order's :func:`immutable_record`."""
+    return sha256_hex(immutable_record(*fields))
+
+
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for ok, reason in checks:

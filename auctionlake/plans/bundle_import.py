@@ -54,10 +54,9 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     orders = views.adapt("orders").accepted
     accepted = orders.join(classified.where(F.col("outcome") == "accepted").select(*BD.ROW_KEY), BD.ROW_KEY, "left_semi")
     append_rows(lake, "orders", accepted)
-    conflicts = classified.where(F.col("outcome") == "conflict").join(orders.select(*BD.ROW_KEY), BD.ROW_KEY).select(
-        *BD.ROW_KEY, *SCOPE, F.lit("orders").alias("dataset"), F.col("order_uid").alias("record_key"),
-        "conflict_type", "existing_hash", "incoming_hash", F.current_timestamp().alias("detected_at"),
-    )
+    # What was just imported is known too: a later row of the same order may conflict with it.
+    compared = base.w.current_orders.unionByName(lake.read("orders", imported_like), allowMissingColumns=True)
+    conflicts = BD.conflicting_orders(classified, orders, compared).withColumn("detected_at", F.current_timestamp())
     append_rows(lake, "import_conflicts", conflicts)
     for dataset in BD.DATASETS:
         if dataset != "orders":

@@ -101,6 +101,10 @@ def test_bundle_audit_and_order_conflicts(spark):
     known = spark.createDataFrame([], "environment string, chain_id bigint, order_uid string, immutable_hash string")
     outcomes = sorted((r["row_index"], r["outcome"]) for r in BD.classify_order_imports(imported, known).collect())
     assert outcomes == [(0, "accepted"), (1, "conflict"), (2, "duplicate")]
+    conflict = BD.conflicting_orders(BD.classify_order_imports(imported, known), imported, imported).collect()
+    assert [(r["row_index"], r["record_key"]) for r in conflict] == [(1, u)]
+    old, new = (json.loads(conflict[0][name]) for name in ("existing_payload", "incoming_payload"))
+    assert (old["buyAmount"], new["buyAmount"]) == ("90", "80") and {**old, "buyAmount": "80"} == new
 
 
 def test_reorg_retracts_rpc_trades(spark):
