@@ -16,7 +16,7 @@ MARGIN = 4
 WINDOW = 18
 # Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
 UNSPACED = r"[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 100_000
 
 
 def _token_hashes(text: str) -> Column:
@@ -46,7 +46,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_identity: floa
     Columns: doc_id, item_id, first_token and last_token (where in the document, from 0),
     hits (positions confirmed) and identity (the best share of equal tokens).
 
-    The benchmark is the query set: it is joined in blocks of about a million tokens, each
+    The benchmark is the query set: it is joined in blocks of about 100,000 tokens, each
     small enough to broadcast, however many there are. Null texts have no tokens. Items
     shorter than 8 tokens match nothing: so few words recur by chance.
     Repeated rows count as one; rows with a null id share one result. Other columns are

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from auctionlake.llm import decontaminate
 from auctionlake.llm.decontaminate import benchmark_overlaps
 
 
@@ -89,3 +90,13 @@ def test_finds_what_a_search_of_all_places_finds(spark):
     frames = [spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
     got = {(r.doc_id, r.item_id) for r in benchmark_overlaps(*frames).collect()}
     assert got == want and 0 < len(want) < 250
+
+
+def test_blocks_of_the_benchmark_change_nothing(spark, monkeypatch):
+    items = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(4)]
+    docs = [(i, f"before {text} after") for i, text in items] + [(9, "none of these words is in any item at all")]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, decontaminate.benchmark_overlaps(*frames).collect()))
+    monkeypatch.setattr(decontaminate, "BLOCK_TOKENS", 30)
+    assert [row[:2] for row in whole] == [(i, i) for i in range(4)]
+    assert sorted(map(tuple, decontaminate.benchmark_overlaps(*frames).collect())) == whole
