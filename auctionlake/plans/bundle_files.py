@@ -18,7 +18,7 @@ from auctionlake.operators import bundles as BD
 from auctionlake.operators.joins import small
 from auctionlake.operators.versions import latest_by_key
 from auctionlake.plans.bundle_import import FILE_KEY, append_rows
-from auctionlake.plans.lake import Lake
+from auctionlake.plans.lake import Lake, gathered
 from auctionlake.queries.bundles import ADAPTERS
 from auctionlake.session import fixed
 from auctionlake.sources.tables import SCOPE
@@ -62,7 +62,7 @@ def write_bundles(spark: SparkSession, datasets: dict[str, DataFrame], networks:
     run = uuid.uuid4().hex
     for name, rows in datasets.items():
         placed = rows.select("*", _bundle_id(run).alias("bundle"), F.lit(name).alias("dataset"))
-        placed.write.mode("append").option("compression", "zstd").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("bundle", "dataset").parquet(target)
+        gathered(placed, ["bundle", "dataset"]).write.mode("append").option("compression", "zstd").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("bundle", "dataset").parquet(target)
     place = "bundle=([^/]+)/(dataset=([^/]+)/.*)$"
     files = _contents(spark, target).join(_row_counts(spark, target), "file").select(
         F.regexp_extract("file", place, 1).alias("bundle_id"),

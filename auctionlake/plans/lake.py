@@ -20,14 +20,21 @@ from auctionlake.sources.tables import SCOPE
 
 
 # Tables with a block height are also partitioned by height bucket, so reads limited to
-# a block range skip every other folder.
-BLOCK_BUCKET = 100_000
+# a block range skip every other folder. A fast chain adds a few hundred thousand blocks a
+# day: smaller buckets would make writes spend their time on opening tiny files.
+BLOCK_BUCKET = 1_000_000
 
 
 def block_bucket(col: Column) -> Column:
     return F.floor(col / F.lit(BLOCK_BUCKET)).cast("bigint")
 
 
+def gathered(df: DataFrame, parts: list[str]) -> DataFrame:
+    """``df`` with the rows of a folder brought together before it is partitioned by ``parts``, so
+    that a write makes a few files a folder and not one from each task. Large folders stay split."""
+    return df.hint("rebalance", *parts) if parts else df
+
+
 class Lake:
     """Parquet tables under ``root``."""
 
@@ -68,7 +75,7 @@ class Lake:
         Earlier generations are left in place for readers still using them."""
         target = f"{self.root}/{table}__gen{self._generation(table) + 1}"
         out, parts = self._partitioned(df.drop("block_bucket"))
-        writer = out.write.mode("errorifexists").option("compression", "zstd")
+        writer = gathered(out, parts).write.mode("errorifexists").option("compression", "zstd")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(target)
@@ -89,7 +96,7 @@ class Lake:
 
     def append(self, table: str, df: DataFrame) -> None:
         out, parts = self._partitioned(df)
-        writer = out.write.mode("append").option("compression", "zstd")
+        writer = gathered(out, parts).write.mode("append").option("compression", "zstd")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
