@@ -9,7 +9,6 @@ whole, while the others go on.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +67,9 @@ def write_bundles(spark: SparkSession, datasets: dict[str, DataFrame], networks:
         F.regexp_extract("file", place, 1).alias("bundle_id"),
         F.struct(F.regexp_extract("file", place, 3).alias("dataset"), F.regexp_extract("file", place, 2).alias("path"), "rows", "sha256").alias("file"),
     )
-    scopes = reduce(DataFrame.unionByName, (rows.select(*SCOPE) for rows in datasets.values())).distinct()
+    # The files tell which scopes have rows; no dataset is computed again for it.
+    written = spark.read.schema("environment string, chain_id bigint").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    scopes = written.parquet(target).distinct()
     created = datasets["orders"].groupBy(*SCOPE).agg(
         *[F.date_format(edge("creation_date"), MICROSECONDS).alias(name) for edge, name in ((F.min, "orders_created_from"), (F.max, "orders_created_to"))]
     )

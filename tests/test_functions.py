@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from auctionlake.functions import abi as A
 from auctionlake.functions import amounts
 from auctionlake.functions.fingerprint import canonical_json, scoped_key_id
-from auctionlake.operators.orders import immutable_hash
+from auctionlake.functions.once import computed_once
+from auctionlake.operators.orders import immutable_hash, normalize_orders
+from auctionlake.operators.trades import normalize_api_trades
+from auctionlake.sources.rpc import land_rpc_logs
 
 UINT256_MAX = 2**256 - 1
 
@@ -92,3 +95,24 @@ def test_canonical_json_matches_python(spark):
     got = [r[0] for r in spark.createDataFrame([(d,) for d in docs], "d string").select(canonical_json("d")).collect()]
     exp = [json.dumps(json.loads(d), sort_keys=True, separators=(",", ":")) if d and d[0] == "{" else None for d in docs]
     assert got == exp
+
+
+def test_sums_of_one_amount_or_none(spark):
+    rows = [(["0042"],), ([None],), ([],), (None,), ([str(UINT256_MAX)],), (["1", "2"],)]
+    got = [r[0] for r in spark.createDataFrame(rows, "a array<string>").select(amounts.sum_amounts(F.col("a"))).collect()]
+    assert got == ["42", "0", "0", "0", str(UINT256_MAX), "3"]
+
+
+def test_costly_values_are_compiled_and_computed_once(spark):
+    docs = spark.createDataFrame([], "environment string, chain_id bigint, observed_at timestamp, endpoint string, source_key string, payload string")
+    logs = spark.createDataFrame(
+        [], "environment string, chain_id bigint, observed_at timestamp, address string, topics array<string>, data string, "
+        "blockNumber string, blockHash string, transactionHash string, transactionIndex string, logIndex string, removed boolean"
+    )
+    for rows in (normalize_orders(docs), normalize_api_trades(docs), land_rpc_logs(logs)):
+        plan = rows.accepted._jdf.queryExecution().analyzed().toString()
+        generators = [line for line in plan.splitlines() if "Generate inline" in line]
+        # A generator interprets what it is given, so it gets finished values.
+        assert generators and not any("lower(" in line for line in generators)
+    plan = computed_once(spark.range(5), ["id"], F.sha2(F.col("id").cast("string"), 256).alias("h")).where("h > 'a'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 1

@@ -149,3 +149,18 @@ def test_retention_rewrites_work_items(spark, tmp_path):
     lake.append("work_items", WK.work_versions(keys.where("key = '0xdone'"), WK.enrichment_outcomes(attempts.limit(0))))
     again = {r["key"]: r["status"] for r in WK.current_work(lake.read("work_items")).collect()}
     assert again["0xdone"] == "pending"
+
+
+def test_canonical_trades_read_the_trades_once(spark):
+    trades = spark.createDataFrame(
+        [("p", 1, "chain", 5, "0xa", "rpc"), ("p", 1, "replaced", 5, "0xb", "rpc"), ("p", 1, "ahead", 9, "0xc", "rpc"), ("p", 1, "api", 0, "", "api"),
+         ("q", 1, "no checkpoint", 5, "0xa", "rpc"), ("q", 1, "api", 0, "", "api"), ("q", 1, "unknown", 5, "0xa", None)],
+        "environment string, chain_id bigint, order_uid string, block_number bigint, block_hash string, source string",
+    )
+    heads = spark.createDataFrame([("p", 1, 5, "0xa"), ("p", 1, 9, "0xc"), ("q", 1, 5, "0xa")], "environment string, chain_id bigint, block_number bigint, block_hash string")
+    committed = spark.createDataFrame([("p", 1, 7)], "environment string, chain_id bigint, block_number bigint")
+    found = CV.canonical_trades(trades, heads, committed)
+    assert found.columns == trades.columns
+    assert sorted((r["environment"], r["order_uid"]) for r in found.collect()) == [("p", "api"), ("p", "chain"), ("q", "api")]
+    # One table each.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 3
