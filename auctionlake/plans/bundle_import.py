@@ -19,6 +19,7 @@ from auctionlake.operators.versions import latest_by_key
 from auctionlake.plans.ingest import _new_rows
 from auctionlake.plans.lake import Lake
 from auctionlake.queries.bundles import BundleViews
+from auctionlake.session import fixed
 from auctionlake.sources.tables import SCOPE
 
 FILE_KEY = ["bundle_id", "dataset", "path", "sha256"]
@@ -33,6 +34,8 @@ def append_rows(lake: Lake, table: str, rows: DataFrame) -> None:
 def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Import every bundle of ``data_dir`` into ``lake``; returns one row per bundle."""
     base = BundleViews(spark, data_dir)
+    # Each step below reads these; they are computed once.
+    base.audit, current = fixed(base.audit), fixed(base.w.current_orders)
     files = BD.manifest_files(base.manifests)
     ledger_like = files.select(*FILE_KEY).withColumn("status", F.lit("")).withColumn(
         "updated_at", F.current_timestamp()
@@ -40,22 +43,23 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     ledger = lake.read("import_files", ledger_like)
     done = latest_by_key(ledger, FILE_KEY, [F.col("updated_at").desc()]).where(F.col("status") == "complete")
     pending_files = files.join(done.select(*FILE_KEY), FILE_KEY, "left_anti")
-    pending_rows = base.rows.join(pending_files.select("bundle_id", "path").distinct(), ["bundle_id", "path"], "left_semi")
+    pending_rows = fixed(base.rows.join(pending_files.select("bundle_id", "path").distinct(), ["bundle_id", "path"], "left_semi"))
 
     imported_like = BD.import_orders(base.manifests, base.rows.limit(0), base.audit).accepted
     # Orders of unfinished files come from an import that stopped; they are not yet known.
     unfinished = pending_files.select("bundle_id", "path").distinct()
     earlier = lake.read("orders", imported_like).join(unfinished, ["bundle_id", "path"], "left_anti").select(*SCOPE, "order_uid", "immutable_hash")
-    known = base.w.current_orders.select(*SCOPE, "order_uid", "immutable_hash").unionByName(earlier)
+    known = current.select(*SCOPE, "order_uid", "immutable_hash").unionByName(earlier)
     known = latest_by_key(known, SCOPE + ["order_uid"], [F.col("immutable_hash").asc()])
     views = BundleViews(spark, data_dir, rows=pending_rows, known_orders=known)
+    views.audit = base.audit
 
-    classified = views.classified()
+    classified = fixed(views.classified())
     orders = views.adapt("orders").accepted
     accepted = orders.join(classified.where(F.col("outcome") == "accepted").select(*BD.ROW_KEY), BD.ROW_KEY, "left_semi")
     append_rows(lake, "orders", accepted)
     # What was just imported is known too: a later row of the same order may conflict with it.
-    compared = base.w.current_orders.unionByName(lake.read("orders", imported_like), allowMissingColumns=True)
+    compared = current.unionByName(lake.read("orders", imported_like), allowMissingColumns=True)
     conflicts = BD.conflicting_orders(classified, orders, compared).withColumn("detected_at", F.current_timestamp())
     append_rows(lake, "import_conflicts", conflicts)
     for dataset in BD.DATASETS:
@@ -74,7 +78,7 @@ def import_bundles(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
         F.current_timestamp().alias("updated_at"),
     )
     lake.append("import_files", file_rows)
-    summary = views.summary().select("bundle_id", *SCOPE, "status", "accepted", "duplicates", "rejected", "conflicts",
+    summary = views.summary(classified).select("bundle_id", *SCOPE, "status", "accepted", "duplicates", "rejected", "conflicts",
                                      "error")
     run = summary.withColumn("updated_at", F.current_timestamp()).checkpoint(eager=True)
     # The run ledger is written last. A crash before this point imports nothing twice:

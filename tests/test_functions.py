@@ -10,6 +10,7 @@ from auctionlake.functions import abi as A
 from auctionlake.functions import amounts
 from auctionlake.functions.fingerprint import canonical_json, scoped_key_id
 from auctionlake.functions.once import computed_once
+from auctionlake.operators.bundles import import_orders
 from auctionlake.operators.orders import immutable_hash, normalize_orders
 from auctionlake.operators.trades import normalize_api_trades
 from auctionlake.sources.rpc import land_rpc_logs
@@ -116,3 +117,10 @@ def test_costly_values_are_compiled_and_computed_once(spark):
         assert generators and not any("lower(" in line for line in generators)
     plan = computed_once(spark.range(5), ["id"], F.sha2(F.col("id").cast("string"), 256).alias("h")).where("h > 'a'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sha2(") == 1
+
+
+def test_bundle_rows_are_read_once(spark):
+    manifests = spark.createDataFrame([], "bundle_id string, environment string, chain_id bigint, snapshot_at timestamp")
+    rows = spark.createDataFrame([], "bundle_id string, dataset string, path string, row_index bigint, payload string")
+    plan = import_orders(manifests, rows, None).accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
