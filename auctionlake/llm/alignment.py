@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, count
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,47 +18,55 @@ from auctionlake.session import fixed, new_run_folder
 
 LINKS_PER_BATCH = 1_000_000
 PAIRS_PER_BROADCAST = 1_000_000
+CHARS_AT_ONCE = 1 << 18
+NO_IDS = np.array([], np.int32)
 
 
 class Aligned(NamedTuple):
-    """Groups of tokens, as ``a1,a2|b1`` with ids in order, and linked id pairs."""
+    """Tokens of both sides with the sign after each, as in ``a1,a2|b1;``, and linked id pairs.
+    ``group_ends`` and ``link_ends`` are the bytes where groups and shared bytes of pairs end."""
 
-    groups: list[str]
-    links_a: list[int]
-    links_b: list[int]
+    written: pa.StringArray
+    group_ends: np.ndarray
+    links_a: np.ndarray
+    links_b: np.ndarray
+    link_ends: np.ndarray
 
+    @property
+    def groups(self) -> list[str]:
+        return "".join(self.written.to_pylist()).split(";")[:-1]
 
-def align(a: Sequence[int], b: Sequence[int], sizes_a: Iterable[int], sizes_b: Iterable[int]) -> Aligned:
+
+def align(a: Sequence[int], b: Sequence[int], sizes_a: Sequence[int], sizes_b: Sequence[int]) -> Aligned:
     """Align two id sequences over the same bytes, given each token's number of bytes.
 
-    A dictionary per side leads from the byte where a token ends to its place. The ends that
-    both have cut the sequences into groups. Within a group tokens are linked if they share a
-    byte: from the first pair on, the token that ends first gives way to the next.
+    A table per side leads from the byte where a token ends to its place. The ends that both have
+    cut the sequences into groups. Tokens are linked if they share a byte: the bytes between two
+    ends that follow each other, of either side, belong to one token of each.
     """
-    ends_a, ends_b = list(accumulate(sizes_a)), list(accumulate(sizes_b))
-    place_a, place_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-    names_a, names_b = list(map(str, a)), list(map(str, b))
-    groups, links_a, links_b = [], [], []
-    i = k = 0
-    for end in sorted(place_a.keys() & place_b.keys()):
-        j, m = place_a[end], place_b[end]
-        if j - i == 1 == m - k:
-            groups.append(names_a[i] + "|" + names_b[k])
-            links_a.append(a[i])
-            links_b.append(b[k])
-        else:
-            groups.append(",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m]))
-            while True:
-                links_a.append(a[i])
-                links_b.append(b[k])
-                if ends_a[i] == ends_b[k]:
-                    break
-                if ends_a[i] < ends_b[k]:
-                    i += 1
-                else:
-                    k += 1
-        i, k = j, m
-    return Aligned(groups, links_a, links_b)
+    a, b, ends_a, ends_b = np.asarray(a, np.int32), np.asarray(b, np.int32), np.cumsum(sizes_a), np.cumsum(sizes_b)
+    place_a, place_b = np.zeros((2, max([0, *ends_a[-1:], *ends_b[-1:]]) + 1), np.int32)
+    place_a[ends_a], place_b[ends_b] = np.arange(1, len(a) + 1), np.arange(1, len(b) + 1)
+    link_ends, group_ends = np.flatnonzero(place_a | place_b), np.flatnonzero((place_a > 0) & (place_b > 0))
+    ending_a, ending_b = place_a[link_ends] > 0, place_b[link_ends] > 0
+    links_a, links_b = a[np.cumsum(ending_a) - ending_a], b[np.cumsum(ending_b) - ending_b]
+    # A token is written after all tokens of earlier groups, and those of b after their group's of a.
+    last_a, last_b = place_b[ends_a] > 0, place_a[ends_b] > 0
+    at_a = np.arange(len(a)) + np.append(0, place_b[group_ends])[np.cumsum(last_a) - last_a]
+    at_b = np.arange(len(b)) + place_a[group_ends][np.cumsum(last_b) - last_b]
+    ids, signs = np.empty((2, len(a) + len(b)), np.int32)
+    ids[at_a], ids[at_b], signs[at_a], signs[at_b] = a, b, last_a, 2 * last_b
+    written = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), pa.array([",", "|", ";"]).take(pa.array(signs)), "")
+    return Aligned(written, group_ends, links_a, links_b, link_ends)
+
+
+def _lists(ends: Sequence[int], values: pa.Array) -> pa.ListArray:
+    """``values`` cut into lists that end at ``ends``."""
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)
+
+
+def _ends(lists: Iterable[Sequence]) -> np.ndarray:
+    return np.cumsum([len(own) for own in lists], dtype=np.int64)
 
 
 def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> DataFrame:
@@ -76,37 +85,56 @@ def align_tokens(docs: DataFrame, first: Vocabulary, second: Vocabulary) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = Encoder(first, plain=True), Encoder(second)
-        spelled = [side.spelled() for side in sides]
+        spelled = [pa.array(side.spelled(), pa.binary()) for side in sides]
+        sizes = [pc.binary_length(words).to_numpy() for words in spelled]
         cutter = sides[0] if sides[1].cuts else None
 
-        def document(text: str) -> tuple:
-            n_a = n_b = n_groups = 0
-            groups, links_a, links_b = [], array("i"), array("i")
-            for part in (cutter.stretches(" " + text) if cutter else [" " + text]) if text else ():
-                a, b = (side.ids([part])[0] for side in sides)
-                words_a, words_b = [spelled[0][i] for i in a], [spelled[1][i] for i in b]
-                if not b"".join(words_a) == b"".join(words_b) == part.encode():
-                    return 0, 0, 0, "", array("i"), array("i")
-                found = align(a, b, map(len, words_a), map(len, words_b))
-                n_a, n_b, n_groups = n_a + len(a), n_b + len(b), n_groups + len(found.groups)
-                groups.append(";".join(found.groups))
-                links_a.extend(found.links_a)
-                links_b.extend(found.links_b)
-            return n_a, n_b, n_groups, ";".join(groups), links_a, links_b
-
-        def lists(links: Sequence[array]) -> pa.ListArray:
-            ends = np.cumsum([0, *map(len, links)])
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.array(own, np.int32) for own in links])))
+        def aligned(parts: list[str]) -> Iterator[tuple]:
+            """The values of each part, all aligned in one go."""
+            found = [[np.array(own, np.int32) for own in side.ids(parts)] for side in sides]
+            own_bytes, kept = pa.array([part.encode() for part in parts], pa.binary()), True
+            for ids, words in zip(found, spelled, strict=True):
+                made = pc.binary_join(_lists(_ends(ids), words.take(pa.array(np.concatenate(ids)))), b"")
+                kept = pc.and_(pc.equal(made, own_bytes), kept)
+            found = [[own if keep else NO_IDS for own, keep in zip(ids, kept.to_pylist(), strict=True)] for ids in found]
+            a, b = map(np.concatenate, found)
+            whole = align(a, b, sizes[0][a], sizes[1][b])
+            n_a, n_b = (_ends(ids) for ids in found)
+            ends = np.cumsum(np.where(kept, pc.binary_length(own_bytes), 0))
+            groups = pc.utf8_rtrim(pc.binary_join(_lists(n_a + n_b, whole.written), ""), ";").to_pylist()
+            group_ends, link_ends = (np.searchsorted(own, ends, "right") for own in (whole.group_ends, whole.link_ends))
+            counts = (np.diff(own, prepend=0).tolist() for own in (n_a, n_b, group_ends))
+            return zip(*counts, groups, *(np.split(links, link_ends[:-1]) for links in (whole.links_a, whole.links_b)), kept.to_pylist(), strict=True)
+
+        def documents(texts: Iterable[str | None]) -> Iterator[tuple]:
+            """The place of each text with the values of its stretches; short texts are put together."""
+            places, parts, chars = [], [], 0
+            for place, text in enumerate(texts):
+                for part in (cutter.stretches(" " + text) if cutter else [" " + text]) if text else [""]:
+                    places.append(place)
+                    parts.append(part)
+                    chars += len(part)
+                    if chars > CHARS_AT_ONCE:
+                        yield from zip(places, aligned(parts), strict=True)
+                        places, parts, chars = [], [], 0
+            if parts:
+                yield from zip(places, aligned(parts), strict=True)
+
+        def document(parts: list[tuple]) -> tuple:
+            n_a, n_b, n_groups, groups, links_a, links_b, kept = zip(*parts, strict=True)
+            if not all(kept):
+                return 0, 0, 0, "", NO_IDS, NO_IDS
+            return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.concatenate(links_a), np.concatenate(links_b)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             *columns, links_a, links_b = zip(*rows, strict=True)
             plain = [pa.array(c, pa.string() if name == "groups" else pa.int64()) for c, name in zip(columns, names, strict=False)]
-            return pa.RecordBatch.from_arrays([*plain, lists(links_a), lists(links_b)], names)
+            return pa.RecordBatch.from_arrays([*plain, *(_lists(_ends(links), pa.array(np.concatenate(links))) for links in (links_a, links_b))], names)
 
         for batch in batches:
             rows, links = [], 0
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                rows.append((doc_id.as_py(), *document(text.as_py())))
+            for place, parts in groupby(documents(text.as_py() for text in batch.column(1)), itemgetter(0)):
+                rows.append((batch.column(0)[place].as_py(), *document([part for _, part in parts])))
                 links += len(rows[-1][-1])
                 if links > LINKS_PER_BATCH:
                     yield batch_of(rows)

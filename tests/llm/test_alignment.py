@@ -21,6 +21,14 @@ def test_groups_and_links_of_hand_made_tokens():
     assert list(zip(found.links_a, found.links_b)) == [(1, 4), (1, 5), (2, 5), (2, 6), (3, 6), (3, 7)]
 
 
+def test_texts_that_follow_each_other_are_aligned_in_one_call():
+    # ab|c over abc, then d|ef over de|f.
+    found = align([1, 2, 3, 4], [5, 6, 7], [2, 1, 1, 2], [3, 2, 1])
+    assert found.group_ends.tolist() == [3, 6]
+    assert found.link_ends.tolist() == [2, 3, 4, 5, 6]
+    assert found.written.to_pylist() == ["1,", "2|", "5;", "3,", "4|", "6,", "7;"]
+
+
 def all_pairs(text, first, second):
     """Groups and links from the byte range of every token."""
     if not text:
