@@ -48,6 +48,16 @@ def test_missing_orders_batches_and_gap(spark):
     assert (gap["traded"], gap["missing"], gap["batches"], gap["skipped_existing"]) == (450, 300, 3, 150)
 
 
+def test_missing_orders_are_ranked_without_reading_trades_again(spark):
+    schema = "environment string, chain_id bigint, order_uid string"
+    trades = spark.createDataFrame([("p", 1, uid(i, 1_700_000_000)) for i in range(300)], schema).mapInArrow(lambda rows: rows, schema)
+    # An order may come in several versions.
+    known = spark.createDataFrame([("p", 1, uid(0, 1_700_000_000))] * 2, schema)
+    missing = BF.missing_traded_orders(trades, known)
+    assert "MapInArrow" not in missing._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(b["uids"] for b in BF.batch_missing_orders(missing).collect()) == [43, 128, 128]
+
+
 def test_outcomes_retry_dead_and_unavailable(spark):
     schema = ("environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, "
               "outcome string, error string")
