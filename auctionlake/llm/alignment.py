@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from auctionlake.llm.vocabularies import Encoder, Vocabulary
 from auctionlake.session import fixed, new_run_folder
 
-LINKS_PER_BATCH = 1_000_000
+LINKS_PER_BATCH = 200_000
 PAIRS_PER_BROADCAST = 1_000_000
-CHARS_AT_ONCE = 1 << 18
+CHARS_AT_ONCE = 1 << 17
 NO_IDS = np.array([], np.int32)
 
 
