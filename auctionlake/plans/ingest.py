@@ -20,7 +20,7 @@ from auctionlake.operators import registry as RG
 from auctionlake.operators import work as WK
 from auctionlake.operators.joins import BROADCAST_ROW_LIMIT
 from auctionlake.plans.lake import BLOCK_BUCKET, Lake
-from auctionlake.session import checkpoint_root
+from auctionlake.session import checkpoint_root, stored
 from auctionlake.sources import rpc as RPC
 from auctionlake.sources.tables import SCOPE, Split
 
@@ -78,11 +78,17 @@ class ChainIngest:
 
     def land_headers(self, raw: DataFrame, ranges: list[Row] | None = None) -> DataFrame:
         """Append new valid headers, those in ``ranges`` if given, and return the stored ones."""
-        return self._land("chain_blocks", RPC.land_block_headers(raw), HEADER_IDENTITY, "rejected_block_headers", ranges)
+        return self._store_headers(RPC.land_block_headers(raw, stored), ranges)
 
     def land_logs(self, raw: DataFrame, ranges: list[Row] | None = None) -> DataFrame:
         """Append new valid logs, those in ``ranges`` if given, and return the stored ones."""
-        return self._land("raw_rpc_logs", RPC.land_rpc_logs(raw), LOG_IDENTITY, "rejected_rpc_logs", ranges)
+        return self._store_logs(RPC.land_rpc_logs(raw, stored), ranges)
+
+    def _store_headers(self, rows: Split, ranges: list[Row] | None = None) -> DataFrame:
+        return self._land("chain_blocks", rows, HEADER_IDENTITY, "rejected_block_headers", ranges)
+
+    def _store_logs(self, rows: Split, ranges: list[Row] | None = None) -> DataFrame:
+        return self._land("raw_rpc_logs", rows, LOG_IDENTITY, "rejected_rpc_logs", ranges)
 
     def _land(self, table: str, rows: Split, identity: list[str], rejects: str, ranges: list[Row] | None) -> DataFrame:
         accepted = rows.accepted if ranges is None else rows.accepted.where(_heights(ranges))
@@ -101,8 +107,9 @@ class ChainIngest:
         """Land logs and decode them whatever their height, with the block times of
         ``headers``. No checkpoint moves, so the logs of a height may come in several
         batches and in any order."""
-        self.land_logs(raw_logs)
-        self.write_decoded(self.decode(deployments, RPC.land_rpc_logs(raw_logs).accepted, headers))
+        rows = RPC.land_rpc_logs(raw_logs, stored)
+        self._store_logs(rows)
+        self.write_decoded(self.decode(deployments, rows.accepted, headers))
 
     def committed(self, checkpoints: DataFrame) -> DataFrame:
         """Committed checkpoints from the given table and this lake's own, latest first."""
@@ -117,26 +124,30 @@ class ChainIngest:
     def write_decoded(self, decoded: DataFrame) -> DataFrame:
         """Append the decoded events and the tables and keys derived from them; returns
         the decoded rows read back from the lake."""
-        decoded = self.lake_materialize("_decoded", decoded)
+        decoded = stored(decoded)
+        first = not self.lake.exists("decoded_events")
         self.lake.append("decoded_events", _new_rows(self.lake, "decoded_events", decoded, EVENT_IDENTITY))
-        stored = self.lake_materialize(
-            "_stored",
-            self.lake.read("decoded_events", decoded, where=_block_window(decoded)).join(
-                decoded.select(*EVENT_IDENTITY), EVENT_IDENTITY, "left_semi"
-            ),
-        )
-        trades = DE.extract_trades(stored).accepted
+        if first:
+            # A new table holds just these rows; as in the join below, a key with a NULL matches nothing.
+            events = decoded.dropna(subset=EVENT_IDENTITY)
+        else:
+            events = stored(
+                self.lake.read("decoded_events", decoded, where=_block_window(decoded)).join(
+                    decoded.select(*EVENT_IDENTITY), EVENT_IDENTITY, "left_semi"
+                )
+            )
+        trades = DE.extract_trades(events).accepted
         self.lake.append("trades", _new_rows(self.lake, "trades", trades, EVENT_IDENTITY + ["order_uid"]))
         for name, rows in (
-            ("settlements", DE.extract_settlements(stored)),
-            ("interactions", DE.extract_interactions(stored)),
+            ("settlements", DE.extract_settlements(events)),
+            ("interactions", DE.extract_interactions(events)),
         ):
             self.lake.append(name, _new_rows(self.lake, name, rows, EVENT_IDENTITY))
-        events = DE.extract_order_events(stored)
-        self.lake.append("order_events", _new_rows(self.lake, "order_events", events, ["event_id", "observed_at"]))
-        keys = WK.new_key_versions(WK.keys_from_events(stored))
+        order_events = DE.extract_order_events(events)
+        self.lake.append("order_events", _new_rows(self.lake, "order_events", order_events, ["event_id", "observed_at"]))
+        keys = WK.new_key_versions(WK.keys_from_events(events))
         self.lake.append("work_items", _new_rows(self.lake, "work_items", keys, ["work_id", "revision"]))
-        return stored
+        return events
 
     def run(self, deployments: DataFrame, checkpoints: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
         """One backfill pass over every enabled scope; returns the ranges it committed."""
@@ -164,12 +175,12 @@ class ChainIngest:
         # Every version of a log shares its block hash and so its height: filtering by
         # range before resolving versions is safe and keeps decoding to the range.
         if decoded_before:
-            stored = _in_range(self.lake.read("decoded_events", logs.select(*SCOPE, "block_number")), good)
+            events = _in_range(self.lake.read("decoded_events", logs.select(*SCOPE, "block_number")), good)
         else:
-            stored = self.write_decoded(self.decode(deployments, _in_range(logs, good), headers))
+            events = self.write_decoded(self.decode(deployments, _in_range(logs, good), headers))
 
         raw_counts = _in_range(logs, good).groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("raw_logs"))
-        dec_counts = stored.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("decoded_events"))
+        dec_counts = events.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("decoded_events"))
         audit = (
             ranges.join(raw_counts, SCOPE, "left")
             .join(dec_counts, SCOPE, "left")

@@ -1,6 +1,7 @@
 """Jobs that write: replays add nothing, the checkpoint moves last and never back, the
 streaming ingest ends where the batch ingest does, bundle imports resume."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -87,3 +88,37 @@ def test_bundle_import_resumes(spark, data_root, tmp_path):
     assert [(r["accepted"], r["duplicates"], r["rejected"], r["conflicts"]) for r in second] == [(0, 0, 0, 0)]
     assert lake.read("orders").count() == orders
     assert lake.read("import_runs").count() == 2
+
+
+def raw_chain(spark, read):
+    """Made-up deployments, headers and logs of one contract; ``read`` counts each log read."""
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    abi = '[{"type":"event","name":"Settlement","inputs":[{"name":"solver","type":"address","indexed":true}]}]'
+    topic = "0x40338ce1a7c49204f0099533b1e9a7ee0a3d261f84974ab7af36105b8c4e9db4"
+    contract, seen = "0x" + "ab" * 20, dt.datetime(2025, 5, 1)
+    deployments = spark.createDataFrame(
+        [("p", 1, "main", "Settlement", contract, 1, 0, True, abi)],
+        "environment string, chain_id bigint, chain_key string, contract_name string, address string, from_block bigint, finality_blocks bigint, enabled boolean, abi string",
+    )
+    headers = spark.createDataFrame(
+        [("p", 1, seen, hex(n), f"0x{n:064x}", f"0x{n - 1:064x}", hex(1_700_000_000 + n)) for n in range(1, 6)],
+        "environment string, chain_id bigint, observed_at timestamp, number string, hash string, parentHash string, timestamp string",
+    )
+    schema = ("environment string, chain_id bigint, observed_at timestamp, address string, topics array<string>, data string, blockNumber string, "
+              "blockHash string, transactionHash string, transactionIndex string, logIndex string, removed boolean")
+    logs = [("p", 1, seen, contract, [topic, "0x" + "0" * 24 + "cd" * 20], "0x", hex(n), f"0x{n:064x}", f"0x{n + 100:064x}", "0x0", "0x0", False) for n in range(1, 6)]
+    logs.append((*logs[0][:3], "no address", *logs[0][4:]))
+    return deployments, headers, spark.createDataFrame(logs, schema).mapInArrow(counted, schema)
+
+
+def test_landing_checks_each_log_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    _, _, logs = raw_chain(spark, read)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    assert ChainIngest(spark, lake).land_logs(logs).count() == 5
+    assert lake.read("rejected_rpc_logs").count() == 1
+    assert read.value == 6
