@@ -229,11 +229,13 @@ class ChainIngest:
         Ranges end at the safe head. A scope with logs at a height that has no header fails:
         it writes nothing and gives no rows, while the others go on.
         """
-        headers = RPC.land_block_headers(raw_headers).accepted
+        # Every row is checked once, for the test of the range and for landing.
+        checked_headers, checked_logs = RPC.land_block_headers(raw_headers, stored), RPC.land_rpc_logs(raw_logs, stored)
+        headers = checked_headers.accepted
         safe = CS.safe_heads(deployments, headers).select(*SCOPE, "safe_block")
         window = ranges.join(safe, SCOPE, "left").select(*SCOPE, "from_block", F.least("to_block", "safe_block").alias("to_block"))
         window = self.lake_materialize("_window", window.where("from_block <= to_block"))
-        ours = RPC.land_rpc_logs(raw_logs).accepted.join(
+        ours = checked_logs.accepted.join(
             F.broadcast(RG.contract_addresses(deployments)), SCOPE + ["contract_address"], "left_semi"
         )
         height = SCOPE + ["block_number"]
@@ -241,8 +243,8 @@ class ChainIngest:
         failed = _in_range(ours, window).join(held, height, "left_anti").select(*SCOPE).distinct()
         good = self.lake_materialize("_good", window.join(failed, SCOPE, "left_anti"))
         scopes, bounds = F.broadcast(good.select(*SCOPE)), good.collect()
-        landed = self.land_headers(raw_headers.join(scopes, SCOPE, "left_semi"), bounds)
-        logs = self.land_logs(raw_logs.join(scopes, SCOPE, "left_semi"), bounds)
+        landed = self._store_headers(Split(*[rows.join(scopes, SCOPE, "left_semi") for rows in checked_headers]), bounds)
+        logs = self._store_logs(Split(*[rows.join(scopes, SCOPE, "left_semi") for rows in checked_logs]), bounds)
         return self.write_decoded(self.decode(deployments, logs, landed))
 
     def rescan(self, deployments: DataFrame, raw_headers: DataFrame, raw_logs: DataFrame) -> DataFrame:
@@ -251,7 +253,8 @@ class ChainIngest:
         decoded anew and their keys registered; checkpoints stay. Returns per height the current
         hash, NULL without a header, and how many distinct logs it retracts."""
         height = SCOPE + ["block_number"]
-        headers, logs = RPC.land_block_headers(raw_headers).accepted, RPC.land_rpc_logs(raw_logs).accepted
+        checked_headers, checked_logs = RPC.land_block_headers(raw_headers, stored), RPC.land_rpc_logs(raw_logs, stored)
+        headers, logs = checked_headers.accepted, checked_logs.accepted
         safe = self.lake_materialize("_safe", CS.safe_heads(deployments, headers).select(*SCOPE, "safe_block", "finality_blocks"))
         deepest = safe.agg(F.max("finality_blocks")).first()[0] or 0
         held = headers.select(*height).unionByName(logs.select(*height)).distinct().join(F.broadcast(safe), SCOPE)
@@ -260,7 +263,7 @@ class ChainIngest:
         held = held.where("block_number <= safe_block").withColumn("place", place).where(F.col("place") <= deepest)
         window = self.lake_materialize("_window", held.where("place <= finality_blocks").select(*height))
         bounds = window.groupBy(*SCOPE).agg(F.min("block_number").alias("from_block"), F.max("block_number").alias("to_block")).collect()
-        landed, again = self.land_headers(raw_headers, bounds), self.land_logs(raw_logs, bounds)
+        landed, again = self._store_headers(checked_headers, bounds), self._store_logs(checked_logs, bounds)
         self.write_decoded(self.decode(deployments, again, landed))
         current = window.join(CS.current_block_headers(landed).select(*height, "block_hash"), height, "left")
         found = again.select(*height, "transaction_hash", "log_index", F.col("block_hash").alias("log_hash")).distinct()

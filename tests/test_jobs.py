@@ -122,3 +122,14 @@ def test_landing_checks_each_log_once(spark, tmp_path):
     assert ChainIngest(spark, lake).land_logs(logs).count() == 5
     assert lake.read("rejected_rpc_logs").count() == 1
     assert read.value == 6
+
+
+def test_repair_checks_each_log_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    deployments, headers, logs = raw_chain(spark, read)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    ranges = spark.createDataFrame([("p", 1, 2, 4)], "environment string, chain_id bigint, from_block bigint, to_block bigint")
+    repaired = ChainIngest(spark, lake).repair(deployments, headers, logs, ranges)
+    assert sorted(row["block_number"] for row in repaired.collect()) == [2, 3, 4]
+    assert lake.read("rejected_rpc_logs").count() == 1
+    assert read.value == 6
