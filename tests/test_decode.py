@@ -72,3 +72,18 @@ def test_signed_and_array_arguments(spark):
     df = routed(spark, [("x", [spec.topic], data, "Moved")])
     got = json.loads(DE.decode_args(df, {"x": spec}).accepted.first()["args"])
     assert got == {"delta": -5, "steps": steps, "note": "naïve"}
+
+
+def test_trade_arguments_are_parsed_once(spark):
+    args = json.dumps({
+        "owner": "0x" + "ab" * 20, "sellToken": "0x" + "01" * 20, "buyToken": "0x" + "02" * 20, "sellAmount": "007", "buyAmount": "0",
+        "feeAmount": "5", "orderUid": "0x" + "cd" * 56,
+    })
+    decoded = spark.createDataFrame(
+        [("p", 1, "0x01", 0, "0x02", 3, "Trade", args, None, None, False)],
+        "environment string, chain_id bigint, transaction_hash string, log_index int, block_hash string, block_number bigint, event_name string, "
+        "args string, block_timestamp timestamp, observed_at timestamp, removed boolean",
+    )
+    trades = DE.extract_trades(decoded).accepted
+    assert [(r["sell_amount"], r["buy_amount"], r["fee_amount"]) for r in trades.collect()] == [("7", "0", "5")]
+    assert trades._jdf.queryExecution().optimizedPlan().toString().lower().count("from_json") == 1
