@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auctionlake.operators import bundles as BD
-from auctionlake.operators.joins import small
+from auctionlake.operators.joins import BROADCAST_ROW_LIMIT, small
 from auctionlake.operators.versions import latest_by_key
 from auctionlake.plans.bundle_import import FILE_KEY, append_rows
 from auctionlake.plans.lake import Lake, gathered
 from auctionlake.queries.bundles import ADAPTERS
-from auctionlake.session import fixed
+from auctionlake.session import fixed, stored
 from auctionlake.sources.tables import SCOPE
 
 MANIFEST = (
@@ -118,13 +118,14 @@ def check_bundles(spark: SparkSession, source: str) -> DataFrame:
 def _payloads(spark: SparkSession, files: DataFrame, dataset: str) -> DataFrame | None:
     """The rows of a dataset's files as JSON, with their bundle and place in it. Spark opens files by
     their names, so these pass through the driver; rows never do."""
-    names = [row["file"] for row in files.where(F.col("dataset") == dataset).select("file").toLocalIterator()]
+    listed = files.where(F.col("dataset") == dataset).select("file", "bundle_id", "dataset", "path")
+    names = [row["file"] for row in listed.select("file").toLocalIterator()]
     if not names:
         return None
     rows = spark.read.option("mergeSchema", "true").parquet(*names)
     payload = F.to_json(F.struct(*rows.columns), {"timestampFormat": MICROSECONDS})
     placed = rows.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row_index"), payload.alias("payload"))
-    return placed.join(files.select("file", "bundle_id", "dataset", "path"), "file").drop("file")
+    return placed.join(F.broadcast(listed) if len(names) <= BROADCAST_ROW_LIMIT else listed, "file").drop("file")
 
 
 def restore_bundles(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
@@ -138,14 +139,15 @@ def restore_bundles(spark: SparkSession, source: str, lake: Lake) -> DataFrame:
     files = check_bundles(spark, source)
     now = F.current_timestamp().alias("updated_at")
     ledger = files.select(*FILE_KEY, F.when(F.col("error") == "", "complete").otherwise("failed").alias("status"), "error", now)
-    stored = lake.read("restored_files", ledger)
-    done = latest_by_key(stored, FILE_KEY, [F.col("updated_at").desc()]).where("status = 'complete'").select(*FILE_KEY)
+    earlier = lake.read("restored_files", ledger)
+    done = latest_by_key(earlier, FILE_KEY, [F.col("updated_at").desc()]).where("status = 'complete'").select(*FILE_KEY)
     pending = fixed(files.join(done, FILE_KEY, "left_anti"))
-    manifests = pending.select("bundle_id", *SCOPE, "snapshot_at").distinct()
+    manifests = small(fixed(pending.select("bundle_id", *SCOPE, "snapshot_at").distinct()))
     for dataset in BD.DATASETS:
         rows = _payloads(spark, pending.where("error = ''"), dataset)
         if rows is not None:
-            adapted = ADAPTERS[dataset](manifests, rows, None)
+            # Both tables take their rows from one stored copy, so that each file is read and parsed once.
+            adapted = ADAPTERS[dataset](manifests, rows, None, stored)
             append_rows(lake, f"restored_{dataset}", adapted.accepted)
             append_rows(lake, "restore_rejects", adapted.rejected.withColumn("dataset", F.lit(dataset)))
         # A file counts as done once its rows are stored.

@@ -62,3 +62,25 @@ def test_bundles_come_back_and_damaged_ones_are_refused(spark, tmp_path):
     before = sizes()
     assert restore_bundles(spark, str(target), lake).count() == 1 and sizes() == before
     assert {r.status for r in lake.read("restored_files").where(F.col("error") == "").collect()} == {"complete"}
+
+
+def test_files_are_read_once_for_accepted_and_refused_rows(spark, tmp_path):
+    """Invented auctions: one without id is refused, a repeated one stays, empty scopes are left out."""
+    read = []
+
+    class Watched(Lake):
+        def append(self, table, df):
+            read.extend((table, file) for file in df.inputFiles())
+            super().append(table, df)
+
+    auctions = spark.createDataFrame([("main", 1, 7, 70), ("main", 1, 7, 70), ("main", 1, None, 80), ("main", 2, 8, None)], "environment string, chain_id long, auction_id long, block_number long")
+    orders = spark.createDataFrame([], ORDERS)
+    networks = spark.createDataFrame([], "environment string, chain_id long, network string")
+    target, lake = tmp_path / "bundles", Watched(spark, str(tmp_path / "lake"))
+    write_bundles(spark, {"orders": orders, "auctions": auctions}, networks, str(target))
+    assert restore_bundles(spark, str(target), lake).count() == 0
+    stored = lake.read("restored_auctions").select("chain_id", "auction_id", "block_number").collect()
+    assert sorted(map(tuple, stored)) == [(1, 7, 70), (1, 7, 70), (2, 8, 0)]
+    refused = lake.read("restore_rejects").select("chain_id", "dataset", "reason", "payload").collect()
+    assert [(*r[:3], json.loads(r[3])) for r in refused] == [(1, "auctions", "missing auction id", {"environment": "main", "chain_id": 1, "block_number": 80})]
+    assert read and not [x for x in read if str(target) in x[1]]
