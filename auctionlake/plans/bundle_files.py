@@ -44,10 +44,12 @@ def _contents(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file"), F.sha2("content", 256).alias("sha256"))
 
 
-def _row_counts(spark: SparkSession, *folders: str) -> DataFrame:
-    """(file, rows) of every Parquet file under the folders that has rows; no column is read."""
-    reader = spark.read.schema("none string").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    return reader.parquet(*folders).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+def _row_counts(spark: SparkSession, *folders: str, by: str = "") -> DataFrame:
+    """(file, rows) of every Parquet file under the folders that has rows; no column is read, but for
+    those of the schema ``by``, whose values the rows of a file are counted by."""
+    reader = spark.read.schema(by or "none string").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    rows = reader.parquet(*folders)
+    return rows.groupBy(F.col("_metadata.file_path").alias("file"), *(rows.columns if by else [])).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def write_bundles(spark: SparkSession, datasets: dict[str, DataFrame], networks: DataFrame, target: str) -> DataFrame:
@@ -63,13 +65,13 @@ def write_bundles(spark: SparkSession, datasets: dict[str, DataFrame], networks:
         placed = rows.select("*", _bundle_id(run).alias("bundle"), F.lit(name).alias("dataset"))
         gathered(placed, ["bundle", "dataset"]).write.mode("append").option("compression", "zstd").option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("bundle", "dataset").parquet(target)
     place = "bundle=([^/]+)/(dataset=([^/]+)/.*)$"
-    files = _contents(spark, target).join(_row_counts(spark, target), "file").select(
+    # The files tell which scopes have rows; no dataset is computed again for it.
+    counts = fixed(_row_counts(spark, target, by="environment string, chain_id bigint"))
+    scopes = counts.select(*SCOPE).distinct()
+    files = _contents(spark, target).join(counts.groupBy("file").agg(F.sum("rows").alias("rows")), "file").select(
         F.regexp_extract("file", place, 1).alias("bundle_id"),
         F.struct(F.regexp_extract("file", place, 3).alias("dataset"), F.regexp_extract("file", place, 2).alias("path"), "rows", "sha256").alias("file"),
     )
-    # The files tell which scopes have rows; no dataset is computed again for it.
-    written = spark.read.schema("environment string, chain_id bigint").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    scopes = written.parquet(target).distinct()
     created = datasets["orders"].groupBy(*SCOPE).agg(
         *[F.date_format(edge("creation_date"), MICROSECONDS).alias(name) for edge, name in ((F.min, "orders_created_from"), (F.max, "orders_created_to"))]
     )

@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from auctionlake.plans.bundle_files import check_bundles, restore_bundles, write_bundles
+from auctionlake.plans.bundle_files import _row_counts, check_bundles, restore_bundles, write_bundles
 from auctionlake.plans.lake import Lake
 
 A, B, C = ("0x" + c * 40 for c in "abc")
@@ -84,3 +84,11 @@ def test_files_are_read_once_for_accepted_and_refused_rows(spark, tmp_path):
     refused = lake.read("restore_rejects").select("chain_id", "dataset", "reason", "payload").collect()
     assert [(*r[:3], json.loads(r[3])) for r in refused] == [(1, "auctions", "missing auction id", {"environment": "main", "chain_id": 1, "block_number": 80})]
     assert read and not [x for x in read if str(target) in x[1]]
+
+
+def test_rows_are_counted_by_file_and_scope_in_one_pass(spark, tmp_path):
+    rows = [("main", 1), ("main", 1), (None, 1), ("main", None)]
+    spark.createDataFrame(rows, "environment string, chain_id long").coalesce(1).write.parquet(str(tmp_path / "rows"))
+    counts = _row_counts(spark, str(tmp_path), by="environment string, chain_id long").select("environment", "chain_id", "rows").collect()
+    assert {tuple(r) for r in counts} == {("main", 1, 2), (None, 1, 1), ("main", None, 1)}
+    assert [r.rows for r in _row_counts(spark, str(tmp_path)).collect()] == [4]
