dedup_key_stream: follow numbered keys, and only those seen for over a day

Symptom: Finding the sights that pass shuffled far more than the query reads, since every round carried the whole text of each key, and all sights found so far were joined again.
Evidence: the profiler, 0.02 GB: 886 MB shuffled, of which 352 MB to find each sight's successor and 40 to 70 MB in most of nine rounds.
Fix: Keys are numbered once and the rounds carry the numbers. Keys whose sights all lie within one window pass once and are not followed; a sight whose chain has ended leaves the later rounds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1245 -> 875 s, shuffle 9.37 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 6090 -> 3032 s, shuffle 54.44 -> 19.80 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 63 -> 60 s, peak JVM execution memory of a task 369 -> 570 MB; with hot keys, at 1 GB of input CPU 1607 -> 857 s, shuffle 8.46 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -100,23 +100,33 @@ def passing_sights(sights: DataFrame, hours: int = 24) -> DataFrame:
 
     Every sight points to the first one that could pass after it. The chain from a key's first sight
     is then followed in steps that double each round, so a thousand sights of a key that pass take
-    ten rounds, and no key's sights are ever gathered in one row.
+    ten rounds, and no key's sights are ever gathered in one row. Keys are long texts, so they are
+    numbered first, and only keys seen over more than one window are followed at all.
     """
+    window = hours * 3_600_000_000
+    keys = sights.groupBy(*KEY_COLUMNS).agg(F.min("seen_at").alias("first"), F.max("seen_at").alias("last"))
+    keys = fixed(keys.withColumn("id", F.monotonically_increasing_id()))
+    lasting = keys.where(F.unix_micros("last") - F.unix_micros("first") >= window)
+    seen = fixed(sights.join(lasting.select(*KEY_COLUMNS, "id"), KEY_COLUMNS).select(*SCOPE, F.col("id").alias("token"), "seen_at"))
     # The next sight is the latest known "price" when time runs backwards.
     micros = F.unix_micros("seen_at")
-    token = F.concat_ws("|", "kind", "key").alias("token")
-    known = sights.select(*SCOPE, token, F.timestamp_micros(-micros).alias("observed_at"), micros.cast("double").alias("price"))
-    wanted = sights.select(*KEY_COLUMNS, token, "seen_at", F.timestamp_micros(-micros - hours * 3_600_000_000).alias("at"))
+    known = seen.select(*SCOPE, "token", F.timestamp_micros(-micros).alias("observed_at"), micros.cast("double").alias("price"))
+    wanted = seen.select(*SCOPE, "token", "seen_at", F.timestamp_micros(-micros - window).alias("at"))
     following = F.timestamp_micros(F.col("price").cast("long")).alias("next")
-    jumps = fixed(with_price_as_of(wanted, known).where("price is not null").select(*KEY_COLUMNS, "seen_at", following))
-    passed = fixed(sights.groupBy(*KEY_COLUMNS).agg(F.min("seen_at").alias("seen_at")))
+    jumps = fixed(with_price_as_of(wanted, known).where("price is not null").select(F.col("token").alias("id"), "seen_at", following))
+    reached = lasting.select("id", F.col("first").alias("seen_at"))
+    later = reached.limit(0)
     while True:
-        more = fixed(passed.join(jumps, [*KEY_COLUMNS, "seen_at"]).select(*KEY_COLUMNS, F.col("next").alias("seen_at")))
-        if more.isEmpty():
-            return passed
-        passed = passed.unionByName(more)
-        onward = jumps.select(*KEY_COLUMNS, F.col("seen_at").alias("next"), F.col("next").alias("after"))
-        jumps = fixed(jumps.join(onward, [*KEY_COLUMNS, "next"]).select(*KEY_COLUMNS, "seen_at", F.col("after").alias("next")))
+        steps = fixed(reached.join(jumps, ["id", "seen_at"]).select("id", "seen_at", "next"))
+        if steps.isEmpty():
+            break
+        later = later.unionByName(steps.select("id", F.col("next").alias("seen_at")))
+        # Where a jump of this length leads nowhere, one of twice the length does not either.
+        reached = steps.select("id", F.explode(F.array("seen_at", "next")).alias("seen_at"))
+        onward = jumps.select("id", F.col("seen_at").alias("next"), F.col("next").alias("after"))
+        jumps = fixed(jumps.join(onward, ["id", "next"]).select("id", "seen_at", F.col("after").alias("next")))
+    first = keys.select(*KEY_COLUMNS, F.col("first").alias("seen_at"))
+    return first.unionByName(later.join(lasting, "id").select(*KEY_COLUMNS, "seen_at"))
 
 
 def keys_from_documents(orders: DataFrame, auction_orders: DataFrame) -> DataFrame:

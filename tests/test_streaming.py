@@ -94,6 +94,22 @@ def test_sights_that_pass_equal_a_walk_in_order_of_time(spark):
     assert sorted((r.key, r.seen_at) for r in got.collect()) == sorted(want)
 
 
+def test_only_keys_seen_over_more_than_a_window_are_followed_and_by_number(spark, monkeypatch):
+    """Sights without a key or time, made up for the test, never prolong a chain."""
+    followed = []
+    price_as_of = WK.with_price_as_of
+    monkeypatch.setattr(WK, "with_price_as_of", lambda rows, prices: followed.append(rows) or price_as_of(rows, prices))
+    at = lambda hours: None if hours is None else T0 + dt.timedelta(hours=hours)
+    seen = {"short": [0, 5, 23.9], "long": [0, 23, 24, 47, 49], None: [0, 30], "timeless": [None], "partly": [None, 3]}
+    rows = [("p", 1, "owner", key, at(hours)) for key, times in seen.items() for hours in times]
+    got = WK.passing_sights(spark.createDataFrame(rows, "environment string, chain_id long, kind string, key string, seen_at timestamp"))
+    assert {(r.key, r.seen_at) for r in got.collect()} == {
+        ("short", at(0)), ("long", at(0)), ("long", at(24)), ("long", at(49)), (None, at(0)), ("timeless", None), ("partly", at(3)),
+    } and got.count() == 7
+    assert [name for name, kind in followed[0].dtypes if kind == "string"] == ["environment"]
+    assert followed[0].count() == len(seen["long"])
+
+
 def test_key_stream_counts_late_rows_at_their_own_time(spark, data_root, tmp_path):
     inputs, schema = tmp_path / "in", ("environment string, chain_id bigint, observed_at timestamp, kind string, key string, attempt int, outcome string, error string")
     for table in ("rpc_logs", "deployments"):
