@@ -119,7 +119,8 @@ class ChainIngest:
     def decode(self, deployments: DataFrame, logs: DataFrame, headers: DataFrame) -> DataFrame:
         reg = RG.Registry(self.spark, deployments)
         routed = DE.route_logs(logs, reg.events, reg.n_rows <= BROADCAST_ROW_LIMIT)
-        return DE.decode_logs(routed, reg.specs, CS.current_block_headers(headers)).accepted
+        # Not stored: a later header may replace the fork.
+        return DE.decode_logs(routed, reg.specs, CS.current_block_headers(headers)).accepted.drop("on_current_fork")
 
     def write_decoded(self, decoded: DataFrame) -> DataFrame:
         """Append the decoded events and the tables and keys derived from them; returns

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from auctionlake.operators import backfill as BF
 from auctionlake.operators import bundles as BD
 from auctionlake.operators import canonical as CV
+from auctionlake.operators import decode as DE
 from auctionlake.operators import work as WK
 from auctionlake.operators.ranking import group_row_numbers
 
@@ -174,3 +175,20 @@ def test_canonical_trades_read_the_trades_once(spark):
     assert sorted((r["environment"], r["order_uid"]) for r in found.collect()) == [("p", "api"), ("p", "chain"), ("q", "api")]
     # One table each.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 3
+
+
+def test_trades_learn_their_fork_along_with_their_block_time(spark):
+    events = spark.createDataFrame(
+        [("p", 1, "chain", 5, "0xa", "rpc"), ("p", 1, "replaced", 5, "0xb", "rpc"), ("p", 1, "no header", 6, "0xa", "rpc"), ("p", 1, "no hash", 5, None, "rpc"),
+         ("p", 1, "no height", None, "0xa", "rpc"), (None, 1, "no scope", 5, "0xa", "rpc"), ("p", 1, "chain", 5, "0xa", "rpc")],
+        "environment string, chain_id bigint, order_uid string, block_number bigint, block_hash string, source string",
+    )
+    heads = spark.createDataFrame([("p", 1, 5, "0xa", T0), (None, 1, 5, "0xa", T0)], "environment string, chain_id bigint, block_number bigint, block_hash string, block_timestamp timestamp")
+    committed = spark.createDataFrame([("p", 1, 7)], "environment string, chain_id bigint, block_number bigint")
+    timed = DE.attach_block_time(events, heads)
+    found, want = (CV.canonical_trades(rows, heads, committed) for rows in (timed, timed.drop("on_current_fork")))
+    assert found.columns == want.columns and sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    assert [r["order_uid"] for r in found.collect()] == ["chain", "chain"]
+    # The headers are read once for both.
+    reads = [rows._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") for rows in (found, want)]
+    assert reads == [3, 4]
